@@ -31,16 +31,30 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name.replace("`", ""))
 
 
+# Table property listing the NOT NULL columns; Parquet catalog tables drop
+# the clause itself, so inserts read it from here.
+NOT_NULL_PROPERTY = "quarry.not_null"
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType,
                  not_null: Sequence[str] = ()) -> DataFrame:
-    """Create an empty Parquet table; fails, changing nothing, if it exists."""
-    spark.sql(f"CREATE TABLE {name} ({_ddl(schema, not_null)}) USING parquet")
+    """Create an empty Parquet table; fails, changing nothing, if it exists.
+
+    ``not_null`` columns are declared NOT NULL and recorded in a table
+    property, which every insert through this module enforces.
+    """
+    props = ""
+    if not_null:
+        props = f" TBLPROPERTIES ('{NOT_NULL_PROPERTY}' = '{','.join(not_null)}')"
+    spark.sql(f"CREATE TABLE {name} ({_ddl(schema, not_null)}) USING parquet{props}")
     return spark.table(name)
 
 
 def required_columns(spark: SparkSession, name: str) -> list[str]:
-    """Columns declared NOT NULL on a catalog table."""
-    return [f.name for f in spark.table(name).schema.fields if not f.nullable]
+    """Columns declared NOT NULL on a table made by ``create_table``."""
+    props = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    value = props.get(NOT_NULL_PROPERTY, "")
+    return [c for c in value.split(",") if c]
 
 
 def _check_not_null(df: DataFrame, columns: Sequence[str], table: str) -> None:
