@@ -46,10 +46,12 @@ def daily_query_time(events: DataFrame) -> DataFrame:
              .withColumn("mean_ms", _mean(F.col("total_ms"), F.col("executions"))))
 
 
-def busiest_query(events: DataFrame) -> DataFrame:
-    """One row: the query_hash with most distinct events, ties to the smallest hash."""
-    d = distinct_events(events, "query_hash")
-    return (d.groupBy("query_hash").agg(F.count(F.lit(1)).alias("_n"))
+def busiest_query(unique_events: DataFrame) -> DataFrame:
+    """One row: the query_hash with most events, ties to the smallest hash.
+
+    ``unique_events`` holds one row per event_id.
+    """
+    return (unique_events.groupBy("query_hash").agg(F.count(F.lit(1)).alias("_n"))
              .orderBy(F.col("_n").desc(), F.col("query_hash").asc())
              .limit(1).select("query_hash"))
 
@@ -60,7 +62,9 @@ def workload_impact(events: DataFrame, change_time: dt.datetime,
     the observed daily rate, speed-up and minutes saved per day."""
     d = distinct_events(events, "query_hash", "ts", "duration_ms")
     if query_hash is None:
-        d = d.join(F.broadcast(busiest_query(events)), "query_hash", "left_semi")
+        # The busiest query is picked from the same de-duplicated rows, so
+        # both branches share one exchange; its one-row result is broadcast.
+        d = d.join(F.broadcast(busiest_query(d)), "query_hash", "left_semi")
     else:
         d = d.where(F.col("query_hash") == F.lit(query_hash))
     change = F.lit(change_time).cast("timestamp_ntz")

@@ -262,3 +262,24 @@ def lookup_index_compare(spark: SparkSession, root: str, employee_id: int | None
 LOOKUP_INDEX_COMPARE_SQL = f"""
 SELECT log_id, last_login, notes FROM ({CURRENT_LOG_SQL}) WHERE employee_id = 50
 """
+
+
+def version_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """How the delivered log spreads over versions: for each number of
+    distinct versions a log_id has, how many log_ids have it and how many
+    delivered rows they account for (repeats included)."""
+    log = read_table(spark, root, "employee_log")
+    per_version = (log.groupBy("log_id", "modified_date").agg(F.count(F.lit(1)).alias("rows")))
+    per_key = (per_version.groupBy("log_id")
+               .agg(F.count(F.lit(1)).alias("versions"), F.sum("rows").alias("rows")))
+    return (per_key.groupBy("versions")
+            .agg(F.count(F.lit(1)).alias("log_ids"), F.sum("rows").alias("delivered_rows")))
+
+
+VERSION_HISTOGRAM_SQL = """
+SELECT versions, count(*) AS log_ids, sum(rows) AS delivered_rows FROM (
+  SELECT log_id, count(*) AS versions, sum(rows) AS rows FROM (
+    SELECT log_id, modified_date, count(*) AS rows FROM employee_log GROUP BY log_id, modified_date)
+  GROUP BY log_id)
+GROUP BY versions
+"""

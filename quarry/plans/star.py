@@ -236,3 +236,43 @@ SELECT DISTINCT * FROM (
   SELECT 'star_sales', sale_id, 'orphan_customer' FROM star_sales
   WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM star_customers))
 """
+
+
+def sales_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Sales count and amount for every (region, category) cell, zero cells
+    included: the customer-region by product-category grid filled in.
+
+    Sales are aggregated per (customer, product) first, so the joins with the
+    dimensions see one row per pair; sales with a NULL or unknown key drop out.
+    The grid is the product of the distinct regions and categories, each a
+    small, counted side.
+    """
+    sales = read_table(spark, root, "star_sales")
+    customers = read_table(spark, root, "star_customers").select("customer_id", "region")
+    products = read_table(spark, root, "star_products").select("product_id", "category")
+    pairs = (sales.groupBy("customer_id", "product_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")))
+    cells = (pairs.join(customers, "customer_id").join(products, "product_id")
+             .groupBy("region", "category")
+             .agg(F.sum("n").alias("n_sales"), F.sum("amount").alias("total_amount")))
+    grid = rel.cross_join(customers.select("region").distinct(), products.select("category").distinct())
+    filled = grid.join(cells, grid["region"].eqNullSafe(cells["region"])
+                       & grid["category"].eqNullSafe(cells["category"]), "left")
+    return filled.select(grid["region"], grid["category"],
+                         F.coalesce(cells["n_sales"], F.lit(0)).cast("long").alias("n_sales"),
+                         F.coalesce(cells["total_amount"], F.lit(0).cast("decimal(28,2)"))
+                         .alias("total_amount"))
+
+
+SALES_GRID_SQL = """
+WITH cells AS (
+  SELECT c.region, p.category, count(*) AS n_sales, sum(s.total_amount) AS total_amount
+  FROM star_sales s JOIN star_customers c ON c.customer_id = s.customer_id
+  JOIN star_products p ON p.product_id = s.product_id GROUP BY c.region, p.category),
+grid AS (SELECT r.region, k.category FROM (SELECT DISTINCT region FROM star_customers) r
+         CROSS JOIN (SELECT DISTINCT category FROM star_products) k)
+SELECT g.region, g.category, coalesce(c.n_sales, 0) AS n_sales,
+       coalesce(c.total_amount, 0) AS total_amount
+FROM grid g LEFT JOIN cells c
+  ON g.region IS NOT DISTINCT FROM c.region AND g.category IS NOT DISTINCT FROM c.category
+"""

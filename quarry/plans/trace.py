@@ -158,3 +158,42 @@ SELECT query_hash, client_app_name, count(*) AS executions,
        count(DISTINCT parameter) AS distinct_parameters, count(DISTINCT parameter) > 1 AS substituted
 FROM d GROUP BY query_hash, client_app_name
 """
+
+
+def redelivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    """At-least-once delivery per query: rows delivered, distinct events,
+    events delivered more than once and the extra copies."""
+    events = _events(spark, root)
+    per_event = (events.groupBy("query_hash", "event_id")
+                 .agg(F.count(F.lit(1)).alias("copies")))
+    return (per_event.groupBy("query_hash")
+            .agg(F.sum("copies").alias("delivered"), F.count(F.lit(1)).alias("events"),
+                 F.count_if(F.col("copies") > 1).alias("redelivered_events"))
+            .withColumn("extra_copies", F.col("delivered") - F.col("events")))
+
+
+REDELIVERY_PROFILE_SQL = """
+SELECT query_hash, sum(copies) AS delivered, count(*) AS events,
+       count(*) FILTER (WHERE copies > 1) AS redelivered_events, sum(copies) - count(*) AS extra_copies
+FROM (SELECT query_hash, event_id, count(*) AS copies FROM rpc_events GROUP BY query_hash, event_id)
+GROUP BY query_hash
+"""
+
+# Duration the client reports when a call is cut off by its timeout.
+TIMEOUT_MS = "30000.00"
+
+
+def timeout_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per query: executions, calls that ran into the timeout and their share."""
+    d = workload.distinct_events(_events(spark, root), "query_hash", "duration_ms")
+    timed_out = F.col("duration_ms") >= F.lit(TIMEOUT_MS).cast("decimal(18,2)")
+    return (d.groupBy("query_hash")
+            .agg(F.count(F.lit(1)).alias("executions"), F.count_if(timed_out).alias("timeouts"))
+            .withColumn("timeout_share", (F.col("timeouts") / F.col("executions")).cast("double")))
+
+
+TIMEOUT_PROFILE_SQL = f"""
+SELECT query_hash, count(*) AS executions, count(*) FILTER (WHERE duration_ms >= 30000.00) AS timeouts,
+       (count(*) FILTER (WHERE duration_ms >= 30000.00)) / count(*) AS timeout_share
+FROM {_DISTINCT_EVENTS_SQL} GROUP BY query_hash
+"""

@@ -62,3 +62,24 @@ def cast_text_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 CAST_TEXT_SQL = "SELECT id, CAST(id AS VARCHAR) AS id_text, 'User' || CAST(id AS VARCHAR) AS label FROM employee"
+
+
+def shared_user_names(spark: SparkSession, root: str) -> DataFrame:
+    """User names held by more than one user once blanks at both ends are
+    trimmed and case is folded: the names a login by name cannot tell apart.
+    One row per folded name with its number of users and of distinct stored
+    spellings."""
+    users = read_table(spark, root, "employee")
+    folded = users.select("id", "user_name", F.lower(F.trim("user_name")).alias("folded_name"))
+    per_spelling = (folded.groupBy("folded_name", "user_name")
+                    .agg(F.count(F.lit(1)).alias("n")))
+    return (per_spelling.groupBy("folded_name")
+            .agg(F.sum("n").alias("n_users"), F.count(F.lit(1)).alias("n_spellings"))
+            .where(F.col("n_users") > 1))
+
+
+SHARED_USER_NAMES_SQL = """
+SELECT lower(trim(user_name, ' ')) AS folded_name, count(*) AS n_users,
+       count(DISTINCT user_name) AS n_spellings
+FROM employee GROUP BY 1 HAVING count(*) > 1
+"""

@@ -62,6 +62,11 @@ CASES = {
     "create_table": (star.create_table, star.CREATE_TABLE_SQL, False),
     "insert_select": (star.insert_select, star.INSERT_SELECT_SQL, False),
     "star_schema_load": (star.star_schema_load, star.STAR_SCHEMA_LOAD_SQL, False),
+    "sales_grid": (star.sales_grid, star.SALES_GRID_SQL, False),
+    "redelivery_profile": (trace.redelivery_profile, trace.REDELIVERY_PROFILE_SQL, False),
+    "timeout_profile": (trace.timeout_profile, trace.TIMEOUT_PROFILE_SQL, False),
+    "shared_user_names": (users.shared_user_names, users.SHARED_USER_NAMES_SQL, False),
+    "version_histogram": (login_loading.version_histogram, login_loading.VERSION_HISTOGRAM_SQL, False),
     "current_time": (users.current_time_job, users.CURRENT_TIME_SQL, False),
     "str_quotename": (users.str_quotename_job, users.STR_QUOTENAME_SQL, False),
     "cast_text": (users.cast_text_job, users.CAST_TEXT_SQL, False),
