@@ -88,24 +88,23 @@ def log_violations(batch: DataFrame, users: DataFrame) -> DataFrame:
     """(log_id, rule, n_rows) for every constraint a delivered batch breaks.
 
     Rules: null_employee_id, orphan_employee_id (non-NULL, matching no user),
-    duplicate_log_id (the log_id is on more than one row). The batch meets
-    the users once, through a left join with their distinct ids; adaptive
-    execution splits the partition of a hot user.
+    duplicate_log_id (the log_id is on more than one row). Orphan user ids
+    are found on the batch reduced to one row per user id, so the hot user
+    costs one row; the batch then meets only that small orphan set.
     """
-    ids = users.select(F.col("id").alias("_parent_id")).distinct()
-    flagged = batch.join(ids, batch["employee_id"] == ids["_parent_id"], "left")
-    per_key = flagged.groupBy("log_id").agg(
+    per_key = batch.groupBy("log_id").agg(
         F.count(F.lit(1)).alias("n_all"),
-        F.count_if(F.col("employee_id").isNull()).alias("n_null"),
-        F.count_if(F.col("employee_id").isNotNull() & F.col("_parent_id").isNull()).alias("n_orphan"))
-    rules = F.array(
-        F.struct(F.lit("null_employee_id").alias("rule"), F.col("n_null").alias("n_rows")),
-        F.struct(F.lit("orphan_employee_id").alias("rule"), F.col("n_orphan").alias("n_rows")),
-        F.struct(F.lit("duplicate_log_id").alias("rule"),
-                 F.when(F.col("n_all") > 1, F.col("n_all")).otherwise(F.lit(0)).alias("n_rows")))
-    return (per_key.select("log_id", F.inline(rules))
-                   .where(F.col("n_rows") > 0)
-                   .select("log_id", "rule", F.col("n_rows").cast("long")))
+        F.count_if(F.col("employee_id").isNull()).alias("n_null"))
+    orphan_ids = cons.orphan_keys(batch, "employee_id", users, "id").select("employee_id")
+    orphans = (batch.join(orphan_ids, "employee_id", "left_semi")
+               .groupBy("log_id").agg(F.count(F.lit(1)).alias("n_rows"))
+               .select("log_id", F.lit("orphan_employee_id").alias("rule"), "n_rows"))
+    nulls = (per_key.where(F.col("n_null") > 0)
+             .select("log_id", F.lit("null_employee_id").alias("rule"), F.col("n_null").alias("n_rows")))
+    dups = (per_key.where(F.col("n_all") > 1)
+            .select("log_id", F.lit("duplicate_log_id").alias("rule"), F.col("n_all").alias("n_rows")))
+    return nulls.unionByName(orphans).unionByName(dups).select(
+        "log_id", "rule", F.col("n_rows").cast("long"))
 
 
 def checked_log_load(batch: DataFrame, users: DataFrame, space: RunSpace, table: str) -> DataFrame:
