@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 _PART = "_number_part"
 _MONO = "_number_mono"
+_TIE = "_number_tie"
 
 
 def number_rows(df: DataFrame, order: Sequence[Column] | None = None, name: str = "rn",
@@ -28,13 +29,20 @@ def number_rows(df: DataFrame, order: Sequence[Column] | None = None, name: str
     """Add ``name`` = start, start+1, ... over all rows, in ``order`` if given.
 
     With ``order``, rows tied on every key get consecutive numbers in an
-    unspecified order. Without it, numbers follow the input's partitions.
+    unspecified order; the input position is added as a last sort key, so a
+    large group of tied rows is spread over several range partitions instead
+    of landing in one. Without ``order``, numbers follow the input's
+    partitions.
     The tagged rows are checkpointed so that the sizes and the numbering see
     the same partitions; ``stable_input=True`` skips that for an unordered
     numbering of a deterministic scan, whose splits are the same on every read.
     The result keeps the sort: it is range-partitioned and sorted by ``order``.
     """
-    base = df.orderBy(*order) if order else df
+    if order:
+        base = (df.withColumn(_TIE, F.monotonically_increasing_id())
+                  .orderBy(*order, F.col(_TIE)).drop(_TIE))
+    else:
+        base = df
     tagged = (base.withColumn(_PART, F.spark_partition_id())
                   .withColumn(_MONO, F.monotonically_increasing_id()))
     if order or not stable_input:

@@ -31,14 +31,18 @@ def login_report(spark: SparkSession, root: str, level: int = 20) -> DataFrame:
 
     The user side is filtered before the join; adaptive execution broadcasts
     it when its measured size is small and splits the hot user's partition
-    when it is not.
+    when it is not. log_id, unique in the current log, is a last sort key:
+    the order among tied rows is open, and it lets the range partitioning
+    split a large group of equal (login, name) rows.
     """
     users = (read_table(spark, root, "employee")
              .where(F.col("permission_level") == level).select("id", "user_name"))
-    log = current_log(spark, root).select("employee_id", "last_login", "notes", "created_date")
+    log = current_log(spark, root).select("log_id", "employee_id", "last_login", "notes",
+                                          "created_date")
     joined = log.join(users, log["employee_id"] == users["id"], "inner")
-    return (joined.select("user_name", "last_login", "notes", "created_date")
-                  .orderBy(F.col("last_login").asc_nulls_first(), F.col("user_name").desc()))
+    return (joined.orderBy(F.col("last_login").asc_nulls_first(), F.col("user_name").desc(),
+                           F.col("log_id"))
+                  .select("user_name", "last_login", "notes", "created_date"))
 
 
 LOGIN_REPORT_SQL = f"""
