@@ -55,7 +55,12 @@ def lookup(spark: SparkSession, table: str, key: str, value, columns: Sequence[s
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
     """True when ``a`` and ``b`` hold the same rows with the same multiplicities.
 
-    Both differences are computed by Spark (hash aggregation on all columns);
-    only two booleans reach the driver.
+    One job: rows of ``a`` count +1 and rows of ``b`` count -1, summed per
+    distinct row by hash aggregation (combined map-side); the inputs are
+    equal exactly when no row has a non-zero sum. Each side is computed once
+    and only one boolean reaches the driver.
     """
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    cols = a.columns
+    signed = (a.select(*cols, F.lit(1).alias("_side"))
+              .unionByName(b.select(*cols, F.lit(-1).alias("_side"))))
+    return signed.groupBy(*cols).agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0).isEmpty()

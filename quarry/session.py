@@ -24,11 +24,21 @@ RUNTIME_SETTINGS = {
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
 }
 
+# Streaming state (the trace's de-duplication keys) grows with the data, so
+# it is kept in RocksDB on local disk rather than on the executor heap. Set
+# only when the session names no provider of its own.
+STATE_STORE_PROVIDER = (
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply RUNTIME_SETTINGS to the session and return it."""
     for key, value in RUNTIME_SETTINGS.items():
         spark.conf.set(key, value)
+    provider_key = "spark.sql.streaming.stateStore.providerClass"
+    default_provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if spark.conf.get(provider_key, default_provider) == default_provider:
+        spark.conf.set(provider_key, STATE_STORE_PROVIDER)
     return spark
 
 

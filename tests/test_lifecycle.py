@@ -183,3 +183,11 @@ def test_covering_copy_is_bucketed_and_pruned(spark, tiny):
     lookup = copy.where(F.col("employee_id") == 50)
     plan = lookup._jdf.queryExecution().executedPlan().toString()
     assert "SelectedBucketsCount: 1 out of 8" in plan
+
+
+def test_same_multiset_counts_multiplicities(spark):
+    from quarry.operators.layout import same_multiset
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "k long, v string")
+    assert same_multiset(a, a.orderBy("k"))
+    assert not same_multiset(a, a.distinct())
+    assert not same_multiset(a, a.union(spark.createDataFrame([(3, "y")], a.schema)))
