@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import cast_decimal
@@ -197,3 +197,50 @@ SELECT query_hash, count(*) AS executions, count(*) FILTER (WHERE duration_ms >=
        (count(*) FILTER (WHERE duration_ms >= 30000.00)) / count(*) AS timeout_share
 FROM {_DISTINCT_EVENTS_SQL} GROUP BY query_hash
 """
+
+
+def lookup_parameter_ids(events: DataFrame) -> Column:
+    """The user id a lookup call sent: blanks at both ends and a leading
+    '@EmployeeId=' removed, then read as an integer (NULL when it is not one)."""
+    text = F.regexp_replace(F.trim(F.col("parameter")), r"^@EmployeeId=", "")
+    return text.try_cast("long")
+
+
+def lookup_replay(spark: SparkSession, root: str, query_hash: str | None = None) -> DataFrame:
+    """Replay the recorded lookup workload against the current log: for every
+    user id the lookup (the busiest query unless ``query_hash`` is given) was
+    called with, the number of calls in the trace and the rows one lookup
+    returns. Both sides are reduced to one row per id before they meet."""
+    from quarry.plans.login import current_log
+
+    events = _events(spark, root)
+    d = workload.distinct_events(events, "query_hash", "parameter")
+    if query_hash is None:
+        d = d.join(F.broadcast(workload.busiest_query(d)), "query_hash", "left_semi")
+    else:
+        d = d.where(F.col("query_hash") == F.lit(query_hash))
+    calls = (d.select(lookup_parameter_ids(d).alias("employee_id"))
+             .where(F.col("employee_id").isNotNull())
+             .groupBy("employee_id").agg(F.count(F.lit(1)).alias("calls")))
+    rows = (current_log(spark, root).where(F.col("employee_id").isNotNull())
+            .groupBy("employee_id").agg(F.count(F.lit(1)).alias("rows_returned")))
+    return (calls.join(rows, "employee_id", "left")
+            .select("employee_id", "calls",
+                    F.coalesce(F.col("rows_returned"), F.lit(0)).cast("long").alias("rows_returned")))
+
+
+LOOKUP_REPLAY_SQL = f"""
+WITH d AS {_DISTINCT_EVENTS_SQL},
+top AS (SELECT query_hash FROM d GROUP BY query_hash ORDER BY count(*) DESC, query_hash LIMIT 1),
+calls AS (
+  SELECT TRY_CAST(regexp_replace(trim(parameter, ' '), '^@EmployeeId=', '') AS BIGINT) AS employee_id,
+         count(*) AS calls
+  FROM d WHERE query_hash IN (SELECT query_hash FROM top) GROUP BY 1),
+cur AS (SELECT * FROM employee_log
+        QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY modified_date DESC NULLS LAST) = 1),
+rows AS (SELECT employee_id, count(*) AS rows_returned FROM cur
+         WHERE employee_id IS NOT NULL GROUP BY employee_id)
+SELECT c.employee_id, c.calls, coalesce(r.rows_returned, 0) AS rows_returned
+FROM calls c LEFT JOIN rows r ON r.employee_id = c.employee_id
+WHERE c.employee_id IS NOT NULL
+"""
