@@ -57,20 +57,22 @@ def required_columns(spark: SparkSession, name: str) -> list[str]:
     return [c for c in value.split(",") if c]
 
 
-def _check_not_null(df: DataFrame, columns: Sequence[str], table: str) -> None:
-    if not columns:
-        return
-    bad = df.where(F.exists(F.array(*[F.col(c).isNull() for c in columns]), lambda x: x))
-    if not bad.isEmpty():
-        raise ConstraintViolation(f"NULL in a required column of {table}: {list(columns)}")
+_NULL_MARK = "NULL in required column"
+
+
+def _require(column: str, table: str):
+    """The column itself, or a task error on a NULL value."""
+    message = F.lit(f"{_NULL_MARK} {column} of {table}")
+    return F.coalesce(F.col(column), F.raise_error(message)).alias(column)
 
 
 def insert_select(df: DataFrame, table: str, columns: Sequence[str] | None = None) -> None:
     """Append a query result, matched by position to ``columns``.
 
     Table columns left out of the list receive NULL. The query's own column
-    names are ignored; only positions count. Required columns are checked
-    before anything is written.
+    names are ignored; only positions count. Required columns are enforced
+    inside the write job: a NULL fails its task, the job aborts without
+    committing any file, and ConstraintViolation is raised.
     """
     spark = df.sparkSession
     target = spark.table(table).schema
@@ -85,8 +87,16 @@ def insert_select(df: DataFrame, table: str, columns: Sequence[str] | None = Non
         (F.col(f.name) if f.name in columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in target.fields
     ])
-    _check_not_null(shaped, required_columns(spark, table), table)
-    shaped.write.insertInto(table)
+    required = set(required_columns(spark, table))
+    if required:
+        shaped = shaped.select([_require(c, table) if c in required else F.col(c)
+                                for c in shaped.columns])
+    try:
+        shaped.write.insertInto(table)
+    except Exception as exc:
+        if _NULL_MARK in str(exc):
+            raise ConstraintViolation(f"NULL in a required column of {table}") from exc
+        raise
 
 
 def insert_partial(df: DataFrame, table: str, columns: Sequence[str]) -> None:

@@ -48,6 +48,15 @@ def test_not_null_column_rejects_null_rows(spark, space):
     with pytest.raises(catalog.ConstraintViolation):
         catalog.insert_select(rows, table)
     assert spark.table(table).isEmpty()
+    catalog.insert_select(rows.where(F.col("product_id").isNotNull()), table)
+    # Many valid rows in several tasks and one bad row: no task's output is kept.
+    mixed = (spark.range(1, 20001, numPartitions=8)
+             .select(F.col("id").alias("product_id"), F.lit("p").alias("product_name"),
+                     F.lit("VHS").alias("category"), F.lit(None).cast("decimal(18,2)").alias("price"))
+             .union(rows.where(F.col("product_id").isNull())))
+    with pytest.raises(catalog.ConstraintViolation):
+        catalog.insert_select(mixed, table)
+    assert spark.table(table).count() == 1
 
 
 def test_select_into_fails_when_table_exists(spark, space, tiny):
