@@ -250,8 +250,11 @@ def level_selectivity(spark: SparkSession, root: str) -> DataFrame:
                 .groupBy("employee_id").agg(F.count(F.lit(1)).alias("n")))
     users = read_table(spark, root, "employee").select("id", "permission_level")
     joined = per_user.join(users, per_user["employee_id"] == users["id"], "inner")
-    levels = (joined.groupBy("permission_level")
-              .agg(F.sum("n").alias("n_rows"), F.count_distinct("employee_id").alias("n_employees")))
+    # One row per (level, user) first, so counting users needs no distinct expansion.
+    per_level_user = (joined.groupBy("permission_level", "employee_id")
+                      .agg(F.sum("n").alias("n")))
+    levels = (per_level_user.groupBy("permission_level")
+              .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_employees")))
     total = levels.select(F.sum("n_rows")).scalar()
     return levels.select("permission_level", "n_rows", "n_employees",
                          (F.col("n_rows") / total).cast("double").alias("share"))
