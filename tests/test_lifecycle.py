@@ -200,3 +200,13 @@ def test_same_multiset_counts_multiplicities(spark):
     assert same_multiset(a, a.orderBy("k"))
     assert not same_multiset(a, a.distinct())
     assert not same_multiset(a, a.union(spark.createDataFrame([(3, "y")], a.schema)))
+
+
+def test_upsert_in_two_batches_equals_one(spark, space, tiny):
+    batch = read_table(spark, tiny, "employee_log")
+    newer_first, older_later = batch.randomSplit([0.5, 0.5], seed=11)
+    table = space.table("current_split")
+    login_loading.upsert_current_log(newer_first, table)
+    split = login_loading.upsert_current_log(older_later, table)
+    whole = login_loading.upsert_current_log(batch, space.table("current_whole"))
+    assert split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty()
