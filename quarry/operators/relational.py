@@ -128,6 +128,16 @@ def union_all(first: DataFrame, *others: DataFrame) -> DataFrame:
     return out
 
 
+def scalar_filter(df: DataFrame, column: str, sub: DataFrame, op: str = "==") -> DataFrame:
+    """Rows whose ``column`` compares true with the single value of ``sub``
+    (an uncorrelated scalar subquery, computed once by its own job)."""
+    value = sub.scalar()
+    c = F.col(column)
+    cond = {"==": c == value, "<": c < value, "<=": c <= value, ">": c > value,
+            ">=": c >= value, "!=": c != value}[op]
+    return df.where(cond)
+
+
 def exists(df: DataFrame) -> Column:
     """Uncorrelated EXISTS over ``df`` as a boolean Column.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions import str_substring
 from quarry.operators import relational as rel
+from quarry.operators.lookups import parameter_sweep as sweep
+from quarry.operators.lookups import selectivity
 from quarry.operators.numbering import number_rows
 from quarry.operators.versions import latest_versions
 from quarry.sources.tables import read_table
@@ -130,8 +132,8 @@ def scalar_subquery(spark: SparkSession, root: str) -> DataFrame:
     The latest login is a one-value subquery, computed once by its own job.
     """
     log = read_table(spark, root, "employee_log")
-    latest = log.select(F.max("last_login")).scalar()
-    return log.where(F.col("last_login") == latest).select("log_id", "employee_id", "last_login")
+    return (rel.scalar_filter(log, "last_login", log.select(F.max("last_login")))
+            .select("log_id", "employee_id", "last_login"))
 
 
 SCALAR_SUBQUERY_SQL = """
@@ -227,10 +229,7 @@ def selectivity_profile(spark: SparkSession, root: str) -> DataFrame:
     The per-user counts combine map-side, so the heavy user costs no more
     than any other; the total is a one-value subquery over those counts.
     """
-    counts = (current_log(spark, root).groupBy("employee_id")
-              .agg(F.count(F.lit(1)).alias("n_rows")))
-    total = counts.select(F.sum("n_rows")).scalar()
-    return counts.select("employee_id", "n_rows", (F.col("n_rows") / total).cast("double").alias("share"))
+    return selectivity(current_log(spark, root), "employee_id")
 
 
 SELECTIVITY_PROFILE_SQL = f"""
@@ -272,11 +271,8 @@ FROM j GROUP BY permission_level
 def parameter_sweep(spark: SparkSession, root: str) -> DataFrame:
     """The single-user login lookup answered for every id of the parameter
     list in one job: one join of the current log with the distinct ids."""
-    params = (read_table(spark, root, "param_list").where(F.col("id").isNotNull())
-              .select(F.col("id").alias("param_id")).distinct())
-    log = current_log(spark, root).select("employee_id", "log_id", "last_login", "notes")
-    joined = log.join(params, log["employee_id"] == params["param_id"], "inner")
-    return joined.select("param_id", "log_id", "last_login", "notes")
+    return sweep(current_log(spark, root), read_table(spark, root, "param_list"),
+                 "employee_id", "id", ["log_id", "last_login", "notes"])
 
 
 PARAMETER_SWEEP_SQL = f"""
