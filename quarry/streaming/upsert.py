@@ -1,18 +1,24 @@
 """Continuous upsert of the login log from a stream.
 
 Each micro-batch is reduced to its newest version per log_id and merged into
-the current log table as one change set, written to a folder named by the
-batch's epoch. A replayed epoch overwrites only its own folder, so a restart
-neither loses nor applies a batch twice. Reading the table resolves every
-log_id to its greatest version over all change sets (merge on read); the
-merge is a maximum, so late older versions and repeats change nothing.
-``compact`` writes the resolved table once, for readers that should not pay
-the resolution shuffle.
+the current log table as one change set, written to ``changes/epoch=<n>``.
+Every ``compact_every`` epochs the batch also writes the resolved table to
+``snapshots/epoch=<n>``. Reading the table resolves every log_id to its
+greatest version over the newest complete snapshot and the change sets after
+it (merge on read); the merge is a maximum, so late older versions and
+repeats change nothing.
+
+A replayed epoch overwrites only its own folders with the same rows, so a
+restart neither loses nor applies a batch twice; a snapshot counts only once
+its write has committed (its ``_SUCCESS`` marker exists). Nothing is deleted:
+older change sets and snapshots stay until a retention job of the
+deployment removes them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry import schemas
@@ -23,14 +29,70 @@ from quarry.sources.tables import read_stream
 LOG_COLUMNS = schemas.EMPLOYEE_LOG.names
 
 
+def _changes(table_path: str) -> str:
+    return f"{table_path}/changes"
+
+
+def _snapshots(table_path: str) -> str:
+    return f"{table_path}/snapshots"
+
+
+def latest_snapshot(spark: SparkSession, table_path: str, below: int | None = None) -> int | None:
+    """Epoch of the newest committed snapshot (older than ``below`` if given), or None."""
+    folder = _snapshots(table_path)
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    epochs = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("epoch=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            epoch = int(name.split("=", 1)[1])
+            if below is None or epoch < below:
+                epochs.append(epoch)
+    return max(epochs) if epochs else None
+
+
+def resolve_current_log(spark: SparkSession, table_path: str, up_to: int | None = None) -> DataFrame:
+    """Greatest version per log_id over the newest snapshot and later change
+    sets. With ``up_to``, only change sets up to that epoch and snapshots
+    older than it count, so the snapshot of epoch ``up_to`` can be rebuilt
+    (on a replay) without reading itself."""
+    snapshot = latest_snapshot(spark, table_path, below=up_to)
+    parts = []
+    if snapshot is not None:
+        parts.append(spark.read.schema(schemas.EMPLOYEE_LOG)
+                     .parquet(f"{_snapshots(table_path)}/epoch={snapshot}"))
+    if path_exists(spark, _changes(table_path)):
+        changes = spark.read.parquet(_changes(table_path))
+        if snapshot is not None:
+            changes = changes.where(F.col("epoch") > snapshot)
+        if up_to is not None:
+            changes = changes.where(F.col("epoch") <= up_to)
+        parts.append(changes.select(*[F.col(f.name).cast(f.dataType) for f in schemas.EMPLOYEE_LOG]))
+    if not parts:
+        return spark.createDataFrame([], schemas.EMPLOYEE_LOG)
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+    return latest_versions(merged)
+
+
 def start_log_upsert(log: DataFrame, table_path: str, checkpoint: str,
-                     available_now: bool = False,
-                     processing_time: str = "10 seconds") -> StreamingQuery:
+                     available_now: bool = False, processing_time: str = "10 seconds",
+                     compact_every: int | None = 20) -> StreamingQuery:
     """Start merging the streaming login log into the table at ``table_path``."""
+    spark = log.sparkSession
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         newest = latest_versions(batch.select(*LOG_COLUMNS))
-        newest.write.mode("overwrite").parquet(f"{table_path}/epoch={epoch_id}")
+        newest.write.mode("overwrite").parquet(f"{_changes(table_path)}/epoch={epoch_id}")
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            (resolve_current_log(spark, table_path, up_to=epoch_id)
+             .write.mode("overwrite").parquet(f"{_snapshots(table_path)}/epoch={epoch_id}"))
 
     writer = log.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = (writer.trigger(availableNow=True) if available_now
@@ -40,10 +102,7 @@ def start_log_upsert(log: DataFrame, table_path: str, checkpoint: str,
 
 def read_current_log(spark: SparkSession, table_path: str) -> DataFrame:
     """The current log: one row per log_id, its greatest version."""
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], schemas.EMPLOYEE_LOG)
-    changes = spark.read.schema(schemas.EMPLOYEE_LOG).parquet(table_path).select(*LOG_COLUMNS)
-    return latest_versions(changes)
+    return resolve_current_log(spark, table_path)
 
 
 def compact(spark: SparkSession, table_path: str, target: str) -> DataFrame:

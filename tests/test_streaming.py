@@ -92,12 +92,13 @@ def test_log_upsert_stream_survives_restart(spark, tmp_path, sf001):
     table, cp = str(tmp_path / "current"), str(tmp_path / "cp")
     deliver(folder, "employee_log", paths[:2])
     q = upsert.start_log_upsert(read_stream(spark, folder, "employee_log", max_files_per_trigger=1),
-                                table, cp, available_now=True)
+                                table, cp, available_now=True, compact_every=2)
     q.awaitTermination()
     deliver(folder, "employee_log", paths[2:])
     q = upsert.start_log_upsert(read_stream(spark, folder, "employee_log", max_files_per_trigger=1),
-                                table, cp, available_now=True)
+                                table, cp, available_now=True, compact_every=2)
     q.awaitTermination()
+    assert upsert.latest_snapshot(spark, table) == 3
     got = [tuple(r) for r in upsert.read_current_log(spark, table).collect()]
     expected = duck(sf001).execute(login_loading.LOGIN_LOG_UPSERT_SQL).fetchall()
     assert same_rows(got, expected)
@@ -107,3 +108,19 @@ def test_log_upsert_stream_survives_restart(spark, tmp_path, sf001):
     assert len(got) == upsert.read_current_log(spark, table).count()
     compacted = upsert.compact(spark, table, str(tmp_path / "compacted"))
     assert same_rows([tuple(r) for r in compacted.collect()], expected)
+
+
+def test_replayed_compaction_rebuilds_its_snapshot(spark, tmp_path, sf001):
+    folder, paths = landing(tmp_path, sf001, "employee_log", 4)
+    table, cp = str(tmp_path / "current"), str(tmp_path / "cp")
+    deliver(folder, "employee_log", paths)
+    q = upsert.start_log_upsert(read_stream(spark, folder, "employee_log", max_files_per_trigger=1),
+                                table, cp, available_now=True, compact_every=2)
+    q.awaitTermination()
+    before = [tuple(r) for r in upsert.read_current_log(spark, table).collect()]
+    # Rebuild the newest snapshot as a replay of its epoch would.
+    newest = upsert.latest_snapshot(spark, table)
+    (upsert.resolve_current_log(spark, table, up_to=newest)
+     .write.mode("overwrite").parquet(f"{table}/snapshots/epoch={newest}"))
+    after = [tuple(r) for r in upsert.read_current_log(spark, table).collect()]
+    assert same_rows(before, after)
