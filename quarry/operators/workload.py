@@ -10,6 +10,7 @@ owns a third of all events never lands in one task.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,29 @@ from pyspark.sql import functions as F
 from quarry.operators.relational import text_equals
 
 
+@dataclasses.dataclass(frozen=True)
+class TraceColumns:
+    """Column names of a call log. Reports rename them to the trace's names
+    (the defaults), so their output columns always carry those names."""
+
+    event_id: str = "event_id"
+    query_hash: str = "query_hash"
+    ts: str = "ts"
+    duration_ms: str = "duration_ms"
+    parameter: str = "parameter"
+    client_app_name: str = "client_app_name"
+
+
+TRACE = TraceColumns()
+
+
+def as_trace(events: DataFrame, columns: TraceColumns = TRACE) -> DataFrame:
+    """A call log with its columns renamed to the trace names."""
+    mapping = {getattr(columns, f.name): f.name for f in dataclasses.fields(TraceColumns)
+               if getattr(columns, f.name) != f.name and getattr(columns, f.name) in events.columns}
+    return events.withColumnsRenamed(mapping) if mapping else events
+
+
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     """One row per event_id with ``columns``, redeliveries removed."""
     return events.select("event_id", *columns).distinct()
@@ -27,8 +51,9 @@ def _mean(total: Column, n: Column) -> Column:
     return (total / n).cast("double")
 
 
-def query_stats(events: DataFrame) -> DataFrame:
+def query_stats(events: DataFrame, columns: TraceColumns = TRACE) -> DataFrame:
     """Executions and total, mean and maximum duration per query_hash."""
+    events = as_trace(events, columns)
     d = distinct_events(events, "query_hash", "duration_ms")
     return (d.groupBy("query_hash")
              .agg(F.count(F.lit(1)).alias("executions"),
@@ -38,8 +63,9 @@ def query_stats(events: DataFrame) -> DataFrame:
                      _mean(F.col("total_ms"), F.col("executions")).alias("mean_ms"), "max_ms"))
 
 
-def daily_query_time(events: DataFrame) -> DataFrame:
+def daily_query_time(events: DataFrame, columns: TraceColumns = TRACE) -> DataFrame:
     """Per query_hash and calendar day of ts: executions, total and mean duration."""
+    events = as_trace(events, columns)
     d = distinct_events(events, "query_hash", "ts", "duration_ms")
     return (d.groupBy("query_hash", F.to_date("ts").alias("day"))
              .agg(F.count(F.lit(1)).alias("executions"), F.sum("duration_ms").alias("total_ms"))
@@ -57,9 +83,11 @@ def busiest_query(unique_events: DataFrame) -> DataFrame:
 
 
 def workload_impact(events: DataFrame, change_time: dt.datetime,
-                    query_hash: str | None = None) -> DataFrame:
+                    query_hash: str | None = None,
+                    columns: TraceColumns = TRACE) -> DataFrame:
     """Mean duration per phase (before / after ``change_time``), daily time at
     the observed daily rate, speed-up and minutes saved per day."""
+    events = as_trace(events, columns)
     d = distinct_events(events, "query_hash", "ts", "duration_ms")
     if query_hash is None:
         # The busiest query is picked from the same de-duplicated rows, so
@@ -104,9 +132,10 @@ def workload_impact(events: DataFrame, change_time: dt.datetime,
                         "speedup", "minutes_saved_per_day"))
 
 
-def parameter_coverage(events: DataFrame) -> DataFrame:
+def parameter_coverage(events: DataFrame, columns: TraceColumns = TRACE) -> DataFrame:
     """Per query_hash: executions, executions with a parameter and distinct
     parameter texts exactly as sent."""
+    events = as_trace(events, columns)
     d = distinct_events(events, "query_hash", "parameter")
     per_value = d.groupBy("query_hash", "parameter").agg(F.count(F.lit(1)).alias("n"))
     return (per_value.groupBy("query_hash")
@@ -116,7 +145,8 @@ def parameter_coverage(events: DataFrame) -> DataFrame:
                           F.count("parameter").alias("distinct_parameters")))
 
 
-def approx_parameter_coverage(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_parameter_coverage(events: DataFrame, rsd: float = 0.01,
+                              columns: TraceColumns = TRACE) -> DataFrame:
     """Per query_hash: exact executions and a HyperLogLog++ estimate of distinct
     parameter texts.
 
@@ -124,6 +154,7 @@ def approx_parameter_coverage(events: DataFrame, rsd: float = 0.01) -> DataFrame
     distinct count), so parameter values are never shuffled; only the narrow
     (event_id, query_hash) pairs are, for the exact execution count.
     """
+    events = as_trace(events, columns)
     executions = (distinct_events(events, "query_hash")
                   .groupBy("query_hash").agg(F.count(F.lit(1)).alias("executions")))
     approx = (events.groupBy("query_hash")
@@ -132,12 +163,14 @@ def approx_parameter_coverage(events: DataFrame, rsd: float = 0.01) -> DataFrame
         "query_hash", "executions", F.col("approx_distinct_parameters").cast("long"))
 
 
-def duration_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
+def duration_quantiles(events: DataFrame, accuracy: int = 10000,
+                       columns: TraceColumns = TRACE) -> DataFrame:
     """Per query_hash: executions and approximate p50, p95 and p99 durations.
 
     percentile_approx returns values that occur in the data, with a rank
     error of at most n / accuracy, and merges its sketches map-side.
     """
+    events = as_trace(events, columns)
     d = distinct_events(events, "query_hash", "duration_ms")
     q = F.percentile_approx("duration_ms", [0.5, 0.95, 0.99], accuracy)
     return (d.groupBy("query_hash")
@@ -147,8 +180,9 @@ def duration_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
                      F.col("_q")[2].alias("p99_ms")))
 
 
-def top_queries_by_time(events: DataFrame, n: int) -> DataFrame:
+def top_queries_by_time(events: DataFrame, n: int, columns: TraceColumns = TRACE) -> DataFrame:
     """The ``n`` queries with most total time, ranked 1..n (ties by hash)."""
+    events = as_trace(events, columns)
     totals = (distinct_events(events, "query_hash", "duration_ms")
               .groupBy("query_hash").agg(F.sum("duration_ms").alias("total_ms")))
     keys = [F.col("total_ms").desc(), F.col("query_hash").asc()]
@@ -167,10 +201,12 @@ def login_calls(events: DataFrame, database: str = "LoginApp") -> Column:
             & (F.col("connection_reset_option") == F.lit("None")))
 
 
-def substitution_check(events: DataFrame, database: str = "LoginApp") -> DataFrame:
+def substitution_check(events: DataFrame, database: str = "LoginApp",
+                       columns: TraceColumns = TRACE) -> DataFrame:
     """Per (query_hash, client_app_name) of captured login calls: executions,
     distinct parameters after trimming blanks at both ends, and whether more
     than one value was sent (substitution took effect)."""
+    events = as_trace(events, columns)
     kept = events.where(login_calls(events, database))
     d = kept.select("event_id", "query_hash", "client_app_name",
                     F.trim(F.col("parameter")).alias("parameter")).distinct()

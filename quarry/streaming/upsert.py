@@ -56,7 +56,8 @@ def latest_snapshot(spark: SparkSession, table_path: str, below: int | None = No
     return max(epochs) if epochs else None
 
 
-def resolve_current_log(spark: SparkSession, table_path: str, up_to: int | None = None) -> DataFrame:
+def resolve_current_log(spark: SparkSession, table_path: str,
+                        up_to: int | None = None) -> DataFrame:
     """Greatest version per log_id over the newest snapshot and later change
     sets. With ``up_to``, only change sets up to that epoch and snapshots
     older than it count, so the snapshot of epoch ``up_to`` can be rebuilt
