@@ -32,9 +32,15 @@ def index_advice_report(spark: SparkSession, root: str,
                         database_id: int = LOGIN_DATABASE_ID) -> DataFrame:
     """Suggested columns of one database's advice with their groups, ordered
     by group, index and column."""
-    advice = read_table(spark, root, "index_advice").where(F.col("database_id") == database_id)
+    return advice_report(read_table(spark, root, "index_advice"),
+                         read_table(spark, root, "index_groups"), database_id)
+
+
+def advice_report(details: DataFrame, groups: DataFrame, database_id: int) -> DataFrame:
+    """One row per suggested column of ``database_id``'s advice, joined to its
+    groups, ordered by group, index and column (see index_advice_report)."""
+    advice = details.where(F.col("database_id") == database_id)
     columns = rel.cross_apply(advice, "columns", ["index_handle", "statement"])
-    groups = read_table(spark, root, "index_groups")
     return (columns.join(groups, "index_handle", "inner")
                    .select(F.col("statement").alias("table_name"), "column_name", "column_usage",
                            "index_group_handle", "index_handle", "column_id")

@@ -37,11 +37,14 @@ def login_report(spark: SparkSession, root: str, level: int = 20) -> DataFrame:
     the order among tied rows is open, and it lets the range partitioning
     split a large group of equal (login, name) rows.
     """
-    users = (read_table(spark, root, "employee")
-             .where(F.col("permission_level") == level).select("id", "user_name"))
-    log = current_log(spark, root).select("log_id", "employee_id", "last_login", "notes",
-                                          "created_date")
-    joined = log.join(users, log["employee_id"] == users["id"], "inner")
+    return logins_at_level(current_log(spark, root), read_table(spark, root, "employee"), level)
+
+
+def logins_at_level(log: DataFrame, users: DataFrame, level: int) -> DataFrame:
+    """The login report over a current log and a user table (see login_report)."""
+    at_level = users.where(F.col("permission_level") == level).select("id", "user_name")
+    rows = log.select("log_id", "employee_id", "last_login", "notes", "created_date")
+    joined = rows.join(at_level, rows["employee_id"] == at_level["id"], "inner")
     return (joined.orderBy(F.col("last_login").asc_nulls_first(), F.col("user_name").desc(),
                            F.col("log_id"))
                   .select("user_name", "last_login", "notes", "created_date"))

@@ -33,18 +33,25 @@ STAGE_SCHEMA = T.StructType([
 ])
 
 
-def remap_category(column: str = "product_category") -> Column:
-    """The repricing category: exact matches renamed, everything else the default."""
-    return rel.case_when([(F.col(column) == F.lit(old), new) for old, new in CATEGORY_MAP],
-                         CATEGORY_DEFAULT)
+def remap_category(column: str = "product_category", mapping=CATEGORY_MAP,
+                   default: str = CATEGORY_DEFAULT) -> Column:
+    """The repricing category: exact matches renamed in order, everything
+    else (NULL included) the default."""
+    return rel.case_when([(F.col(column) == F.lit(old), new) for old, new in mapping], default)
 
 
-def reprice(products: DataFrame, below: str = "50", factor: str = "1.10") -> DataFrame:
+def reprice(products: DataFrame, below: str = "50", factor: str = "1.10",
+            mapping=CATEGORY_MAP, default: str = CATEGORY_DEFAULT) -> DataFrame:
     """Products priced below ``below``: id, remapped category and price times
-    ``factor``, rounded half away from zero to cents. NULL prices drop out."""
-    new_price = F.round(F.col("price") * F.lit(factor).cast(T.DecimalType(3, 2)), 2)
+    ``factor``, rounded half away from zero to cents. NULL prices drop out.
+    ``below`` and ``factor`` are decimal texts, so no binary float enters
+    the money arithmetic."""
+    factor_value = F.lit(factor).cast(T.DecimalType(10, max(len(factor.partition(".")[2]), 0)))
+    new_price = F.round(F.col("price") * factor_value, 2)
     return (products.where(F.col("price") < F.lit(below).cast(schemas.MONEY))
-                    .select("product_id", remap_category().alias("product_category"),
+                    .select("product_id",
+                            remap_category("product_category", mapping, default)
+                            .alias("product_category"),
                             new_price.cast(schemas.MONEY).alias("price")))
 
 

@@ -8,7 +8,9 @@ under a name already running stops the old one first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.workload import login_calls
@@ -30,15 +32,19 @@ def stop_capture(spark: SparkSession, name: str) -> bool:
 
 def start_capture(events: DataFrame, name: str, sink: str, checkpoint: str,
                   database: str = "LoginApp", processing_time: str | None = "3 seconds",
-                  available_now: bool = False) -> StreamingQuery:
-    """Start capturing login calls from the streaming DataFrame ``events``.
-
-    ``available_now=True`` processes what is there and stops; otherwise a
-    micro-batch runs every ``processing_time``.
+                  available_now: bool = False, predicate: Column | None = None,
+                  fields: Sequence[str] = CAPTURE_FIELDS) -> StreamingQuery:
+    """Start capturing calls from the streaming DataFrame ``events``.
+
+    Kept are rows matching ``predicate`` (default: completed user calls to
+    ``database``), projected to ``fields``. ``available_now=True`` processes
+    what is there and stops; otherwise a micro-batch runs every
+    ``processing_time``.
     """
     spark = events.sparkSession
     stop_capture(spark, name)
-    kept = events.where(login_calls(events, database)).select(*CAPTURE_FIELDS)
+    keep = predicate if predicate is not None else login_calls(events, database)
+    kept = events.where(keep).select(*fields)
     writer = (kept.writeStream.queryName(name).format("parquet")
               .option("path", sink).option("checkpointLocation", checkpoint)
               .outputMode("append"))
