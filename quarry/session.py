@@ -8,6 +8,7 @@ nothing here falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,8 +47,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint directory.
 
     Uses the directory already set on the SparkContext, else the
-    ``spark.checkpoint.dir`` setting. Raises when neither is set, since work
-    files must live in storage shared by the whole cluster.
+    ``spark.checkpoint.dir`` setting. A local-mode session, whose only
+    executor is this machine, may fall back to a fresh temporary folder; on a
+    cluster a missing setting raises, since work files must live in storage
+    shared by every executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -57,6 +60,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set: point it at a folder all executors can reach"
     )
