@@ -63,4 +63,5 @@ def same_multiset(a: DataFrame, b: DataFrame) -> bool:
     cols = a.columns
     signed = (a.select(*cols, F.lit(1).alias("_side"))
               .unionByName(b.select(*cols, F.lit(-1).alias("_side"))))
-    return signed.groupBy(*cols).agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0).isEmpty()
+    net = signed.groupBy(*cols).agg(F.sum("_side").alias("_net"))
+    return net.where(F.col("_net") != 0).isEmpty()

@@ -158,7 +158,8 @@ def approx_parameter_coverage(events: DataFrame, rsd: float = 0.01,
     executions = (distinct_events(events, "query_hash")
                   .groupBy("query_hash").agg(F.count(F.lit(1)).alias("executions")))
     approx = (events.groupBy("query_hash")
-                    .agg(F.approx_count_distinct("parameter", rsd).alias("approx_distinct_parameters")))
+                    .agg(F.approx_count_distinct("parameter", rsd)
+                         .alias("approx_distinct_parameters")))
     return executions.join(approx, "query_hash").select(
         "query_hash", "executions", F.col("approx_distinct_parameters").cast("long"))
 

@@ -117,7 +117,8 @@ def null_predicate(spark: SparkSession, root: str) -> DataFrame:
 NULL_PREDICATE_SQL = "SELECT log_id, notes FROM employee_log WHERE notes IS NOT NULL"
 
 
-def str_substring_job(spark: SparkSession, root: str, start: int = 5, length: int = 20) -> DataFrame:
+def str_substring_job(spark: SparkSession, root: str, start: int = 5,
+                      length: int = 20) -> DataFrame:
     """A fixed excerpt of each login note by 1-based character position."""
     log = read_table(spark, root, "employee_log")
     return (rel.null_predicate(log, "notes")

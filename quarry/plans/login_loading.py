@@ -100,9 +100,11 @@ def log_violations(batch: DataFrame, users: DataFrame) -> DataFrame:
                .groupBy("log_id").agg(F.count(F.lit(1)).alias("n_rows"))
                .select("log_id", F.lit("orphan_employee_id").alias("rule"), "n_rows"))
     nulls = (per_key.where(F.col("n_null") > 0)
-             .select("log_id", F.lit("null_employee_id").alias("rule"), F.col("n_null").alias("n_rows")))
+             .select("log_id", F.lit("null_employee_id").alias("rule"),
+                     F.col("n_null").alias("n_rows")))
     dups = (per_key.where(F.col("n_all") > 1)
-            .select("log_id", F.lit("duplicate_log_id").alias("rule"), F.col("n_all").alias("n_rows")))
+            .select("log_id", F.lit("duplicate_log_id").alias("rule"),
+                    F.col("n_all").alias("n_rows")))
     return nulls.unionByName(orphans).unionByName(dups).select(
         "log_id", "rule", F.col("n_rows").cast("long"))
 

@@ -204,7 +204,8 @@ def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
                               ("star_sales", schemas.STAR_SALES, "sale_id")]:
         catalog.create_table(spark, space.table(name), schema, not_null=[key])
     violations_table = space.table("load_violations")
-    star_violations(products, customers, sales).write.format("parquet").saveAsTable(violations_table)
+    (star_violations(products, customers, sales)
+     .write.format("parquet").saveAsTable(violations_table))
     violations = spark.table(violations_table)
     rejected = {r["table_name"] for r in violations.select("table_name").distinct().collect()}
     written = set()
@@ -255,7 +256,8 @@ def sales_grid(spark: SparkSession, root: str) -> DataFrame:
     cells = (pairs.join(customers, "customer_id").join(products, "product_id")
              .groupBy("region", "category")
              .agg(F.sum("n").alias("n_sales"), F.sum("amount").alias("total_amount")))
-    grid = rel.cross_join(customers.select("region").distinct(), products.select("category").distinct())
+    grid = rel.cross_join(customers.select("region").distinct(),
+                          products.select("category").distinct())
     filled = grid.join(cells, grid["region"].eqNullSafe(cells["region"])
                        & grid["category"].eqNullSafe(cells["category"]), "left")
     return filled.select(grid["region"], grid["category"],

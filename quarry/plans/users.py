@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import cast_text, current_time, new_id, row_checksum, seeded_rand, str_quotename
+from quarry.functions import (cast_text, current_time, new_id, row_checksum, seeded_rand,
+                              str_quotename)
 from quarry.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1, 0, 0, 0)

@@ -33,7 +33,8 @@ def number_series(spark: SparkSession, n: int, name: str = "number") -> DataFram
     return spark.range(1, n + 1).select(F.col("id").alias(name))
 
 
-def values_source(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str) -> DataFrame:
+def values_source(spark: SparkSession, rows: Sequence[Sequence],
+                  schema: T.StructType | str) -> DataFrame:
     """Literal rows with a declared schema."""
     return spark.createDataFrame([tuple(r) for r in rows], schema)
 
@@ -109,10 +110,12 @@ def gen_employees(spark: SparkSession, n: int = 10_000, seed=1,
                   partitions: int | None = None) -> DataFrame:
     """Users: names of two letter runs joined by '.', level 1 on every
     1000th user, else a uniform level 2..20."""
-    name = F.concat(gen_text("n", 6, 8, seed, "first"), F.lit("."), gen_text("n", 7, 10, seed, "last"))
+    name = F.concat(gen_text("n", 6, 8, seed, "first"), F.lit("."),
+                    gen_text("n", 7, 10, seed, "last"))
     level = gen_rare_value("n", 1000, 1, gen_int("n", 2, 20, seed, "level"))
     return _rows(spark, n, partitions).select(
-        F.col("n").alias("id"), name.alias("user_name"), level.cast("int").alias("permission_level"),
+        F.col("n").alias("id"), name.alias("user_name"),
+        level.cast("int").alias("permission_level"),
         F.lit(as_of).cast("timestamp_ntz").alias("created_date"),
         F.lit(None).cast("timestamp_ntz").alias("modified_date"))
 
@@ -126,7 +129,8 @@ def gen_employee_log(spark: SparkSession, n: int = 3_000_000, employees: int = 1
     login = gen_date("n", LOGIN_ANCHOR, 3650, seed, "login").cast("timestamp_ntz")
     notes = gen_sparse("n", 25, gen_text("n", 50, 1009, seed, "notes"))
     return _rows(spark, n, partitions).select(
-        F.col("n").alias("log_id"), user.cast("long").alias("employee_id"), login.alias("last_login"),
+        F.col("n").alias("log_id"), user.cast("long").alias("employee_id"),
+        login.alias("last_login"),
         notes.alias("notes"), F.lit(as_of).cast("timestamp_ntz").alias("created_date"),
         F.lit(None).cast("timestamp_ntz").alias("modified_date"))
 

@@ -73,7 +73,8 @@ def resolve_current_log(spark: SparkSession, table_path: str,
             changes = changes.where(F.col("epoch") > snapshot)
         if up_to is not None:
             changes = changes.where(F.col("epoch") <= up_to)
-        parts.append(changes.select(*[F.col(f.name).cast(f.dataType) for f in schemas.EMPLOYEE_LOG]))
+        parts.append(changes.select(
+            *[F.col(f.name).cast(f.dataType) for f in schemas.EMPLOYEE_LOG]))
     if not parts:
         return spark.createDataFrame([], schemas.EMPLOYEE_LOG)
     merged = parts[0]
