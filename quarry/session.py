@@ -43,6 +43,35 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total size in bytes of the files under ``paths`` (file-system metadata only)."""
+    total = 0
+    for path in paths:
+        hpath, fs = _hadoop_path(spark, path)
+        if fs.exists(hpath):
+            total += int(fs.getContentSummary(hpath).getLength())
+    return total
+
+
+def size_shuffle_partitions(spark: SparkSession, paths, target_bytes: int = 256 * 1024 ** 2,
+                            expansion: float = 3.0, max_partitions: int = 200_000) -> int:
+    """Set ``spark.sql.shuffle.partitions`` so that one shuffle partition holds
+    about ``target_bytes`` of the inputs under ``paths``.
+
+    Parquet expands in memory, so the file size is scaled by ``expansion``.
+    The count never drops below the cluster's default parallelism; adaptive
+    execution then merges partitions that turn out smaller than the target
+    (``advisoryPartitionSizeInBytes`` is set to the same target). Returns the
+    partition count.
+    """
+    size = input_bytes(spark, paths) * expansion
+    floor = spark.sparkContext.defaultParallelism
+    n = int(min(max(floor, -(-size // target_bytes)), max_partitions))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
+    return n
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint directory.
 
