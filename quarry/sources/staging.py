@@ -27,17 +27,22 @@ class StagingTable:
         self.schema = schema
         self.folder = new_run_folder(spark, f"stage_{name}")
         self._dropped = False
-        spark.createDataFrame([], schema).write.parquet(self.folder)
+        self._written = False
         self._register()
 
     def _register(self) -> None:
-        self.spark.read.schema(self.schema).parquet(self.folder).createOrReplaceTempView(self.name)
+        if self._written:
+            rows = self.spark.read.schema(self.schema).parquet(self.folder)
+        else:
+            rows = self.spark.createDataFrame([], self.schema)
+        rows.createOrReplaceTempView(self.name)
 
     def append(self, df: DataFrame) -> None:
         """Append rows matched by position to the staging schema."""
         shaped = df.toDF(*self.schema.names).select(
             [F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         shaped.write.mode("append").parquet(self.folder)
+        self._written = True
         self._register()
 
     def append_values(self, rows: Sequence[Sequence]) -> None:
@@ -49,7 +54,8 @@ class StagingTable:
     def drop(self) -> None:
         if not self._dropped:
             self.spark.catalog.dropTempView(self.name)
-            remove_path(self.spark, self.folder)
+            if self._written:
+                remove_path(self.spark, self.folder)
             self._dropped = True
 
     def __enter__(self) -> "StagingTable":
