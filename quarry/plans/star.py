@@ -17,7 +17,7 @@ from quarry.session import RunSpace
 from quarry.sources import catalog
 from quarry.sources.tables import read_table
 
-# Reference day for signed day offsets of sales.
+# Anchor day for the signed day offsets of sales.
 OFFSET_ANCHOR = dt.date(2026, 7, 1)
 
 
