@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry import schemas
@@ -278,3 +278,63 @@ SELECT g.region, g.category, coalesce(c.n_sales, 0) AS n_sales,
 FROM grid g LEFT JOIN cells c
   ON g.region IS NOT DISTINCT FROM c.region AND g.category IS NOT DISTINCT FROM c.category
 """
+
+
+def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per calendar month and product category: sales, units and amount.
+
+    Sales are summed per (month, product) before the join with the product
+    dimension, so the join sees one row per pair. Sales with a NULL or
+    unknown product, or no date, drop out; a NULL quantity adds no units.
+    """
+    sales = read_table(spark, root, "star_sales").where(F.col("sale_date").isNotNull())
+    products = read_table(spark, root, "star_products").select("product_id", "category")
+    per_product = (sales.groupBy(F.trunc("sale_date", "month").alias("month"), "product_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"),
+                        F.sum("total_amount").alias("amount")))
+    return (per_product.join(products, "product_id")
+            .groupBy("month", "category")
+            .agg(F.sum("n").alias("n_sales"),
+                 F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units"),
+                 F.sum("amount").alias("total_amount")))
+
+
+MONTHLY_SALES_SQL = """
+SELECT date_trunc('month', s.sale_date)::DATE AS month, p.category, count(*) AS n_sales,
+       coalesce(sum(s.quantity), 0) AS units, sum(s.total_amount) AS total_amount
+FROM star_sales s JOIN star_products p ON p.product_id = s.product_id
+WHERE s.sale_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def top_customers_by_region(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` customers with the largest sales amount in each region
+    (NULL region a group of its own), ranked 1..k, ties by customer id.
+
+    Sales are first summed per customer. ``row_number() <= k`` is planned
+    with a partial group limit before the shuffle, so each region sends at
+    most k rows per map task however many customers it has.
+    """
+    sales = read_table(spark, root, "star_sales").where(F.col("customer_id").isNotNull())
+    customers = read_table(spark, root, "star_customers").select("customer_id", "region")
+    per_customer = (sales.groupBy("customer_id")
+                    .agg(F.sum("total_amount").alias("total_amount"),
+                         F.count(F.lit(1)).alias("n_sales")))
+    joined = per_customer.join(customers, "customer_id")
+    w = Window.partitionBy("region").orderBy(F.col("total_amount").desc_nulls_last(),
+                                             F.col("customer_id"))
+    return (joined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("region", "rank", "customer_id", "total_amount", "n_sales"))
+
+
+TOP_CUSTOMERS_BY_REGION_SQL = """
+SELECT region, rank, customer_id, total_amount, n_sales FROM (
+  SELECT c.region, t.customer_id, t.total_amount, t.n_sales,
+         row_number() OVER (PARTITION BY c.region
+                            ORDER BY t.total_amount DESC NULLS LAST, t.customer_id) AS rank
+  FROM (SELECT customer_id, sum(total_amount) AS total_amount, count(*) AS n_sales
+        FROM star_sales WHERE customer_id IS NOT NULL GROUP BY customer_id) t
+  JOIN star_customers c ON c.customer_id = t.customer_id)
+WHERE rank <= 5
+"""

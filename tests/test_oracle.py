@@ -63,6 +63,9 @@ CASES = {
     "insert_select": (star.insert_select, star.INSERT_SELECT_SQL, False),
     "star_schema_load": (star.star_schema_load, star.STAR_SCHEMA_LOAD_SQL, False),
     "sales_grid": (star.sales_grid, star.SALES_GRID_SQL, False),
+    "monthly_sales": (star.monthly_sales, star.MONTHLY_SALES_SQL, False),
+    "top_customers_by_region": (star.top_customers_by_region, star.TOP_CUSTOMERS_BY_REGION_SQL,
+                                False),
     "redelivery_profile": (trace.redelivery_profile, trace.REDELIVERY_PROFILE_SQL, False),
     "lookup_replay": (trace.lookup_replay, trace.LOOKUP_REPLAY_SQL, False),
     "timeout_profile": (trace.timeout_profile, trace.TIMEOUT_PROFILE_SQL, False),

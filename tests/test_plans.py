@@ -70,6 +70,10 @@ def test_top_n_ordered_is_a_per_partition_top_n(spark, tiny):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_top_customers_limit_before_the_shuffle(spark, tiny):
+    assert "WindowGroupLimit" in formatted(star.top_customers_by_region(spark, tiny))
+
+
 def test_current_log_drops_superseded_versions_before_the_shuffle(spark, tiny):
     plan = formatted(login.current_log(spark, tiny))
     assert "WindowGroupLimit" in plan
