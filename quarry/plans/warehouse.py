@@ -4,6 +4,7 @@ tables, key and type checks, numbering and unions."""
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +56,11 @@ def reprice(products: DataFrame, below: str = "50", factor: str = "1.10",
                             new_price.cast(schemas.MONEY).alias("price")))
 
 
+def _stage_name(prefix: str) -> str:
+    """A view name no other job of the session uses at the same time."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def _literal_row(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([LITERAL_STAGE_ROW], STAGE_SCHEMA)
 
@@ -217,7 +223,7 @@ def temp_table(spark: SparkSession, root: str) -> DataFrame:
 
     The read-back is checkpointed first, so the result outlives the stage.
     """
-    with StagingTable(spark, "temp_products", STAGE_SCHEMA) as stage:
+    with StagingTable(spark, _stage_name("temp_products"), STAGE_SCHEMA) as stage:
         stage.append(reprice(read_table(spark, root, "wh_products")))
         stage.append(_literal_row(spark))
         result = stage.read().checkpoint(eager=True)
@@ -230,7 +236,7 @@ TEMP_TABLE_SQL = f"SELECT * FROM {_STAGE_SQL}"
 def staged_join(spark: SparkSession, root: str) -> DataFrame:
     """Products joined on product id to the session's staged repriced rows."""
     products = read_table(spark, root, "wh_products")
-    with StagingTable(spark, "staged_products", STAGE_SCHEMA) as stage:
+    with StagingTable(spark, _stage_name("staged_products"), STAGE_SCHEMA) as stage:
         stage.append(reprice(products))
         stage.append(_literal_row(spark))
         staged = stage.read()
