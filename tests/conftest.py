@@ -39,7 +39,8 @@ def odd(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = (SparkSession.builder.master("local[*]")
+    # Up to four attempts per task, so tests can show that jobs survive lost tasks.
+    session = (SparkSession.builder.master("local[*,4]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .getOrCreate())
