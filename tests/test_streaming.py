@@ -124,3 +124,32 @@ def test_replayed_compaction_rebuilds_its_snapshot(spark, tmp_path, sf001):
      .write.mode("overwrite").parquet(f"{table}/snapshots/epoch={newest}"))
     after = [tuple(r) for r in upsert.read_current_log(spark, table).collect()]
     assert same_rows(before, after)
+
+
+def test_capture_restarts_cleanly_after_a_crashed_batch(spark, tmp_path, sf001):
+    from pyspark.sql import functions as F
+    from pyspark.sql.utils import StreamingQueryException
+
+    from quarry.operators.workload import login_calls
+
+    @F.udf("boolean")
+    def crash(event_id):
+        # A made-up fault: every task of the first run fails part-way through its rows.
+        if event_id is not None and event_id % 97 == 5:
+            raise RuntimeError("simulated crash while writing a batch")
+        return True
+
+    events = read_stream(spark, sf001, "rpc_events")
+    sink, cp = str(tmp_path / "sink"), str(tmp_path / "cp")
+    failing = capture.start_capture(events, "capture_crash", sink, cp, available_now=True,
+                                    predicate=login_calls(events) & crash(F.col("event_id")))
+    with pytest.raises(StreamingQueryException):
+        failing.awaitTermination()
+    again = capture.start_capture(read_stream(spark, sf001, "rpc_events"), "capture_crash", sink, cp,
+                                  available_now=True)
+    again.awaitTermination()
+    schema = spark.read.parquet(os.path.join(sf001, "rpc_events.parquet")).select(
+        *capture.CAPTURE_FIELDS).schema
+    got = [tuple(r) for r in capture.read_capture(spark, sink, schema).collect()]
+    expected = duck(sf001).execute(capture.EVENT_CAPTURE_STREAM_SQL).fetchall()
+    assert same_rows(got, expected)
