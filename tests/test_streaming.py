@@ -153,3 +153,27 @@ def test_capture_restarts_cleanly_after_a_crashed_batch(spark, tmp_path, sf001):
     got = [tuple(r) for r in capture.read_capture(spark, sink, schema).collect()]
     expected = duck(sf001).execute(capture.EVENT_CAPTURE_STREAM_SQL).fetchall()
     assert same_rows(got, expected)
+
+
+def test_log_upsert_restarts_cleanly_after_a_crashed_batch(spark, tmp_path, sf001):
+    from pyspark.sql import functions as F
+    from pyspark.sql.utils import StreamingQueryException
+
+    @F.udf("long")
+    def crash(log_id):
+        # A made-up fault: the batch dies part-way through writing its change set.
+        if log_id is not None and log_id % 89 == 3:
+            raise RuntimeError("simulated crash while merging a batch")
+        return log_id
+
+    table, cp = str(tmp_path / "current"), str(tmp_path / "cp")
+    faulty = read_stream(spark, sf001, "employee_log").withColumn("log_id", crash(F.col("log_id")))
+    failing = upsert.start_log_upsert(faulty, table, cp, available_now=True)
+    with pytest.raises(StreamingQueryException):
+        failing.awaitTermination()
+    again = upsert.start_log_upsert(read_stream(spark, sf001, "employee_log"), table, cp,
+                                    available_now=True)
+    again.awaitTermination()
+    got = [tuple(r) for r in upsert.read_current_log(spark, table).collect()]
+    expected = duck(sf001).execute(login_loading.LOGIN_LOG_UPSERT_SQL).fetchall()
+    assert same_rows(got, expected)
