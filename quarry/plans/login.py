@@ -285,3 +285,57 @@ p AS (SELECT DISTINCT id FROM param_list WHERE id IS NOT NULL)
 SELECT p.id AS param_id, c.log_id, c.last_login, c.notes
 FROM cur c JOIN p ON c.employee_id = p.id
 """
+
+
+def login_burst_report(spark: SparkSession, root: str, threshold: int = 10) -> DataFrame:
+    """Per user of the current log: logins, active days, the most logins on
+    one day and the earliest day with that many, the days above
+    ``threshold`` logins, and whether there are any (``is_burst``).
+
+    Rows without a user or a login time are left out; orphan users keep a
+    NULL name. Logins are first counted per (user, day) with a map-side
+    partial count, so a user holding a large share of the log is spread over
+    its days; the per-user step then sees at most one row per day.
+    """
+    return login_bursts(current_log(spark, root), read_table(spark, root, "employee"), threshold)
+
+
+def login_bursts(log: DataFrame, users: DataFrame, threshold: int) -> DataFrame:
+    """The burst report over a current log and a user table (see login_burst_report)."""
+    daily = (log.where(F.col("employee_id").isNotNull() & F.col("last_login").isNotNull())
+                .groupBy("employee_id", F.to_date("last_login").alias("login_day"))
+                .agg(F.count(F.lit(1)).alias("logins")))
+    # Orders days by logins, then earlier day first, as one long, so the
+    # busiest day is a max_by that hash aggregation can run. Days since 1970
+    # of years 1..9999 span fewer than 2^23 values, so counts never overlap.
+    rank = F.col("logins") * F.lit(1 << 23) - F.unix_date("login_day")
+    per_user = (daily.groupBy("employee_id")
+                     .agg(F.sum("logins").alias("logins"),
+                          F.count(F.lit(1)).alias("active_days"),
+                          F.max("logins").alias("max_daily_logins"),
+                          F.max_by("login_day", rank).alias("busiest_day"),
+                          F.count(F.when(F.col("logins") > threshold, 1)).alias("burst_days")))
+    names = users.select(F.col("id").alias("employee_id"), "user_name")
+    return (per_user.join(names, "employee_id", "left")
+                    .select("employee_id", "user_name", "logins", "active_days",
+                            "max_daily_logins", "busiest_day", "burst_days",
+                            (F.col("burst_days") > 0).alias("is_burst")))
+
+
+LOGIN_BURST_REPORT_SQL = f"""
+WITH daily AS (
+  SELECT employee_id, CAST(last_login AS DATE) AS login_day, count(*) AS logins
+  FROM ({CURRENT_LOG_SQL}) c
+  WHERE employee_id IS NOT NULL AND last_login IS NOT NULL
+  GROUP BY 1, 2
+), per_user AS (
+  SELECT employee_id, sum(logins) AS logins, count(*) AS active_days,
+         max(logins) AS max_daily_logins,
+         arg_max(login_day, (logins, -(login_day - DATE '1970-01-01'))) AS busiest_day,
+         count(*) FILTER (WHERE logins > 10) AS burst_days
+  FROM daily GROUP BY 1
+)
+SELECT p.employee_id, e.user_name, CAST(p.logins AS BIGINT) AS logins, p.active_days,
+       p.max_daily_logins, p.busiest_day, p.burst_days, p.burst_days > 0 AS is_burst
+FROM per_user p LEFT JOIN employee e ON e.id = p.employee_id
+"""
