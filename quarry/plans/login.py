@@ -339,3 +339,27 @@ SELECT p.employee_id, e.user_name, CAST(p.logins AS BIGINT) AS logins, p.active_
        p.max_daily_logins, p.busiest_day, p.burst_days, p.burst_days > 0 AS is_burst
 FROM per_user p LEFT JOIN employee e ON e.id = p.employee_id
 """
+
+
+def dormant_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users with no login in the current log (candidates for deactivation):
+    id, name, permission level and creation time.
+
+    The log side is reduced to its distinct user ids first; the partial
+    aggregate before the shuffle collapses a heavy user's rows to one per
+    task, and the anti join then meets the user table on id.
+    """
+    return users_without_logins(current_log(spark, root), read_table(spark, root, "employee"))
+
+
+def users_without_logins(log: DataFrame, users: DataFrame) -> DataFrame:
+    """Rows of ``users`` whose id never appears as employee_id in ``log``."""
+    active = log.where(F.col("employee_id").isNotNull()).select("employee_id").distinct()
+    return (users.join(active, users["id"] == active["employee_id"], "left_anti")
+                 .select("id", "user_name", "permission_level", "created_date"))
+
+
+DORMANT_USERS_SQL = f"""
+SELECT id, user_name, permission_level, created_date FROM employee e
+WHERE NOT EXISTS (SELECT 1 FROM ({CURRENT_LOG_SQL}) c WHERE c.employee_id = e.id)
+"""

@@ -72,6 +72,7 @@ CASES = {
     "shared_user_names": (users.shared_user_names, users.SHARED_USER_NAMES_SQL, False),
     "version_histogram": (login_loading.version_histogram, login_loading.VERSION_HISTOGRAM_SQL, False),
     "login_burst_report": (login.login_burst_report, login.LOGIN_BURST_REPORT_SQL, False),
+    "dormant_users": (login.dormant_users, login.DORMANT_USERS_SQL, False),
     "current_time": (users.current_time_job, users.CURRENT_TIME_SQL, False),
     "str_quotename": (users.str_quotename_job, users.STR_QUOTENAME_SQL, False),
     "cast_text": (users.cast_text_job, users.CAST_TEXT_SQL, False),

@@ -15,7 +15,8 @@ BATCH_JOBS = [
     login.range_filter, login.top_n, login.null_predicate, login.str_substring_job,
     login.scalar_subquery, login.cte_chain, login.inner_join, login.order_by,
     login.row_number_ordered, login.selectivity_profile, login.level_selectivity,
-    login.parameter_sweep, login.login_burst_report, login_loading.identity_assign, login_loading.default_fill,
+    login.parameter_sweep, login.login_burst_report, login.dormant_users,
+    login_loading.identity_assign, login_loading.default_fill,
     login_loading.not_null_check, login_loading.foreign_key_check,
     warehouse.reprice_products, warehouse.text_equals, warehouse.case_when,
     warehouse.type_conform, warehouse.primary_key_check, warehouse.row_number_unordered,
