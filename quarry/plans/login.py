@@ -341,25 +341,38 @@ FROM per_user p LEFT JOIN employee e ON e.id = p.employee_id
 """
 
 
-def dormant_users(spark: SparkSession, root: str) -> DataFrame:
-    """Users with no login in the current log (candidates for deactivation):
-    id, name, permission level and creation time.
 
-    The log side is reduced to its distinct user ids first; the partial
-    aggregate before the shuffle collapses a heavy user's rows to one per
-    task, and the anti join then meets the user table on id.
+def dormant_users(spark: SparkSession, root: str, days: int = 365) -> DataFrame:
+    """Users idle for more than ``days`` days before the end of the current
+    log (its latest login), or with no login at all: id, name, permission
+    level, their latest login (NULL if none) and the days idle (NULL if none).
+
+    The log is reduced to each user's latest login with a map-side partial
+    max, so a heavy user's rows collapse before the shuffle; the end of the
+    log is the maximum over those rows, a scalar subquery.
     """
-    return users_without_logins(current_log(spark, root), read_table(spark, root, "employee"))
+    return idle_users(current_log(spark, root), read_table(spark, root, "employee"), days)
 
 
-def users_without_logins(log: DataFrame, users: DataFrame) -> DataFrame:
-    """Rows of ``users`` whose id never appears as employee_id in ``log``."""
-    active = log.where(F.col("employee_id").isNotNull()).select("employee_id").distinct()
-    return (users.join(active, users["id"] == active["employee_id"], "left_anti")
-                 .select("id", "user_name", "permission_level", "created_date"))
+def idle_users(log: DataFrame, users: DataFrame, days: int) -> DataFrame:
+    """Users of ``users`` idle for more than ``days`` days in ``log`` (see dormant_users)."""
+    per_user = log.groupBy("employee_id").agg(F.max("last_login").alias("last_login"))
+    log_end = per_user.select(F.max("last_login")).scalar()
+    seen = per_user.where(F.col("employee_id").isNotNull())
+    joined = users.join(seen, users["id"] == seen["employee_id"], "left")
+    idle = F.datediff(log_end, F.col("last_login"))
+    return (joined.where(F.col("last_login").isNull() | (idle > days))
+                  .select("id", "user_name", "permission_level", "last_login",
+                          idle.alias("days_idle")))
 
 
 DORMANT_USERS_SQL = f"""
-SELECT id, user_name, permission_level, created_date FROM employee e
-WHERE NOT EXISTS (SELECT 1 FROM ({CURRENT_LOG_SQL}) c WHERE c.employee_id = e.id)
+WITH cur AS ({CURRENT_LOG_SQL}),
+per_user AS (SELECT employee_id, max(last_login) AS last_login FROM cur
+             WHERE employee_id IS NOT NULL GROUP BY 1),
+log_end AS (SELECT max(last_login) AS t FROM cur)
+SELECT e.id, e.user_name, e.permission_level, p.last_login,
+       CAST(datediff('day', p.last_login, (SELECT t FROM log_end)) AS INTEGER) AS days_idle
+FROM employee e LEFT JOIN per_user p ON p.employee_id = e.id
+WHERE p.last_login IS NULL OR datediff('day', p.last_login, (SELECT t FROM log_end)) > 365
 """
