@@ -217,3 +217,57 @@ def substitution_check(events: DataFrame, database: str = "LoginApp",
                      .agg(F.sum("n").alias("executions"),
                           F.count("parameter").alias("distinct_parameters"))
                      .withColumn("substituted", F.col("distinct_parameters") > 1))
+
+
+def late_arrivals(events: DataFrame, chunk_rows: int = 1 << 20,
+                  columns: TraceColumns = TRACE) -> DataFrame:
+    """Per event, at its first delivery: whether it arrived late, i.e. after
+    an event with a later ts had been delivered, and the gap in microseconds
+    between its ts and the latest ts delivered before it.
+
+    ``events`` carries ``arrival_file`` and ``arrival_row`` (see
+    ``quarry.sources.tables.with_arrival_order``); files are taken in name
+    order. The running maximum of ts along the arrival order is built without
+    a single-task window over the rows: rows are cut into chunks of
+    ``chunk_rows`` consecutive positions, a prefix maximum over the chunk
+    maxima (one row per chunk) gives each chunk what was delivered before it,
+    and a window inside each chunk adds the rows before each row.
+    """
+    events = as_trace(events, columns)
+    chunk_key = ["arrival_file", "_chunk"]
+    tagged = events.withColumn("_chunk", F.floor(F.col("arrival_row") / F.lit(chunk_rows)))
+    earlier_chunks = Window.orderBy(*chunk_key).rowsBetween(Window.unboundedPreceding, -1)
+    before_chunk = (tagged.groupBy(*chunk_key).agg(F.max("ts").alias("_chunk_max"))
+                    .select(*chunk_key,
+                            F.max("_chunk_max").over(earlier_chunks).alias("_before_chunk")))
+    earlier_rows = (Window.partitionBy(*chunk_key).orderBy("arrival_row")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    delivered = (tagged.join(before_chunk, chunk_key, "left")
+                 .select("event_id", "query_hash", "ts",
+                         F.greatest(F.col("_before_chunk"),
+                                    F.max("ts").over(earlier_rows)).alias("_before")))
+    # Copies of an event are identical rows and the running maximum only
+    # grows along the arrival order, so the smallest maximum over an event's
+    # copies is the one its first delivery saw.
+    first = (delivered.groupBy("event_id", "query_hash", "ts")
+                      .agg(F.min("_before").alias("delivered_before")))
+    # Nothing delivered before (the first event) or no ts: not late.
+    late = F.coalesce(F.col("ts") < F.col("delivered_before"), F.lit(False))
+    return first.select("event_id", "query_hash", "ts", late.alias("is_late"),
+                        F.when(late, F.timestamp_diff("MICROSECOND", F.col("ts"),
+                                                      F.col("delivered_before")))
+                         .alias("lag_us"))
+
+
+def late_profile(events: DataFrame, chunk_rows: int = 1 << 20,
+                 columns: TraceColumns = TRACE) -> DataFrame:
+    """Per query_hash and calendar day of ts: events, late events (see
+    late_arrivals), their share and the largest lag in seconds."""
+    per_event = late_arrivals(events, chunk_rows, columns)
+    return (per_event.groupBy("query_hash", F.to_date("ts").alias("day"))
+                     .agg(F.count(F.lit(1)).alias("events"),
+                          F.count(F.when(F.col("is_late"), 1)).alias("late_events"),
+                          F.max("lag_us").alias("_max_lag_us"))
+                     .select("query_hash", "day", "events", "late_events",
+                             _mean(F.col("late_events"), F.col("events")).alias("late_share"),
+                             (F.col("_max_lag_us") / F.lit(1_000_000)).alias("max_lag_sec")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions import cast_decimal
 from quarry.operators import workload
 from quarry.operators.relational import exists, text_equals
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, with_arrival_order
 
 # When the lookup's index was added in the recorded workload.
 CHANGE_TIME = dt.datetime(2026, 11, 16, 0, 0, 0)
@@ -244,3 +244,11 @@ SELECT c.employee_id, c.calls, coalesce(r.rows_returned, 0) AS rows_returned
 FROM calls c LEFT JOIN rows r ON r.employee_id = c.employee_id
 WHERE c.employee_id IS NOT NULL
 """
+
+
+def late_event_profile(spark: SparkSession, root: str, chunk_rows: int = 1 << 20) -> DataFrame:
+    """Per query and calendar day: events (each once, at its first delivery),
+    events that arrived after an event with a later timestamp had been
+    delivered, their share and the largest lag in seconds. Arrival order is
+    the order of rows in the trace's files."""
+    return workload.late_profile(with_arrival_order(_events(spark, root)), chunk_rows)

@@ -7,6 +7,7 @@ either one Parquet file or a folder of part files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry import schemas
@@ -27,6 +28,18 @@ def read_table(spark: SparkSession, root: str, name: str,
     return spark.read.schema(declared).parquet(table_path(root, name))
 
 
+def with_arrival_order(df: DataFrame) -> DataFrame:
+    """Adds ``arrival_file`` and ``arrival_row``: the file each row was read
+    from and the row's position in that file, from the scan's metadata.
+
+    The position is the row's place in the file, not in Spark's partitions,
+    so it is the same under any split of the file. ``df`` must come straight
+    from a Parquet read.
+    """
+    return df.select("*", F.col("_metadata.file_path").alias("arrival_file"),
+                     F.col("_metadata.row_index").alias("arrival_row"))
+
+
 def table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read all rows of a named table with its stored schema (no filter, cap or sample)."""
     return read_table(spark, root, name)
