@@ -169,6 +169,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
             .select(key, "fingerprint", "component_id"))
 
 
+def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without near-duplicates: the document whose key names the group stays.
+
+    Of rows with equal keys one stays. Rows without a key can't be told apart and stay.
+    """
+    groups = near_duplicate_groups(docs, key, text)
+    first = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return (docs.join(first, key, "left_semi").dropDuplicates([key])
+            .unionByName(docs.where(F.col(key).isNull())))
+
+
 def group_documents(spark: SparkSession, root: str) -> DataFrame:
     """The fingerprint of every document and the near-duplicate group it belongs to."""
     groups = near_duplicate_groups(read_text_table(spark, root, "documents"))
