@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.inputs import read_text_table, seeded_order
+from quarry.session import checkpoint_dir
 
 PIVOTS = 32
 QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 8192
 
-# Candidates scored between two looks at the bounds.
-STRIDE = 512
+# Candidates scored before the bounds stop others, and queries that score the rest together.
+STRIDE, QUERY_STRIDE = 256, 64
 
 
 def _matrix(blocks: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
@@ -59,24 +60,30 @@ class Pivots:
         known[query_keys[:, None] == self.keys] = -np.inf
         least = np.sort(known, axis=1)[:, -k] if known.shape[1] >= k else np.full(len(queries), -np.inf)
         size = (queries ** 2).sum(axis=1) + self.longest
-        for i, query in enumerate(queries):
-            gap = np.abs(table - near[:, i, None]).max(axis=0)
-            # Rounding can't turn a bound into one that is too low: scores are integers.
-            bound = (size[i] - np.maximum(0, gap - 1e-6) ** 2) / 2 + 0.5
-            open_ = np.flatnonzero((bound >= least[i]) & (keys != query_keys[i]))
-            open_ = open_[np.argsort(-bound[open_])]
-            best, scores = np.zeros(0, np.int64), np.zeros(0)
-            for start in range(0, len(open_), STRIDE):
-                if len(best) == k and bound[open_[start]] < scores[-1]:
-                    break
-                some = open_[start:start + STRIDE]
-                best = np.concatenate([best, some])
-                scores = np.concatenate([scores, vectors[some] @ query])
-                order = np.lexsort((keys[best], -scores))[:k]
-                best, scores = best[order], scores[order]
-            good = scores >= least[i]
-            if good.any():
-                yield i, best[good], scores[good]
+        gaps, near = np.empty_like(table), near.astype(table.dtype)
+        slack = 1e-5 * np.sqrt(self.longest)  # more than rounding can add to a gap
+        for start in range(0, len(queries), QUERY_STRIDE):
+            own = range(start, min(start + QUERY_STRIDE, len(queries)))
+            open_ = np.zeros((len(own), len(keys)), bool)
+            for row, i in enumerate(own):
+                np.subtract(table, near[:, i, None], out=gaps)
+                gap = np.abs(gaps, out=gaps).max(axis=0)
+                bound = (size[i] - np.maximum(0, gap - slack) ** 2) / 2 + 0.5
+                bound[keys == query_keys[i]] = -np.inf
+                # The highest bounds come first; their k-th score stops the rest.
+                first = np.argpartition(-bound, STRIDE)[:STRIDE] if len(keys) > STRIDE else slice(None)
+                score = (vectors[first] @ queries[i])[bound[first] > -np.inf]
+                if len(score) >= k:
+                    least[i] = max(least[i], np.partition(score, -k)[-k])
+                np.greater_equal(bound, max(least[i], -1e300), out=open_[row])
+            some = np.flatnonzero(open_.any(axis=0))
+            scores = queries[own.start:own.stop] @ vectors[some].T
+            good = open_[:, some] & (scores >= least[own.start:own.stop, None])
+            for row, i in enumerate(own):
+                best = np.flatnonzero(good[row])
+                if len(best):
+                    best = best[np.lexsort((keys[some[best]], -scores[row, best]))[:k]]
+                    yield i, some[best], scores[row, best]
 
 
 def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS,
@@ -89,11 +96,12 @@ def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int, pivots: int =
     candidates' most common one take no part; of rows with equal keys, one does.
     """
     spark = candidates.sparkSession
+    checkpoint_dir(spark)
 
     def clean(df: DataFrame) -> DataFrame:
         df = df.toDF("key", "vector").where("key is not null and vector is not null")
         return df.where(~F.exists("vector", lambda x: x.isNull())).groupBy("key").agg(
-            F.max("vector").alias("vector"))
+            F.max("vector").alias("vector")).checkpoint()
 
     candidates, queries = clean(candidates), clean(queries)
     common = (candidates.groupBy(F.size("vector").alias("size")).count()
@@ -116,7 +124,7 @@ def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int, pivots: int =
     def add_table(batches):
         for batch in batches:
             for block, rows in zip(batch.column(0), batch.column(1)):
-                table = shared.value.distances(_matrix(rows)[1], queries=False)
+                table = shared.value.distances(_matrix(rows)[1], queries=False).astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block.as_py()]), pa.array([rows.as_py()], rows.type),
                      pa.array([table.tobytes()])], ["block", "rows", "pivot_table"])
@@ -134,7 +142,7 @@ def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int, pivots: int =
             for asked, rows, table in zip(*batch.columns):
                 query_keys, wanted = _matrix(asked)
                 keys, vectors = _matrix(rows)
-                table = np.frombuffer(table.as_py()).reshape(-1, len(keys))
+                table = np.frombuffer(table.as_py(), np.float32).reshape(-1, len(keys))
                 for i, best, scores in shared.value.search(query_keys, wanted, keys, vectors, table, k):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(best), query_keys[i])), pa.array(keys[best]),
