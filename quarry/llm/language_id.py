@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from quarry.llm.inputs import held_out, read_text_table, seeded_order
 from quarry.llm.textbatch import (GramTable, append_result, free_name, packed_grams,
-                                  small_batches, sum_by_row, text_buffer, windows)
+                                  prepare_workers, sum_by_row, text_buffer, windows)
 
 CONTEXT_BYTES = 3
 PAD = " " * CONTEXT_BYTES
@@ -94,7 +94,7 @@ def _lower(texts: pa.Array) -> pa.Array:
 
 def count_contexts(docs: DataFrame, text: str, lang: str) -> DataFrame:
     """lang, gram, n: how often each byte followed each context of CONTEXT_BYTES bytes."""
-    small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches):
         for batch in batches:

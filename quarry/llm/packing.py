@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.inputs import read_text_table
-from quarry.llm.textbatch import small_batches
+from quarry.llm.textbatch import prepare_workers
 from quarry.session import checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
@@ -54,7 +54,7 @@ def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], key: str = "doc_
     cut into pieces of that length, of which the first may be shorter. Null counts as
     empty. Marks of special tokens in a text are ordinary text.
     """
-    small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):

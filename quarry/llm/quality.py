@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.inputs import read_text_table, seeded_order
-from quarry.llm.textbatch import append_result, row_groups, text_buffer
+from quarry.llm.textbatch import append_result, prepare_workers, row_groups, text_buffer
 
 WINDOW_WORDS = 5
 SYMBOLS = b"#*$%&|<>"
@@ -196,6 +196,7 @@ def plan_cascade(docs: DataFrame, text: str = "text", key: str = "doc_id",
     The sample has about ``sample_rows`` rows, chosen by a seeded hash of the key. Rules
     that reject nothing there come last, the cheapest first.
     """
+    prepare_workers(docs.sparkSession)
     share = int(min(1.0, sample_rows / max(1, docs.count())) * (1 << 30))
     sample = docs.where(F.pmod(F.coalesce(seeded_order(F.col(key), seed), F.lit(0)),
                                F.lit(1 << 30)) < share)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.inputs import read_text_table
-from quarry.llm.textbatch import free_name
+from quarry.llm.textbatch import free_name, prepare_workers
 
 # Text that a bucket holds on average. Rows are scattered evenly, so buckets differ little.
 BUCKET_BYTES = 8 << 20
@@ -45,6 +45,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, key: str = "doc_id", text: s
     ``text`` share a bucket; columns named shard or slot are replaced. An empty table
     stays empty.
     """
+    prepare_workers(df.sparkSession)
     df = df.drop("shard", "slot")
     rows, size = df.agg(F.count("*"), F.sum(text_bytes(text))).first()
     buckets = max(1, -(-(size or 0) // bucket_bytes))

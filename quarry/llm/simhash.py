@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from quarry.llm.components import connected_components
 from quarry.llm.inputs import read_text_table
-from quarry.llm.textbatch import append_result
+from quarry.llm.textbatch import append_result, prepare_workers
 from quarry.session import checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -109,6 +109,7 @@ def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE,
     ``prints`` has one column of distinct 64-bit integers. Every pair within the
     distance is connected, directly or by way of others.
     """
+    prepare_workers(prints.sparkSession)
     value = F.col(prints.columns[0])
     tile = (F.bit_count(value.bitwiseAND(0xFFFFFFFF))
             + F.shiftleft(F.bit_count(F.shiftrightunsigned(value, 32)), DIGIT)).cast("long")

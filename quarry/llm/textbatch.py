@@ -6,7 +6,9 @@ byte buffer with an offset per row, which numpy reads without copying.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+import quarry
+
 # Rows that Spark puts in one Arrow batch. Texts average a few KB but may reach
 # many MB, so a batch is kept far below Spark's default of 10,000 rows.
 ROWS_PER_BATCH = 500
@@ -22,11 +26,16 @@ ROWS_PER_BATCH = 500
 WINDOW_BYTES = 1 << 19
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Limit Arrow batches to ``ROWS_PER_BATCH`` rows for the session."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Limit Arrow batches to ``ROWS_PER_BATCH`` rows for the session, and let Python
+    workers on this machine find the package where the driver found it."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if int(spark.conf.get(key)) > ROWS_PER_BATCH:
         spark.conf.set(key, str(ROWS_PER_BATCH))
+    root = str(Path(quarry.__file__).resolve().parents[1])
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
@@ -44,7 +53,7 @@ def append_result(df: DataFrame, into: str, result_type: T.DataType,
     ``prepare`` runs once per task and returns the function that maps a batch to
     its result. All other columns pass through; one named ``into`` is replaced.
     """
-    small_batches(df.sparkSession)
+    prepare_workers(df.sparkSession)
     kept = [f for f in df.schema.fields if f.name.lower() != into.lower()]
     names = [f.name for f in kept]
 

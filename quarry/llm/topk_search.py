@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.inputs import read_text_table, seeded_order
+from quarry.llm.textbatch import prepare_workers
 from quarry.session import checkpoint_dir
 
 PIVOTS = 32
@@ -97,6 +98,7 @@ def exact_top_k(candidates: DataFrame, queries: DataFrame, k: int, pivots: int =
     """
     spark = candidates.sparkSession
     checkpoint_dir(spark)
+    prepare_workers(spark)
 
     def clean(df: DataFrame) -> DataFrame:
         df = df.toDF("key", "vector").where("key is not null and vector is not null")

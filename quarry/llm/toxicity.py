@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.inputs import held_out, read_text_table, seeded_order
-from quarry.llm.textbatch import (GramTable, append_result, packed_grams, small_batches,
+from quarry.llm.textbatch import (GramTable, append_result, packed_grams, prepare_workers,
                                   text_buffer, windows)
 from quarry.session import checkpoint_dir
 
@@ -99,7 +99,7 @@ def linked_terms(examples: DataFrame, text: str, label: str, max_terms: int,
     a, b, n = F.col("good"), F.col("bad"), float(good + bad)
     ratio = 2 * (part(a, (a + b) * good / n) + part(b, (a + b) * bad / n)
                  + part(good - a, (n - a - b) * good / n) + part(bad - b, (n - a - b) * bad / n))
-    small_batches(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     top = (examples.select(text, label).mapInArrow(run, "term long, good long, bad long")
            .groupBy("term").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
            .where(b > a).select("term", ratio.alias("ratio"))
@@ -122,7 +122,7 @@ def document_frequencies(docs: DataFrame, text: str, terms: np.ndarray) -> tuple
         at = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["at", "n"])
 
-    small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     frequency = np.zeros(len(terms) + 1, np.int64)
     for at, n in (docs.select(text).mapInArrow(run, "at long, n long")
                   .groupBy("at").agg(F.sum("n")).collect()):
