@@ -104,6 +104,8 @@ class PageLines(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def close(self):
+        if re.match("<[a-zA-Z/!?]", self.rawdata):
+            self.rawdata = ""  # a tag or comment that never ends
         super().close()
         self._end_line()
 
