@@ -23,6 +23,10 @@ STRETCHES = 4096
 
 BYTES_PER_TOKEN = 4
 
+# A plan of up to so many leaves, some MB, goes to every executor, which saves moving the
+# texts; the planner decides about larger ones.
+BROADCAST_LEAVES = 50_000
+
 # Target shares of the children of each node; those not named weigh 1.
 WEIGHTS = {("long",): 0.5, ("short",): 0.5,
            **{(form, lang): weight for form in ("long", "short")
@@ -45,7 +49,8 @@ def split_budget(capacity: Mapping[tuple, float], weights: Mapping[tuple, float]
         given, open_ = {}, dict.fromkeys(room)
         while open_:
             total = sum(weights.get(c, 1.0) for c in open_)
-            part = {c: budget * weights.get(c, 1.0) / total if total else 0.0 for c in open_}
+            # Children of weight 0 share alike what their siblings can't take.
+            part = {c: budget * (weights.get(c, 1.0) / total if total else 1 / len(open_)) for c in open_}
             short = [c for c in open_ if part[c] >= room[c]]
             for c in short or open_:
                 given[c] = min(part[c], room[c])
@@ -91,7 +96,8 @@ def mix(docs: DataFrame, levels: list[str], weights: Mapping[tuple, float], toke
 
     def with_leaf(df: DataFrame, table: DataFrame) -> DataFrame:
         same = [df[c].eqNullSafe(table[n]) for c, n in zip(levels, names)]
-        return df.join(table, reduce(Column.__and__, same))
+        return df.join(F.broadcast(table) if len(sizes) <= BROADCAST_LEAVES else table,
+                       reduce(Column.__and__, same))
 
     # The place of a document in the epoch that its leaf reads in part.
     place = F.coalesce(seeded_order(F.struct(F.col(key), F.col(whole)), seed), F.lit(0))
