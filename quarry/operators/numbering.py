@@ -19,13 +19,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_dir
+
 _PART = "_number_part"
 _MONO = "_number_mono"
 _TIE = "_number_tie"
 
 
 def number_rows(df: DataFrame, order: Sequence[Column] | None = None, name: str = "rn",
-                start: int | Column = 1, stable_input: bool = False) -> DataFrame:
+                start: int | Column = 1) -> DataFrame:
     """Add ``name`` = start, start+1, ... over all rows, in ``order`` if given.
 
     With ``order``, rows tied on every key get consecutive numbers in an
@@ -34,8 +36,8 @@ def number_rows(df: DataFrame, order: Sequence[Column] | None = None, name: str
     of landing in one. Without ``order``, numbers follow the input's
     partitions.
     The tagged rows are checkpointed so that the sizes and the numbering see
-    the same partitions; ``stable_input=True`` skips that for an unordered
-    numbering of a deterministic scan, whose splits are the same on every read.
+    the same partitions. Rows straight from a scan need no checkpoint with
+    ``number_scanned_rows``.
     The result keeps the sort: it is range-partitioned and sorted by ``order``.
     """
     if order:
@@ -45,8 +47,8 @@ def number_rows(df: DataFrame, order: Sequence[Column] | None = None, name: str
         base = df
     tagged = (base.withColumn(_PART, F.spark_partition_id())
                   .withColumn(_MONO, F.monotonically_increasing_id()))
-    if order or not stable_input:
-        tagged = tagged.checkpoint(eager=True)
+    checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: this window's single task sees only the partition count.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -57,3 +59,20 @@ def number_rows(df: DataFrame, order: Sequence[Column] | None = None, name: str
                 .withColumn(name, (start_col + F.col("_before") + local).cast("long"))
                 .drop(_PART, _MONO, "_before"))
     return numbered
+
+
+def number_scanned_rows(scan: DataFrame, name: str = "rn") -> DataFrame:
+    """Add ``name`` = 1, 2, ... to the rows of a whole Parquet scan, in file order.
+
+    ``scan`` carries ``arrival_file`` and ``arrival_row`` (see
+    ``quarry.sources.tables.with_arrival_order``), which are dropped, and is not
+    filtered. A row's place in its file is the same however Spark splits the
+    file, so reading the table twice gives the same numbers.
+    """
+    # One row per file.
+    before = Window.orderBy("arrival_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (scan.groupBy("arrival_file").agg(F.count(F.lit(1)).alias("_n"))
+               .select("arrival_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    return (scan.join(offsets, "arrival_file")
+            .withColumn(name, F.col("_before") + F.col("arrival_row") + 1)
+            .drop("arrival_file", "arrival_row", "_before"))

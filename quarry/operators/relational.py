@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 
 from quarry.operators.numbering import number_rows
 
-# Largest number of rows a cross-join side may have to be broadcast. The
-# side's size is counted first; a larger side takes the shuffled cartesian
-# product instead.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -80,12 +75,8 @@ def inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str)
     return left.join(right, left[left_key] == right[right_key], "inner")
 
 
-def cross_join(left: DataFrame, right: DataFrame,
-               broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Cartesian product. The right side is counted first and broadcast only
-    when it holds at most ``broadcast_row_limit`` rows."""
-    if right.limit(broadcast_row_limit + 1).count() <= broadcast_row_limit:
-        return left.crossJoin(F.broadcast(right))
+def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Cartesian product. The planner broadcasts a side that it knows to be small."""
     return left.crossJoin(right)
 
 

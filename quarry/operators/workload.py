@@ -82,19 +82,43 @@ def busiest_query(unique_events: DataFrame) -> DataFrame:
              .limit(1).select("query_hash"))
 
 
+def of_query(events: DataFrame, query_hash: str | None) -> DataFrame:
+    """Events of one query, the busiest if none is given.
+
+    The busiest is found from event ids and hashes alone, as a subquery whose
+    value filters the scan before any other column is shuffled.
+    """
+    wanted = (F.lit(query_hash) if query_hash is not None
+              else busiest_query(distinct_events(events, "query_hash")).scalar())
+    return events.where(F.col("query_hash") == wanted)
+
+
+def query_regressions(events: DataFrame, change_time: dt.datetime,
+                      columns: TraceColumns = TRACE) -> DataFrame:
+    """Per query_hash: executions and mean duration before and after
+    ``change_time``, the slowdown and the minutes lost since, worst first."""
+    d = distinct_events(as_trace(events, columns), "query_hash", "ts", "duration_ms")
+    early = F.col("ts") < F.lit(change_time).cast("timestamp_ntz")
+    phases = d.groupBy("query_hash").agg(
+        F.count_if(early).alias("executions_before"), F.count_if(~early).alias("executions_after"),
+        F.sum(F.when(early, F.col("duration_ms"))).alias("ms_before"),
+        F.sum(F.when(~early, F.col("duration_ms"))).alias("ms_after"))
+    before, after = F.col("mean_ms_before"), F.col("mean_ms_after")
+    mean = lambda phase: F.when(F.col(f"executions_{phase}") > 0, F.col(f"ms_{phase}").cast("double")
+                                / F.col(f"executions_{phase}")).alias(f"mean_ms_{phase}")
+    return (phases.select("query_hash", "executions_before", "executions_after", mean("before"), mean("after"))
+            .withColumn("slowdown", F.when(before != 0, after / before))
+            .withColumn("extra_minutes", (after - before) * F.col("executions_after") / 60000)
+            .orderBy(F.desc_nulls_last("slowdown"), "query_hash"))
+
+
 def workload_impact(events: DataFrame, change_time: dt.datetime,
                     query_hash: str | None = None,
                     columns: TraceColumns = TRACE) -> DataFrame:
     """Mean duration per phase (before / after ``change_time``), daily time at
     the observed daily rate, speed-up and minutes saved per day."""
     events = as_trace(events, columns)
-    d = distinct_events(events, "query_hash", "ts", "duration_ms")
-    if query_hash is None:
-        # The busiest query is picked from the same de-duplicated rows, so
-        # both branches share one exchange; its one-row result is broadcast.
-        d = d.join(F.broadcast(busiest_query(d)), "query_hash", "left_semi")
-    else:
-        d = d.where(F.col("query_hash") == F.lit(query_hash))
+    d = distinct_events(of_query(events, query_hash), "query_hash", "ts", "duration_ms")
     change = F.lit(change_time).cast("timestamp_ntz")
     phase = F.when(F.col("ts") < change, F.lit("before")).otherwise(F.lit("after"))
     per_day = (d.groupBy(F.to_date("ts").alias("day"), phase.alias("phase"))
@@ -150,18 +174,14 @@ def approx_parameter_coverage(events: DataFrame, rsd: float = 0.01,
     """Per query_hash: exact executions and a HyperLogLog++ estimate of distinct
     parameter texts.
 
-    The estimate is computed on the raw events (redeliveries do not change a
-    distinct count), so parameter values are never shuffled; only the narrow
-    (event_id, query_hash) pairs are, for the exact execution count.
+    One pass over the trace: parameters are hashed at the scan, so their texts are
+    never shuffled.
     """
-    events = as_trace(events, columns)
-    executions = (distinct_events(events, "query_hash")
-                  .groupBy("query_hash").agg(F.count(F.lit(1)).alias("executions")))
-    approx = (events.groupBy("query_hash")
-                    .agg(F.approx_count_distinct("parameter", rsd)
-                         .alias("approx_distinct_parameters")))
-    return executions.join(approx, "query_hash").select(
-        "query_hash", "executions", F.col("approx_distinct_parameters").cast("long"))
+    hashed = F.when(F.col("parameter").isNotNull(), F.xxhash64("parameter")).alias("parameter")
+    return (as_trace(events, columns).select("event_id", "query_hash", hashed).distinct()
+            .groupBy("query_hash")
+            .agg(F.count(F.lit(1)).alias("executions"),
+                 F.approx_count_distinct("parameter", rsd).cast("long").alias("approx_distinct_parameters")))
 
 
 def duration_quantiles(events: DataFrame, accuracy: int = 10000,

@@ -5,6 +5,7 @@ the log laid out by user."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from quarry.operators import constraints as cons
 from quarry.operators.layout import lookup, same_multiset, write_covering_copy
 from quarry.operators.versions import latest_versions, merge_versions
 from quarry.plans.login import CURRENT_LOG_SQL, current_log
-from quarry.session import RunSpace
+from quarry.session import RunSpace, new_run_folder
 from quarry.sources import catalog
 from quarry.sources.tables import read_table
 
@@ -113,14 +114,21 @@ def checked_log_load(batch: DataFrame, users: DataFrame, space: RunSpace, table:
     """Check a batch and append it to ``table`` only if it breaks no rule.
 
     All checks run first and their result is written once; the load decision
-    reads that table, so the rows checked are the rows written. Assumes one
-    writer per table. Returns the violations.
+    reads that table, so the rows checked are the rows written. Ids that the
+    table holds already break the rule stored_log_id. Assumes one writer per
+    table. Returns the violations; every load writes its own table of them.
     """
-    violations_table = space.table(f"{table}_violations")
-    log_violations(batch, users).write.format("parquet").saveAsTable(violations_table)
+    violations_table = space.table(f"{table}_violations_{uuid.uuid4().hex[:12]}")
+    stored = batch.sparkSession.table(space.table(table)).select("log_id").distinct()
+    repeated = (batch.join(stored, "log_id", "left_semi").groupBy("log_id")
+                .agg(F.count(F.lit(1)).alias("n_rows"))
+                .select("log_id", F.lit("stored_log_id").alias("rule"), "n_rows"))
+    (log_violations(batch, users).unionByName(repeated)
+     .write.format("parquet").saveAsTable(violations_table))
     violations = batch.sparkSession.table(violations_table)
     if violations.isEmpty():
-        catalog.insert_select(batch, space.table(table))
+        columns = batch.sparkSession.table(space.table(table)).columns
+        catalog.insert_select(batch.select(*columns), space.table(table))
     return violations
 
 
@@ -150,17 +158,21 @@ SELECT log_id, rule, n_rows FROM (
 def upsert_current_log(batch: DataFrame, table: str) -> DataFrame:
     """Merge a batch of log versions into the current log table ``table``.
 
-    The merged rows are checkpointed before the overwrite, which cuts their
-    lineage to the table being replaced. Merging is idempotent, so a rerun or
-    a restart after a failed run gives the same table.
+    Every merge writes a new folder, and the table points to it only once the
+    write has committed. A merge that stops on the way leaves the table as it
+    was; merging is idempotent, so a rerun gives the same table.
     """
     spark = batch.sparkSession
     shaped = batch.select(*schemas.EMPLOYEE_LOG.names)
-    if catalog.table_exists(spark, table):
-        merged = merge_versions(spark.table(table), shaped).checkpoint(eager=True)
+    exists = catalog.table_exists(spark, table)
+    merged = merge_versions(spark.table(table), shaped) if exists else latest_versions(shaped)
+    folder = new_run_folder(spark, "employee_log_current")
+    merged.write.parquet(folder)
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
     else:
-        merged = latest_versions(shaped)
-    merged.write.mode("overwrite").format("parquet").saveAsTable(table)
+        spark.catalog.createTable(table, path=folder, source="parquet", schema=merged.schema)
     return spark.table(table)
 
 

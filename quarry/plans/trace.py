@@ -49,6 +49,26 @@ FROM {_DISTINCT_EVENTS_SQL} GROUP BY query_hash, CAST(ts AS DATE)
 """
 
 
+def query_regressions(spark: SparkSession, root: str,
+                      change_time: dt.datetime = CHANGE_TIME) -> DataFrame:
+    """Every traced query's time before and after the change, the worst slowdowns first."""
+    return workload.query_regressions(_events(spark, root), change_time)
+
+
+QUERY_REGRESSIONS_SQL = f"""
+WITH phases AS (
+  SELECT query_hash, count(*) FILTER (early) AS executions_before,
+         count(*) FILTER (NOT early) AS executions_after,
+         CAST(sum(duration_ms) FILTER (early) AS DOUBLE) / count(*) FILTER (early) AS mean_ms_before,
+         CAST(sum(duration_ms) FILTER (NOT early) AS DOUBLE) / count(*) FILTER (NOT early) AS mean_ms_after
+  FROM (SELECT *, ts < TIMESTAMP '2026-11-16 00:00:00' AS early FROM {_DISTINCT_EVENTS_SQL})
+  GROUP BY query_hash)
+SELECT *, mean_ms_after / nullif(mean_ms_before, 0) AS slowdown,
+       (mean_ms_after - mean_ms_before) * executions_after / 60000 AS extra_minutes
+FROM phases
+"""
+
+
 def workload_impact(spark: SparkSession, root: str, query_hash: str | None = None,
                     change_time: dt.datetime = CHANGE_TIME) -> DataFrame:
     """The busiest query's time before and after the change: mean duration,
@@ -213,12 +233,8 @@ def lookup_replay(spark: SparkSession, root: str, query_hash: str | None = None)
     returns. Both sides are reduced to one row per id before they meet."""
     from quarry.plans.login import current_log
 
-    events = _events(spark, root)
+    events = workload.of_query(_events(spark, root), query_hash)
     d = workload.distinct_events(events, "query_hash", "parameter")
-    if query_hash is None:
-        d = d.join(F.broadcast(workload.busiest_query(d)), "query_hash", "left_semi")
-    else:
-        d = d.where(F.col("query_hash") == F.lit(query_hash))
     calls = (d.select(lookup_parameter_ids(d).alias("employee_id"))
              .where(F.col("employee_id").isNotNull())
              .groupBy("employee_id").agg(F.count(F.lit(1)).alias("calls")))

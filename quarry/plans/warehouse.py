@@ -14,11 +14,11 @@ from pyspark.sql import types as T
 from quarry import schemas
 from quarry.operators import constraints as cons
 from quarry.operators import relational as rel
-from quarry.operators.numbering import number_rows
+from quarry.operators.numbering import number_scanned_rows
 from quarry.session import RunSpace
 from quarry.sources import catalog
 from quarry.sources.staging import ScratchTable, StagingTable
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, with_arrival_order
 
 # Category renames applied when products are repriced, in match order, and
 # the category every other value (NULL included) gets.
@@ -158,13 +158,9 @@ WHERE product_id IN (SELECT product_id FROM star_products) GROUP BY product_id
 
 
 def row_number_unordered(spark: SparkSession, root: str) -> DataFrame:
-    """Every product row numbered 1..N in no particular order.
-
-    The scan's splits are the same on every read, so the numbering needs no
-    materialization.
-    """
-    products = read_table(spark, root, "wh_products")
-    return number_rows(products, None, name="rn", stable_input=True).select(
+    """Every product row numbered 1..N in no particular order."""
+    products = with_arrival_order(read_table(spark, root, "wh_products"))
+    return number_scanned_rows(products).select(
         "rn", "product_id", "product_name", "product_category", "price")
 
 

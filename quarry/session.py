@@ -1,8 +1,8 @@
 """Session helpers: shared work folders, runtime settings and path removal.
 
 Jobs that write tables or cut lineage need a folder every executor can reach.
-That folder is the session's checkpoint directory (``spark.checkpoint.dir``);
-nothing here falls back to a machine-local temporary folder.
+That folder is the session's checkpoint directory (``spark.checkpoint.dir``).
+Only a local-mode session without that setting gets a temporary folder.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def input_bytes(spark: SparkSession, paths) -> int:
 
 
 def size_shuffle_partitions(spark: SparkSession, paths, target_bytes: int = 256 * 1024 ** 2,
-                            expansion: float = 3.0, max_partitions: int = 200_000) -> int:
+                            expansion: float = 3.0) -> int:
     """Set ``spark.sql.shuffle.partitions`` so that one shuffle partition holds
     about ``target_bytes`` of the inputs under ``paths``.
 
@@ -66,7 +66,7 @@ def size_shuffle_partitions(spark: SparkSession, paths, target_bytes: int = 256
     """
     size = input_bytes(spark, paths) * expansion
     floor = spark.sparkContext.defaultParallelism
-    n = int(min(max(floor, -(-size // target_bytes)), max_partitions))
+    n = int(max(floor, -(-size // target_bytes)))
     spark.conf.set("spark.sql.shuffle.partitions", str(n))
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
     return n

@@ -5,9 +5,10 @@ whose state lives in the checkpoint, so an event redelivered in a later
 micro-batch, or replayed after a restart, is counted once. The trace gives no
 bound on how late a redelivery may come, so that state is never expired; a
 deployment with a known bound can switch to dropDuplicatesWithinWatermark.
-The aggregate runs in complete mode and every micro-batch overwrites the
-result table with the full, small per-query result, so replaying a batch
-after a failure writes the same table again.
+The aggregate runs in complete mode and every micro-batch writes the full,
+small per-query result to a folder of its own. Readers take the newest folder
+whose write has committed, so they find a whole result at any time, also while
+a batch is written or replayed.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.session import RunSpace
 from quarry.sources.tables import read_stream
+from quarry.streaming.epochs import committed_epochs, first_epoch
 
 STATS_SCHEMA = T.StructType([
     T.StructField("query_hash", T.StringType()),
@@ -38,8 +40,10 @@ def start_query_stats(events: DataFrame, table_path: str, checkpoint: str,
                   F.sum("duration_ms").alias("total_ms"),
                   F.max("duration_ms").alias("max_ms")))
 
+    first = first_epoch(events.sparkSession, checkpoint, table_path)
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        batch.write.mode("overwrite").parquet(f"{table_path}/epoch={first + epoch_id}")
 
     writer = (stats.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -49,8 +53,13 @@ def start_query_stats(events: DataFrame, table_path: str, checkpoint: str,
 
 
 def read_query_stats(spark: SparkSession, table_path: str) -> DataFrame:
-    """The published statistics with the mean duration per execution."""
-    stats = spark.read.schema(STATS_SCHEMA).parquet(table_path)
+    """The newest published statistics with the mean duration per execution.
+
+    Empty before the first micro-batch has been published.
+    """
+    epochs = committed_epochs(spark, table_path)
+    stats = (spark.read.schema(STATS_SCHEMA).parquet(f"{table_path}/epoch={epochs[-1]}") if epochs
+             else spark.createDataFrame([], STATS_SCHEMA))
     return stats.select("query_hash", "executions", "total_ms",
                         (F.col("total_ms") / F.col("executions")).cast("double").alias("mean_ms"),
                         "max_ms")

@@ -25,6 +25,7 @@ from quarry import schemas
 from quarry.operators.versions import latest_versions
 from quarry.session import RunSpace, path_exists
 from quarry.sources.tables import read_stream
+from quarry.streaming.epochs import committed_epochs, first_epoch
 
 LOG_COLUMNS = schemas.EMPLOYEE_LOG.names
 
@@ -39,21 +40,8 @@ def _snapshots(table_path: str) -> str:
 
 def latest_snapshot(spark: SparkSession, table_path: str, below: int | None = None) -> int | None:
     """Epoch of the newest committed snapshot (older than ``below`` if given), or None."""
-    folder = _snapshots(table_path)
-    if not path_exists(spark, folder):
-        return None
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    epochs = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("epoch=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            epoch = int(name.split("=", 1)[1])
-            if below is None or epoch < below:
-                epochs.append(epoch)
-    return max(epochs) if epochs else None
+    epochs = committed_epochs(spark, _snapshots(table_path))
+    return max((e for e in epochs if below is None or e < below), default=None)
 
 
 def resolve_current_log(spark: SparkSession, table_path: str,
@@ -86,10 +74,16 @@ def resolve_current_log(spark: SparkSession, table_path: str,
 def start_log_upsert(log: DataFrame, table_path: str, checkpoint: str,
                      available_now: bool = False, processing_time: str = "10 seconds",
                      compact_every: int | None = 20) -> StreamingQuery:
-    """Start merging the streaming login log into the table at ``table_path``."""
+    """Start merging the streaming login log into the table at ``table_path``.
+
+    The table may exist already: a stream with a new checkpoint adds its change sets
+    after those of earlier streams.
+    """
     spark = log.sparkSession
+    first = first_epoch(spark, checkpoint, _changes(table_path), _snapshots(table_path))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
+        epoch_id += first
         newest = latest_versions(batch.select(*LOG_COLUMNS))
         newest.write.mode("overwrite").parquet(f"{_changes(table_path)}/epoch={epoch_id}")
         if compact_every and (epoch_id + 1) % compact_every == 0:

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry import schemas
+from quarry.operators.numbering import number_scanned_rows
 from quarry.operators.versions import merge_versions
 from quarry.plans import login_loading, warehouse
 from quarry.session import RunSpace, path_exists
 from quarry.sources import catalog
 from quarry.sources.staging import ScratchTable, StagingTable
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, with_arrival_order
 
 
 @pytest.fixture
@@ -109,6 +110,46 @@ def test_clean_batch_is_appended(spark, space, tiny):
     violations = login_loading.checked_log_load(batch, users, space, "employee_log")
     assert violations.isEmpty()
     assert spark.table(space.table("employee_log")).count() == batch.count()
+    # The same rows again are refused; new ones are not.
+    again = login_loading.checked_log_load(batch, users, space, "employee_log")
+    assert again.count() == batch.count() and {r.rule for r in again.select("rule").distinct().collect()} == {
+        "stored_log_id"}
+    new = batch.withColumn("log_id", F.col("log_id") + 10 ** 9)
+    assert login_loading.checked_log_load(new, users, space, "employee_log").isEmpty()
+    assert spark.table(space.table("employee_log")).count() == 2 * batch.count()
+
+
+def test_upsert_that_stops_on_the_way_loses_nothing(spark, space):
+    columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.EMPLOYEE_LOG
+                        if f.name not in ("log_id", "notes"))
+    rows = lambda ids, notes="'x'": spark.sql(
+        f"SELECT id AS log_id, {notes} AS notes, {columns} FROM VALUES {ids} AS t(id)")
+    table = space.table("current")
+    login_loading.upsert_current_log(rows("(1L), (2L)"), table)
+    with pytest.raises(Exception, match="stopped for the test"):
+        login_loading.upsert_current_log(rows("(3L)", "raise_error('stopped for the test')"), table)
+    assert spark.table(table).count() == 2
+    for _ in range(2):
+        login_loading.upsert_current_log(rows("(3L)"), table)
+        assert sorted(r.log_id for r in spark.table(table).collect()) == [1, 2, 3]
+
+
+def test_scanned_rows_are_numbered_alike_under_any_split(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(60_000).repartition(3).write.option("parquet.block.size", 50_000).parquet(path)
+    numbered = number_scanned_rows(with_arrival_order(spark.read.parquet(path)))
+    key = "spark.sql.files.minPartitionNum"
+    seen = []
+    for n in (1, 7, 40):
+        spark.conf.set(key, str(n))
+        seen.append({r.rn: r.id for r in numbered.collect()})
+    spark.conf.unset(key)
+    assert set(seen[0]) == set(range(1, 60_001)) and seen[0] == seen[1] == seen[2]
+
+
+def test_null_checks_reach_the_scan(spark, tiny, capsys):
+    login_loading.not_null_check(spark, tiny).explain()
+    assert "PushedFilters: [Or(" in capsys.readouterr().out
 
 
 def test_violation_rules_on_made_up_rows(spark, tiny):
@@ -183,7 +224,8 @@ def test_scratch_table_dropped_on_error(spark, space):
 
 
 def test_lookup_compare_for_rare_and_null_user(spark, tiny):
-    assert login_loading.lookup_index_compare(spark, tiny, employee_id=1).count() >= 0
+    current = login_loading.current_log(spark, tiny).where("employee_id = 1").count()
+    assert login_loading.lookup_index_compare(spark, tiny, employee_id=1).count() == current
     assert login_loading.lookup_index_compare(spark, tiny, employee_id=None).isEmpty()
 
 

@@ -68,6 +68,7 @@ CASES = {
                                 False),
     "redelivery_profile": (trace.redelivery_profile, trace.REDELIVERY_PROFILE_SQL, False),
     "lookup_replay": (trace.lookup_replay, trace.LOOKUP_REPLAY_SQL, False),
+    "query_regressions": (trace.query_regressions, trace.QUERY_REGRESSIONS_SQL, False),
     "timeout_profile": (trace.timeout_profile, trace.TIMEOUT_PROFILE_SQL, False),
     "shared_user_names": (users.shared_user_names, users.SHARED_USER_NAMES_SQL, False),
     "version_histogram": (login_loading.version_histogram, login_loading.VERSION_HISTOGRAM_SQL, False),

@@ -42,8 +42,8 @@ def test_no_python_udf_and_no_full_width_single_partition(spark, tiny, job):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas", plan)
     assert "CartesianProduct" not in plan
     # A single-partition exchange may carry partial aggregates (one row per
-    # partition) or the per-partition sizes of a numbering, never table rows.
-    allowed = re.compile(r"^(sum|count|isEmpty|max|min|_number_part|_n)#")
+    # partition) or the per-partition or per-file sizes of a numbering, never table rows.
+    allowed = re.compile(r"^(sum|count|isEmpty|max|min|_number_part|arrival_file|_n)#")
     for block in plan.split("\n\n"):
         if "Arguments: SinglePartition" in block:
             inputs = re.search(r"Input \[\d+\]: \[(.*)\]", block).group(1)

@@ -8,7 +8,9 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from quarry import schemas
 from quarry.plans import login_loading, trace
 from quarry.sources.tables import read_stream
 from quarry.streaming import capture, stats, upsert
@@ -106,7 +108,13 @@ def test_log_upsert_stream_survives_restart(spark, tmp_path, sf001):
                                     available_now=True)
     again.awaitTermination()
     assert len(got) == upsert.read_current_log(spark, table).count()
-    compacted = upsert.compact(spark, table, str(tmp_path / "compacted"))
+    # A stream with a new checkpoint adds to the table and overwrites nothing.
+    (upsert.read_current_log(spark, table).limit(1)
+     .withColumn("log_id", F.lit(10 ** 12)).write.parquet(str(tmp_path / "new")))
+    new = spark.readStream.schema(schemas.EMPLOYEE_LOG).parquet(str(tmp_path / "new"))
+    upsert.start_log_upsert(new, table, str(tmp_path / "cp2"), available_now=True).awaitTermination()
+    assert upsert.read_current_log(spark, table).count() == len(got) + 1
+    compacted = upsert.compact(spark, table, str(tmp_path / "compacted")).where(f"log_id < {10 ** 12}")
     assert same_rows([tuple(r) for r in compacted.collect()], expected)
 
 
