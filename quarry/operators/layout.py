@@ -6,9 +6,9 @@ sorted by the key. A lookup on one key value reads one bucket (bucket
 pruning) and, inside its files, only the row groups whose statistics admit
 the value.
 
-Writing: rows are range-partitioned on (bucket id, tiebreak) before the
-bucketed write, so every write task holds rows of one or two buckets and a
-bucket dominated by one hot key is spread over many tasks instead of one.
+Writing: rows are range-partitioned on (bucket id, key, tiebreak) before the
+bucketed write. An ordinary key's rows lie in one or two files, and only a hot
+key is spread over many tasks.
 The bucket id expression is the one Spark's bucketed writer uses:
 pmod(murmur3 hash of the key, buckets).
 """
@@ -36,7 +36,7 @@ def write_covering_copy(df: DataFrame, table: str, key: str, include: Sequence[s
     cols = [key, *include]
     narrow = df.select(*cols)
     tasks = write_tasks or max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = [bucket_id(key, buckets)] + ([F.col(tiebreak)] if tiebreak else [])
+    spread = [bucket_id(key, buckets), F.col(key)] + ([F.col(tiebreak)] if tiebreak else [])
     (narrow.repartitionByRange(tasks, *spread)
            .write.format("parquet")
            .bucketBy(buckets, key).sortBy(key)

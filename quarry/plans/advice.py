@@ -3,7 +3,7 @@ the per-database report with advice groups, and statement renaming."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import str_replace
@@ -63,3 +63,46 @@ def str_replace_job(spark: SparkSession, root: str, old: str = "].[", new: str =
 
 
 STR_REPLACE_SQL = "SELECT index_handle, replace(statement, '].[', '.') AS name FROM index_advice"
+
+
+def _bare_table(name) -> Column:
+    """A table name without schema, brackets, semicolon and blanks, in lower case."""
+    last = F.element_at(F.split(name, r"\."), -1)
+    return F.lower(F.regexp_replace(last, r"[\[\];]|^\s+|\s+$", ""))
+
+
+def index_advice_priority(spark: SparkSession, root: str) -> DataFrame:
+    """Tables with missing-index advice by the time that traced queries spend on them."""
+    table = ["database_id", "table_name"]
+    advice = (read_table(spark, root, "index_advice")
+              .groupBy("database_id", _bare_table("statement").alias("table_name"))
+              .agg(F.count(F.lit(1)).alias("advice")))
+    source = _bare_table(F.regexp_extract("statement", r"(?i)(?:^|\s)from\s+(\S+)", 1)).alias("table_name")
+    # The table is cut out at the scan, so long statements are never shuffled.
+    reads = (read_table(spark, root, "rpc_events")
+             .select("event_id", "database_id", source, "query_hash", "duration_ms").distinct()
+             .groupBy(*table, "query_hash").agg(F.count(F.lit(1)).alias("n"), F.sum("duration_ms").alias("ms"))
+             .groupBy(*table).agg(F.count(F.lit(1)).alias("queries"), F.sum("n").alias("executions"),
+                                  F.sum("ms").alias("total_ms")))
+    number = lambda name, kind: F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+    return (advice.join(reads, table, "left")
+            .select(*table, "advice", number("queries", "long"), number("executions", "long"),
+                    number("total_ms", "decimal(28,2)"))
+            .orderBy(F.desc("total_ms"), *table))
+
+
+INDEX_ADVICE_PRIORITY_SQL = r"""
+WITH a AS (
+  SELECT database_id, count(*) AS advice,
+         lower(regexp_replace(split_part(statement, '.', -1), '[\[\];]|^\s+|\s+$', '', 'g')) AS table_name
+  FROM index_advice GROUP BY ALL),
+e AS (
+  SELECT database_id, query_hash, duration_ms,
+         lower(regexp_replace(split_part(regexp_extract(statement, '(?i)(?:^|\s)from\s+(\S+)', 1), '.', -1),
+                              '[\[\];]|^\s+|\s+$', '', 'g')) AS table_name
+  FROM (SELECT DISTINCT * FROM rpc_events))
+SELECT a.database_id, a.table_name, advice, count(DISTINCT query_hash) AS queries,
+       count(query_hash) AS executions, CAST(coalesce(sum(duration_ms), 0) AS DECIMAL(28, 2)) AS total_ms
+FROM a LEFT JOIN e ON a.database_id = e.database_id AND a.table_name = e.table_name
+GROUP BY a.database_id, a.table_name, advice ORDER BY total_ms DESC, a.database_id, a.table_name
+"""

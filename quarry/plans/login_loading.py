@@ -85,29 +85,31 @@ GROUP BY employee_id
 """
 
 
-def log_violations(batch: DataFrame, users: DataFrame) -> DataFrame:
+def log_violations(batch: DataFrame, users: DataFrame,
+                   stored: DataFrame | None = None) -> DataFrame:
     """(log_id, rule, n_rows) for every constraint a delivered batch breaks.
 
     Rules: null_employee_id, orphan_employee_id (non-NULL, matching no user),
-    duplicate_log_id (the log_id is on more than one row). Orphan user ids
-    are found on the batch reduced to one row per user id, so the hot user
-    costs one row; the batch then meets only that small orphan set.
+    duplicate_log_id (the log_id is on more than one row) and, if ``stored``
+    is given, stored_log_id (a row there has the log_id). One pass over the
+    batch: rows meet the users once and are counted once per log_id.
     """
-    per_key = batch.groupBy("log_id").agg(
-        F.count(F.lit(1)).alias("n_all"),
-        F.count_if(F.col("employee_id").isNull()).alias("n_null"))
-    orphan_ids = cons.orphan_keys(batch, "employee_id", users, "id").select("employee_id")
-    orphans = (batch.join(orphan_ids, "employee_id", "left_semi")
-               .groupBy("log_id").agg(F.count(F.lit(1)).alias("n_rows"))
-               .select("log_id", F.lit("orphan_employee_id").alias("rule"), "n_rows"))
-    nulls = (per_key.where(F.col("n_null") > 0)
-             .select("log_id", F.lit("null_employee_id").alias("rule"),
-                     F.col("n_null").alias("n_rows")))
-    dups = (per_key.where(F.col("n_all") > 1)
-            .select("log_id", F.lit("duplicate_log_id").alias("rule"),
-                    F.col("n_all").alias("n_rows")))
-    return nulls.unionByName(orphans).unionByName(dups).select(
-        "log_id", "rule", F.col("n_rows").cast("long"))
+    known = users.select(F.col("id").alias("employee_id"), F.lit(True).alias("known")).distinct()
+    is_null = F.col("employee_id").isNull()
+    counts = (batch.select("log_id", "employee_id").join(known, "employee_id", "left")
+              .groupBy("log_id").agg(
+                  F.count(F.lit(1)).alias("n_all"), F.count_if(is_null).alias("n_null"),
+                  F.count_if(~is_null & F.col("known").isNull()).alias("n_orphan")))
+    rules = [("null_employee_id", "n_null", F.col("n_null") > 0),
+             ("orphan_employee_id", "n_orphan", F.col("n_orphan") > 0),
+             ("duplicate_log_id", "n_all", F.col("n_all") > 1)]
+    if stored is not None:
+        counts = counts.join(stored.select("log_id", F.lit(True).alias("stored")).distinct(), "log_id", "left")
+        rules.append(("stored_log_id", "n_all", F.col("stored")))
+    broken = F.array_compact(F.array(*(
+        F.when(is_broken, F.struct(F.lit(rule).alias("rule"), F.col(n).alias("n_rows")))
+        for rule, n, is_broken in rules)))
+    return counts.select("log_id", F.inline(broken))
 
 
 def checked_log_load(batch: DataFrame, users: DataFrame, space: RunSpace, table: str) -> DataFrame:
@@ -119,12 +121,8 @@ def checked_log_load(batch: DataFrame, users: DataFrame, space: RunSpace, table:
     table. Returns the violations; every load writes its own table of them.
     """
     violations_table = space.table(f"{table}_violations_{uuid.uuid4().hex[:12]}")
-    stored = batch.sparkSession.table(space.table(table)).select("log_id").distinct()
-    repeated = (batch.join(stored, "log_id", "left_semi").groupBy("log_id")
-                .agg(F.count(F.lit(1)).alias("n_rows"))
-                .select("log_id", F.lit("stored_log_id").alias("rule"), "n_rows"))
-    (log_violations(batch, users).unionByName(repeated)
-     .write.format("parquet").saveAsTable(violations_table))
+    stored = batch.sparkSession.table(space.table(table))
+    log_violations(batch, users, stored).write.format("parquet").saveAsTable(violations_table)
     violations = batch.sparkSession.table(violations_table)
     if violations.isEmpty():
         columns = batch.sparkSession.table(space.table(table)).columns

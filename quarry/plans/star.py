@@ -177,18 +177,24 @@ def star_violations(products: DataFrame, customers: DataFrame, sales: DataFrame)
                         F.when(F.col("reason") == "null_key", F.lit("null_key"))
                         .otherwise(F.lit("duplicate_key")).alias("rule"))
 
-    def orphans(fk: str, parent: DataFrame, pk_col: str, rule: str) -> DataFrame:
-        ids = parent.select(F.col(pk_col).alias(fk)).distinct()
-        bad = sales.where(F.col(fk).isNotNull()).join(ids, fk, "left_anti")
-        return bad.select(F.lit("star_sales").alias("table_name"),
-                          F.col("sale_id").alias("key_value"), F.lit(rule).alias("rule"))
-
+    def flag(parent: DataFrame, key: str, name: str) -> DataFrame:
+        return parent.select(key, F.lit(True).alias(name)).where(F.col(key).isNotNull()).distinct()
+
+    # The fact is read once: each sale meets both dimensions, then counts once per key.
+    orphan = lambda key, name: F.coalesce(F.bool_or(F.col(key).isNotNull() & F.col(name).isNull()), F.lit(False))
+    per_sale = (sales.select("sale_id", "product_id", "customer_id")
+                .join(flag(products, "product_id", "has_product"), "product_id", "left")
+                .join(flag(customers, "customer_id", "has_customer"), "customer_id", "left")
+                .groupBy(F.col("sale_id").alias("key_value")).agg(
+                    F.count(F.lit(1)).alias("n"), orphan("product_id", "has_product").alias("no_product"),
+                    orphan("customer_id", "has_customer").alias("no_customer")))
+    rules = F.array_compact(F.array(
+        F.when(F.col("key_value").isNull(), "null_key").when(F.col("n") > 1, "duplicate_key"),
+        F.when(F.col("no_product"), "orphan_product"), F.when(F.col("no_customer"), "orphan_customer")))
     return (pk(products, "star_products", "product_id")
             .unionByName(pk(customers, "star_customers", "customer_id"))
-            .unionByName(pk(sales, "star_sales", "sale_id"))
-            .unionByName(orphans("product_id", products, "product_id", "orphan_product"))
-            .unionByName(orphans("customer_id", customers, "customer_id", "orphan_customer"))
-            .distinct())
+            .unionByName(per_sale.select(F.lit("star_sales").alias("table_name"), "key_value",
+                                         F.explode(rules).alias("rule"))))
 
 
 def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
@@ -338,3 +344,37 @@ SELECT region, rank, customer_id, total_amount, n_sales FROM (
   JOIN star_customers c ON c.customer_id = t.customer_id)
 WHERE rank <= 5
 """
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each month of first purchase buy again in later months."""
+    known = read_table(spark, root, "star_customers").select("customer_id")
+    months = (read_table(spark, root, "star_sales").where(F.col("sale_date").isNotNull())
+              .join(known, "customer_id", "left_semi")
+              .groupBy("customer_id", F.trunc("sale_date", "month").alias("month"))
+              .agg(F.coalesce(F.sum("total_amount"), F.lit(0)).alias("amount")))
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cells = (months.join(first, "customer_id").groupBy("cohort_month", since)
+             .agg(F.count(F.lit(1)).alias("customers"), F.sum("amount").alias("amount")))
+    # One row per pair of months from here on.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "customers",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+        F.col("amount").cast("decimal(28,2)").alias("amount"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH s AS (SELECT customer_id, date_trunc('month', sale_date) AS month, coalesce(total_amount, 0) AS amount
+           FROM star_sales WHERE sale_date IS NOT NULL
+           AND customer_id IN (SELECT customer_id FROM star_customers)),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM s GROUP BY customer_id),
+n AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT CAST(cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) / CAST(cohort_size AS DOUBLE) AS retention,
+       CAST(sum(amount) AS DECIMAL(28, 2)) AS amount
+FROM s JOIN c USING (customer_id) JOIN n USING (cohort_month) GROUP BY cohort_month, month, cohort_size
+"""

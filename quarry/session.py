@@ -139,9 +139,12 @@ class RunSpace:
     database and removes the folder; both were made by this run.
     """
 
+    _open: list["RunSpace"] = []
+
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.folder = new_run_folder(spark, label)
+        RunSpace._open.append(self)
         self.database = f"{_slug(label)}_{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{self.folder}/db'")
 
@@ -154,6 +157,17 @@ class RunSpace:
     def close(self) -> None:
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
         remove_path(self.spark, self.folder)
+        if self in RunSpace._open:
+            RunSpace._open.remove(self)
+
+    @classmethod
+    def close_all(cls) -> None:
+        """Close every run space that this process made and hasn't closed.
+
+        Results that still read their tables can't be used afterwards.
+        """
+        for space in list(cls._open):
+            space.close()
 
     def __enter__(self) -> "RunSpace":
         return self

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quarry import schemas
+from quarry.operators.layout import write_covering_copy
 from quarry.operators.numbering import number_scanned_rows
 from quarry.operators.versions import merge_versions
 from quarry.plans import login_loading, warehouse
@@ -252,3 +253,21 @@ def test_upsert_in_two_batches_equals_one(spark, space, tiny):
     split = login_loading.upsert_current_log(older_later, table)
     whole = login_loading.upsert_current_log(batch, space.table("current_whole"))
     assert split.exceptAll(whole).isEmpty() and whole.exceptAll(split).isEmpty()
+
+
+def test_closing_all_run_spaces_leaves_no_database(spark):
+    spaces = [RunSpace(spark, "left_open") for _ in range(2)]
+    RunSpace.close_all()
+    databases = {d.name for d in spark.catalog.listDatabases()}
+    assert not any(s.database in databases or path_exists(spark, s.folder) for s in spaces)
+
+
+def test_ordinary_users_lie_in_few_files_of_the_narrow_copy(spark, space):
+    log = spark.range(40_000).select(
+        F.when(F.col("id") < 20_000, 50).otherwise(F.col("id") % 100).cast("long").alias("employee_id"),
+        F.col("id").alias("log_id"))
+    copy = write_covering_copy(log, space.table("by_user"), "employee_id", ["log_id"], buckets=4,
+                               tiebreak="log_id", write_tasks=16)
+    files = {r[0]: r[1] for r in copy.select("employee_id", "_metadata.file_path").groupBy("employee_id").agg(
+        F.count_distinct("file_path")).collect()}
+    assert files.pop(50) > 2 and max(files.values()) <= 2

@@ -69,6 +69,8 @@ CASES = {
     "redelivery_profile": (trace.redelivery_profile, trace.REDELIVERY_PROFILE_SQL, False),
     "lookup_replay": (trace.lookup_replay, trace.LOOKUP_REPLAY_SQL, False),
     "query_regressions": (trace.query_regressions, trace.QUERY_REGRESSIONS_SQL, False),
+    "customer_retention": (star.customer_retention, star.CUSTOMER_RETENTION_SQL, False),
+    "index_advice_priority": (advice.index_advice_priority, advice.INDEX_ADVICE_PRIORITY_SQL, True),
     "timeout_profile": (trace.timeout_profile, trace.TIMEOUT_PROFILE_SQL, False),
     "shared_user_names": (users.shared_user_names, users.SHARED_USER_NAMES_SQL, False),
     "version_histogram": (login_loading.version_histogram, login_loading.VERSION_HISTOGRAM_SQL, False),
