@@ -25,6 +25,11 @@ def bucket_id(key: str, buckets: int):
     return F.pmod(F.hash(F.col(key)), F.lit(buckets))
 
 
+def bucket_count(log_bytes: int, bucket_bytes: int = 1024 ** 3, at_least: int = 16) -> int:
+    """Buckets for a copy of ``log_bytes`` of files, about ``bucket_bytes`` each."""
+    return max(at_least, -(-log_bytes // bucket_bytes))
+
+
 def write_covering_copy(df: DataFrame, table: str, key: str, include: Sequence[str],
                         buckets: int = 16, tiebreak: str | None = None,
                         write_tasks: int | None = None) -> DataFrame:

@@ -291,3 +291,42 @@ def late_profile(events: DataFrame, chunk_rows: int = 1 << 20,
                      .select("query_hash", "day", "events", "late_events",
                              _mean(F.col("late_events"), F.col("events")).alias("late_share"),
                              (F.col("_max_lag_us") / F.lit(1_000_000)).alias("max_lag_sec")))
+
+
+def peak_concurrency(events: DataFrame) -> DataFrame:
+    """Per database_id and calendar day, the largest number of calls in progress at
+    one instant and the first instant with that number.
+
+    A call is in progress from ``ts`` minus its duration up to, not including, ``ts``.
+
+    Every call adds one at its start and takes one away at its end, summed per
+    instant. Running sums are taken inside each minute, which has at most 60 million
+    distinct instants however many calls there are, and over one row per minute.
+    """
+    calls = distinct_events(events, "database_id", "ts", "duration_ms").where("duration_ms > 0")
+    start = F.expr("ts - INTERVAL '0.001' SECOND * duration_ms")
+    # Midnights inside a call change nothing but give each later day a first instant.
+    points = F.expr("""
+        concat(array(named_struct('at', start, 'step', 1L), named_struct('at', ts, 'step', -1L)),
+               transform(filter(sequence(to_date(start), to_date(ts)),
+                                d -> cast(d AS timestamp_ntz) > start AND cast(d AS timestamp_ntz) < ts),
+                         d -> named_struct('at', cast(d AS timestamp_ntz), 'step', 0L)))""")
+    minute = ["database_id", "day", "minute"]
+    steps = (calls.withColumn("start", start).select("database_id", F.inline(points))
+             .groupBy("database_id", "at").agg(F.sum("step").alias("step"))
+             .withColumns({"day": F.to_date("at"), "minute": F.hour("at") * 60 + F.minute("at")}))
+    level = F.sum("step").over(
+        Window.partitionBy(*minute).orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    # The least (negative level, instant) is the highest level at its first instant.
+    minutes = (steps.withColumn("level", level).groupBy(*minute)
+               .agg(F.sum("step").alias("step"),
+                    F.min(F.struct((-F.col("level")).alias("below"), "at")).alias("peak")))
+    before = F.coalesce(F.sum("step").over(
+        Window.partitionBy("database_id").orderBy("day", "minute")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (minutes.withColumn("before", before).groupBy("database_id", "day")
+            .agg(F.min(F.struct((F.col("peak.below") - F.col("before")).alias("below"),
+                                F.col("peak.at").alias("at"))).alias("peak"))
+            .select("database_id", "day", (-F.col("peak.below")).alias("peak_calls"),
+                    F.col("peak.at").alias("peak_at"))
+            .where("peak_calls > 0"))

@@ -7,17 +7,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.operators import constraints as cons
-from quarry.operators.layout import lookup, same_multiset, write_covering_copy
-from quarry.operators.versions import latest_versions, merge_versions
+from quarry.operators.deliveries import load_deliveries
+from quarry.operators.layout import bucket_count, lookup, same_multiset, write_covering_copy
+from quarry.operators.versions import latest_versions, merge_versions, version_history
 from quarry.plans.login import CURRENT_LOG_SQL, current_log
-from quarry.session import RunSpace, new_run_folder
+from quarry.session import RunSpace, input_bytes, new_run_folder
 from quarry.sources import catalog
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_path
 
 # Load clock used when a job is run without one, so reruns are repeatable.
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1, 0, 0, 0)
@@ -153,6 +154,16 @@ SELECT log_id, rule, n_rows FROM (
 """
 
 
+def login_delivery_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the waiting deliveries of login rows into a log that already holds the
+    delivered log, each whole or not at all. Reports every delivery."""
+    space = RunSpace(spark, "login_delivery_load")
+    table = space.table("employee_log")
+    catalog.select_into(read_table(spark, root, "employee_log"), table)
+    return load_deliveries(read_table(spark, root, "log_deliveries"),
+                           read_table(spark, root, "employee"), table, space.path("checked"))
+
+
 def upsert_current_log(batch: DataFrame, table: str) -> DataFrame:
     """Merge a batch of log versions into the current log table ``table``.
 
@@ -236,9 +247,15 @@ UNION ALL SELECT 'employee_log', count(*) FROM employee_log
 COPY_COLUMNS = ["employee_id", "log_id", "last_login", "notes"]
 
 
-def covering_copy(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
-    """A narrow copy of the current log stored by user id, read back."""
+def _copy_buckets(spark: SparkSession, root: str) -> int:
+    return bucket_count(input_bytes(spark, [table_path(root, "employee_log")]))
+
+
+def covering_copy(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+    """A narrow copy of the current log stored by user id, read back. The log's
+    size sets the number of buckets unless it is given."""
     space = RunSpace(spark, "covering_copy")
+    buckets = buckets or _copy_buckets(spark, root)
     return write_covering_copy(current_log(spark, root), space.table("employee_log_by_user"),
                                "employee_id", COPY_COLUMNS[1:], buckets=buckets, tiebreak="log_id")
 
@@ -246,14 +263,60 @@ def covering_copy(spark: SparkSession, root: str, buckets: int = 16) -> DataFram
 COVERING_COPY_SQL = f"SELECT employee_id, log_id, last_login, notes FROM ({CURRENT_LOG_SQL})"
 
 
+def _stored_size(table: DataFrame, layout: str, stored_bytes: int) -> DataFrame:
+    """One row with the rows, value bytes and file bytes of a written log layout."""
+    widths = [F.when(F.col(f.name).isNotNull(),
+                     F.octet_length(f.name) if f.name == "notes" else F.lit(8)) for f in table.schema]
+    row_bytes = sum((F.coalesce(w, F.lit(0)) for w in widths), F.lit(0).cast("long"))
+    return table.agg(F.count(F.lit(1)).alias("n_rows"),
+                     F.coalesce(F.sum(row_bytes), F.lit(0)).alias("data_bytes")).select(
+        F.lit(layout).alias("layout"), "n_rows", "data_bytes",
+        F.lit(stored_bytes).cast("long").alias("stored_bytes"))
+
+
+def covering_copy_size(spark: SparkSession, root: str) -> DataFrame:
+    """Write the current log and its narrow copy by user, and report the size of both.
+
+    The copy is made from the written log, so versions are resolved once.
+    """
+    space = RunSpace(spark, "covering_copy_size")
+    base_path = space.path("employee_log_current")
+    current_log(spark, root).write.parquet(base_path)
+    base = spark.read.schema(schemas.EMPLOYEE_LOG).parquet(base_path)
+    copy = write_covering_copy(base, space.table("employee_log_by_user"), "employee_id",
+                               COPY_COLUMNS[1:], _copy_buckets(spark, root), tiebreak="log_id")
+    sizes = _stored_size(base, "base", input_bytes(spark, [base_path])).unionByName(
+        _stored_size(copy, "copy", input_bytes(spark, [space.table_path("employee_log_by_user")])))
+    # A window over two rows.
+    base_bytes = F.max(F.when(F.col("layout") == "base", F.col("data_bytes"))).over(Window.partitionBy())
+    share = F.col("data_bytes") / F.nullif(base_bytes, F.lit(0))
+    return sizes.select("layout", "n_rows", "data_bytes", share.alias("share_of_base"), "stored_bytes")
+
+
+COVERING_COPY_SIZE_SQL = f"""
+WITH current_log AS ({CURRENT_LOG_SQL}),
+narrow AS (
+  SELECT count(*) AS n_rows, 8 * (count(employee_id) + count(log_id) + count(last_login))
+         + coalesce(sum(strlen(notes)), 0) AS data_bytes FROM current_log),
+base AS (
+  SELECT n_rows, data_bytes + 8 * (SELECT count(created_date) + count(modified_date) FROM current_log)
+         AS data_bytes FROM narrow)
+SELECT 'base' AS layout, n_rows, CAST(data_bytes AS BIGINT) AS data_bytes, 1.0::DOUBLE AS share_of_base
+FROM base
+UNION ALL
+SELECT 'copy', n_rows, CAST(data_bytes AS BIGINT), data_bytes / (SELECT data_bytes FROM base) FROM narrow
+"""
+
+
 class AccessPathMismatch(RuntimeError):
     """The lookup on the narrow copy differs from the lookup on the base log."""
 
 
 def lookup_index_compare(spark: SparkSession, root: str, employee_id: int | None = 50,
-                         buckets: int = 16) -> DataFrame:
+                         buckets: int | None = None) -> DataFrame:
     """Answer the single-user lookup from the current log and from its narrow
     copy by user; fail if the two differ as multisets."""
+    buckets = buckets or _copy_buckets(spark, root)
     space = RunSpace(spark, "lookup_index_compare")
     table = space.table("employee_log_by_user")
     current = current_log(spark, root)
@@ -294,3 +357,23 @@ SELECT versions, count(*) AS log_ids, sum(rows) AS delivered_rows FROM (
   GROUP BY log_id)
 GROUP BY versions
 """
+
+
+def login_log_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each version of each log row with the time it was valid and what it changed."""
+    return version_history(read_table(spark, root, "employee_log"),
+                           tracked=["employee_id", "last_login", "notes"]).select(
+        "log_id", "version", "employee_id", "last_login", "notes", "valid_from", "valid_to", "changed")
+
+
+LOGIN_LOG_HISTORY_SQL = """
+SELECT log_id, row_number() OVER w AS version, employee_id, last_login, notes,
+       coalesce(modified_date, created_date) AS valid_from, lead(modified_date) OVER w AS valid_to,
+       CASE WHEN row_number() OVER w = 1 THEN [] ELSE list_filter([
+         CASE WHEN employee_id IS DISTINCT FROM lag(employee_id) OVER w THEN 'employee_id' END,
+         CASE WHEN last_login IS DISTINCT FROM lag(last_login) OVER w THEN 'last_login' END,
+         CASE WHEN notes IS DISTINCT FROM lag(notes) OVER w THEN 'notes' END],
+         lambda name: name IS NOT NULL) END AS changed
+FROM (SELECT DISTINCT * FROM employee_log)
+WINDOW w AS (PARTITION BY log_id ORDER BY modified_date NULLS FIRST)
+"""

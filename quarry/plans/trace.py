@@ -268,3 +268,25 @@ def late_event_profile(spark: SparkSession, root: str, chunk_rows: int = 1 << 20
     delivered, their share and the largest lag in seconds. Arrival order is
     the order of rows in the trace's files."""
     return workload.late_profile(with_arrival_order(_events(spark, root)), chunk_rows)
+
+
+def peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    """The most calls in progress at one instant, per database and day."""
+    return workload.peak_concurrency(_events(spark, root))
+
+
+PEAK_CONCURRENCY_SQL = """
+WITH calls AS (
+  SELECT database_id, ts - to_microseconds(CAST(duration_ms * 1000 AS BIGINT)) AS started, ts AS ended
+  FROM (SELECT DISTINCT event_id, database_id, ts, duration_ms FROM rpc_events) WHERE duration_ms > 0),
+instants AS (
+  SELECT DISTINCT database_id, started AS moment FROM calls
+  UNION
+  SELECT database_id, unnest(generate_series(date_trunc('day', started) + INTERVAL 1 DAY,
+                                             ended - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) FROM calls),
+levels AS (
+  SELECT i.database_id, i.moment, count(*) AS n FROM instants i JOIN calls c
+  ON c.database_id = i.database_id AND c.started <= i.moment AND c.ended > i.moment GROUP BY ALL)
+SELECT database_id, CAST(moment AS DATE) AS day, max(n) AS peak_calls, arg_min(moment, (-n, moment)) AS peak_at
+FROM levels GROUP BY database_id, CAST(moment AS DATE)
+"""

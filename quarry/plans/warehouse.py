@@ -4,6 +4,7 @@ tables, key and type checks, numbering and unions."""
 
 from __future__ import annotations
 
+import string
 import uuid
 from decimal import Decimal
 
@@ -278,3 +279,87 @@ p AS (SELECT product_id, product_name FROM wh_products
       UNION ALL SELECT product_id, NULL FROM s)
 SELECT p.product_name, s.product_category FROM p JOIN s ON p.product_id = s.product_id
 """
+
+
+PRODUCT_CATEGORIES = ["Video Games", "Sports Cards", "VHS"]
+
+
+def tidy_category(column: str = "product_category") -> tuple[Column, Column]:
+    """The category in its usual spelling, white space around it and the case of A-Z
+    ignored, and whether it is one of PRODUCT_CATEGORIES. Others stay as delivered."""
+    def fold(text: Column) -> Column:
+        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+    plain = fold(F.regexp_replace(column, r"(?U)^\s+|\s+$", ""))
+    known = F.coalesce(*(F.when(plain == fold(F.lit(c)), F.lit(c)) for c in PRODUCT_CATEGORIES))
+    return F.coalesce(known, F.col(column)), known.isNotNull()
+
+
+def resolve_products(products: DataFrame) -> DataFrame:
+    """One row per product_id with its status, its delivered rows and, if it is sound,
+    its values.
+
+    The status is the first that applies of no_id, conflict (rows that differ once
+    categories are tidied), bad_category and ok. Equal rows are counted together before
+    the rows of an id meet, so an id that comes very often is no burden.
+    """
+    category, valid = tidy_category()
+    distinct = (products.select("product_id", "product_name", category.alias("category"), "price",
+                                valid.alias("valid"))
+                .groupBy("product_id", "product_name", "category", "price", "valid")
+                .agg(F.count(F.lit(1)).alias("n_rows")))
+    per_id = distinct.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("n_rows").alias("n_rows"),
+        F.min(F.struct("valid", "product_name", "category", "price")).alias("row"))
+    status = (F.when(F.col("product_id").isNull(), "no_id").when(F.col("variants") > 1, "conflict")
+              .when(~F.col("row.valid"), "bad_category").otherwise("ok"))
+    return per_id.withColumn("status", status).select(
+        "product_id", "status", "n_rows",
+        *(F.when(F.col("status") == "ok", F.col(f"row.{c}")).alias(c)
+          for c in ["product_name", "category", "price"]))
+
+
+def build_product_dimension(products: DataFrame, space: RunSpace) -> DataFrame:
+    """Write the sound products to the table ``product_dimension`` and the delivered
+    rows of all others, with their status, to ``product_quarantine``.
+
+    Returns the outcome per product_id, which is decided and written once, first.
+    """
+    outcome = catalog.select_into(resolve_products(products), space.table("product_outcome"))
+    catalog.select_into(outcome.where("status = 'ok'").select(*schemas.STAR_PRODUCTS.names),
+                        space.table("product_dimension"))
+    unsound = outcome.where("status <> 'ok' AND product_id IS NOT NULL").select("product_id", "status")
+    quarantined = (products.where("product_id IS NOT NULL").join(unsound, "product_id")
+                   .unionByName(products.where("product_id IS NULL").withColumn("status", F.lit("no_id"))))
+    catalog.select_into(quarantined, space.table("product_quarantine"))
+    return outcome
+
+
+def product_dimension_build(spark: SparkSession, root: str) -> DataFrame:
+    """A product dimension from the warehouse's keyless product table."""
+    return build_product_dimension(read_table(spark, root, "wh_products"),
+                                   RunSpace(spark, "product_dimension_build"))
+
+
+PRODUCT_DIMENSION_BUILD_SQL = r"""
+WITH plain AS (
+  SELECT *, translate(regexp_replace(product_category, '^\s+|\s+$', '', 'g'),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+  FROM wh_products),
+tidy AS (
+  SELECT product_id, product_name, price,
+         CASE folded WHEN 'video games' THEN 'Video Games' WHEN 'sports cards' THEN 'Sports Cards'
+                     WHEN 'vhs' THEN 'VHS' ELSE product_category END AS category,
+         coalesce(folded IN ('video games', 'sports cards', 'vhs'), false) AS valid
+  FROM plain),
+variants AS (SELECT *, count(*) AS n FROM tidy GROUP BY ALL),
+outcome AS (
+  SELECT product_id, sum(n)::BIGINT AS n_rows, any_value(product_name) AS product_name,
+         any_value(category) AS category, any_value(price) AS price,
+         CASE WHEN product_id IS NULL THEN 'no_id' WHEN count(*) > 1 THEN 'conflict'
+              WHEN NOT bool_and(valid) THEN 'bad_category' ELSE 'ok' END AS status
+  FROM variants GROUP BY product_id)
+SELECT product_id, status, n_rows, CASE WHEN status = 'ok' THEN product_name END AS product_name,
+       CASE WHEN status = 'ok' THEN category END AS category, CASE WHEN status = 'ok' THEN price END AS price
+FROM outcome
+"""

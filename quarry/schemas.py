@@ -28,6 +28,15 @@ EMPLOYEE_LOG = T.StructType([
     T.StructField("modified_date", T.TimestampNTZType()),
 ])
 
+LOG_DELIVERIES = T.StructType([
+    T.StructField("delivered_at", T.TimestampNTZType()),
+    T.StructField("log_id", T.LongType()),
+    T.StructField("employee_id", T.LongType()),
+    T.StructField("last_login", T.TimestampNTZType()),
+    T.StructField("notes", T.StringType()),
+    T.StructField("created_date", T.TimestampNTZType()),
+])
+
 RPC_EVENTS = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("event_name", T.StringType()),
@@ -99,6 +108,7 @@ PARAM_LIST = T.StructType([
 TABLES = {
     "employee": EMPLOYEE,
     "employee_log": EMPLOYEE_LOG,
+    "log_deliveries": LOG_DELIVERIES,
     "rpc_events": RPC_EVENTS,
     "wh_products": WH_PRODUCTS,
     "star_products": STAR_PRODUCTS,

@@ -151,6 +151,10 @@ class RunSpace:
     def table(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
+    def table_path(self, name: str) -> str:
+        """The folder with the files of a table in this run's database."""
+        return f"{self.folder}/db/{name.lower()}"
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

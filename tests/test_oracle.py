@@ -69,6 +69,10 @@ CASES = {
     "redelivery_profile": (trace.redelivery_profile, trace.REDELIVERY_PROFILE_SQL, False),
     "lookup_replay": (trace.lookup_replay, trace.LOOKUP_REPLAY_SQL, False),
     "query_regressions": (trace.query_regressions, trace.QUERY_REGRESSIONS_SQL, False),
+    "peak_concurrency": (trace.peak_concurrency, trace.PEAK_CONCURRENCY_SQL, False),
+    "login_log_history": (login_loading.login_log_history, login_loading.LOGIN_LOG_HISTORY_SQL, False),
+    "product_dimension_build": (warehouse.product_dimension_build,
+                                warehouse.PRODUCT_DIMENSION_BUILD_SQL, False),
     "customer_retention": (star.customer_retention, star.CUSTOMER_RETENTION_SQL, False),
     "index_advice_priority": (advice.index_advice_priority, advice.INDEX_ADVICE_PRIORITY_SQL, True),
     "timeout_profile": (trace.timeout_profile, trace.TIMEOUT_PROFILE_SQL, False),
