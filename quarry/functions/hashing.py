@@ -27,36 +27,12 @@ def seeded_draw(key, seed, salt: str, hex_digits: int = 8) -> Column:
     return F.conv(F.substring(_md5_of(seed, salt, key), 1, hex_digits), 16, 10).cast("long")
 
 
-def _unit(key, seed, salt: str) -> Column:
+def seeded_rand(key, seed, salt: str) -> Column:
+    """Uniform double in [0, 1), a function of (key, seed, salt) only. Different
+    keys, seeds and salts give independent values."""
     return seeded_draw(key, seed, salt, hex_digits=13) / F.lit(float(2 ** 52))
 
 
-def seeded_rand(key, seed, salt: str, strata: int = 10) -> Column:
-    """Uniform double in [0, 1), a function of (key, seed, salt) only.
-
-    Integer keys are stratified in blocks of ``strata`` consecutive values
-    (Latin hypercube sampling): inside a block each of the ``strata`` equal
-    sub-intervals of [0, 1) receives exactly one key, in an order drawn from
-    the seed, and the place inside the sub-interval is an independent draw.
-    Every value is still uniform, but a run of keys covers [0, 1) evenly
-    instead of clumping as independent draws do on small tables.
-    ``strata=1`` gives plain independent draws.
-    """
-    k = _col(key).cast("long")
-    if strata <= 1:
-        return _unit(k, seed, salt)
-    order_salt = f"{salt}:order"
-    mine = seeded_draw(k, seed, order_salt, hex_digits=13)
-    first = k - F.pmod(k, F.lit(strata))
-
-    def earlier(acc, j):
-        other = seeded_draw(j, seed, order_salt, hex_digits=13)
-        return acc + F.when((other < mine) | ((other == mine) & (j < k)), 1).otherwise(0)
-
-    slot = F.aggregate(F.sequence(first, first + F.lit(strata - 1)), F.lit(0), earlier)
-    return (slot + _unit(k, seed, f"{salt}:jitter")) / F.lit(float(strata))
-
-
 def row_checksum(*cols) -> Column:
     """32-bit signed checksum of the values (Murmur3); NULL inputs are allowed."""
     return F.hash(*[_col(c) for c in cols])

@@ -5,13 +5,14 @@ appends and the key-checked load of dimensions and fact."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry import functions as qf
-from quarry.operators import constraints as cons
 from quarry.operators import relational as rel
 from quarry.session import RunSpace
 from quarry.sources import catalog
@@ -170,78 +171,84 @@ INSERT_SELECT_SQL = "SELECT * FROM star_sales"
 
 
 def star_violations(products: DataFrame, customers: DataFrame, sales: DataFrame) -> DataFrame:
-    """(table_name, key_value, rule) for every key violation of the star load."""
-    def pk(df: DataFrame, table: str, key: str) -> DataFrame:
-        v = cons.key_violations(df, key)
-        return v.select(F.lit(table).alias("table_name"), "key_value",
-                        F.when(F.col("reason") == "null_key", F.lit("null_key"))
-                        .otherwise(F.lit("duplicate_key")).alias("rule"))
+    """(table_name, key_value, rule) for every key violation of the star load.
+
+    Null keys and orphans are reported once per row, a repeated key once.
+    """
+    def violations(df: DataFrame, table: str, key: str, rule: Column) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"), rule.alias("rule"))
+
+    def repeated(df: DataFrame, table: str, key: str) -> DataFrame:
+        per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        return violations(per_key.where("n > 1"), table, key, F.lit("duplicate_key"))
 
     def flag(parent: DataFrame, key: str, name: str) -> DataFrame:
         return parent.select(key, F.lit(True).alias(name)).where(F.col(key).isNotNull()).distinct()
 
-    # The fact is read once: each sale meets both dimensions, then counts once per key.
-    orphan = lambda key, name: F.coalesce(F.bool_or(F.col(key).isNotNull() & F.col(name).isNull()), F.lit(False))
+    sale_rules = F.array_compact(F.array(
+        F.when(F.col("sale_id").isNull(), "null_key"),
+        F.when(F.col("product_id").isNotNull() & F.col("has_product").isNull(), "orphan_product"),
+        F.when(F.col("customer_id").isNotNull() & F.col("has_customer").isNull(), "orphan_customer")))
     per_sale = (sales.select("sale_id", "product_id", "customer_id")
                 .join(flag(products, "product_id", "has_product"), "product_id", "left")
-                .join(flag(customers, "customer_id", "has_customer"), "customer_id", "left")
-                .groupBy(F.col("sale_id").alias("key_value")).agg(
-                    F.count(F.lit(1)).alias("n"), orphan("product_id", "has_product").alias("no_product"),
-                    orphan("customer_id", "has_customer").alias("no_customer")))
-    rules = F.array_compact(F.array(
-        F.when(F.col("key_value").isNull(), "null_key").when(F.col("n") > 1, "duplicate_key"),
-        F.when(F.col("no_product"), "orphan_product"), F.when(F.col("no_customer"), "orphan_customer")))
-    return (pk(products, "star_products", "product_id")
-            .unionByName(pk(customers, "star_customers", "customer_id"))
-            .unionByName(per_sale.select(F.lit("star_sales").alias("table_name"), "key_value",
-                                         F.explode(rules).alias("rule"))))
-
-
-def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
-    """Check keys of the delivered star tables, parents first, and write each
-    table only if it has no violation (the fact only after both dimensions).
-    Returns every violation."""
-    space = RunSpace(spark, "star_schema_load")
-    products = read_table(spark, root, "star_products")
-    customers = read_table(spark, root, "star_customers")
-    sales = read_table(spark, root, "star_sales")
+                .join(flag(customers, "customer_id", "has_customer"), "customer_id", "left"))
+    found = [violations(per_sale, "star_sales", "sale_id", F.explode(sale_rules)),
+             repeated(sales, "star_sales", "sale_id")]
+    for df, table, key in [(products, "star_products", "product_id"),
+                           (customers, "star_customers", "customer_id")]:
+        found += [repeated(df, table, key),
+                  violations(df.where(F.col(key).isNull()), table, key, F.lit("null_key"))]
+    return reduce(DataFrame.unionByName, found)
+
+
+def load_star_schema(products: DataFrame, customers: DataFrame, sales: DataFrame,
+                     space: RunSpace) -> DataFrame:
+    """Load the star tables of ``space``, creating those that don't exist.
+
+    All keys are checked first, within the given tables and not against rows stored
+    before. A dimension is written only if it has no violation,
+    the fact only if it has none and both dimensions were written; other tables stay
+    as they were. Returns every violation.
+    """
+    spark = products.sparkSession
     for name, schema, key in [("star_products", schemas.STAR_PRODUCTS, "product_id"),
                               ("star_customers", schemas.STAR_CUSTOMERS, "customer_id"),
                               ("star_sales", schemas.STAR_SALES, "sale_id")]:
-        catalog.create_table(spark, space.table(name), schema, not_null=[key])
-    violations_table = space.table("load_violations")
-    (star_violations(products, customers, sales)
-     .write.format("parquet").saveAsTable(violations_table))
-    violations = spark.table(violations_table)
+        if not catalog.table_exists(spark, space.table(name)):
+            catalog.create_table(spark, space.table(name), schema, not_null=[key])
+    violations = catalog.select_into(star_violations(products, customers, sales),
+                                     space.table(f"load_violations_{uuid.uuid4().hex[:12]}"))
     rejected = {r["table_name"] for r in violations.select("table_name").distinct().collect()}
-    written = set()
     for name, df in [("star_products", products), ("star_customers", customers)]:
         if name not in rejected:
             catalog.insert_select(df, space.table(name))
-            written.add(name)
-    if {"star_products", "star_customers"} <= written and "star_sales" not in rejected:
+    if not rejected:
         catalog.insert_select(sales, space.table("star_sales"))
     return violations
 
 
+def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
+    """Check the keys of the delivered star tables and load those that are sound,
+    dimensions before the fact. Returns every violation."""
+    products, customers, sales = (read_table(spark, root, name) for name in
+                                  ["star_products", "star_customers", "star_sales"])
+    return load_star_schema(products, customers, sales, RunSpace(spark, "star_schema_load"))
+
+
 STAR_SCHEMA_LOAD_SQL = """
-SELECT DISTINCT * FROM (
-  SELECT 'star_products' AS table_name, product_id AS key_value,
-         CASE WHEN product_id IS NULL THEN 'null_key' ELSE 'duplicate_key' END AS rule
-  FROM star_products GROUP BY product_id HAVING product_id IS NULL OR count(*) > 1
-  UNION ALL
-  SELECT 'star_customers', customer_id,
-         CASE WHEN customer_id IS NULL THEN 'null_key' ELSE 'duplicate_key' END
-  FROM star_customers GROUP BY customer_id HAVING customer_id IS NULL OR count(*) > 1
-  UNION ALL
-  SELECT 'star_sales', sale_id, CASE WHEN sale_id IS NULL THEN 'null_key' ELSE 'duplicate_key' END
-  FROM star_sales GROUP BY sale_id HAVING sale_id IS NULL OR count(*) > 1
-  UNION ALL
-  SELECT 'star_sales', sale_id, 'orphan_product' FROM star_sales
-  WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM star_products)
-  UNION ALL
-  SELECT 'star_sales', sale_id, 'orphan_customer' FROM star_sales
-  WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM star_customers))
+SELECT 'star_products' AS table_name, product_id AS key_value, 'duplicate_key' AS rule
+FROM star_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1
+UNION ALL SELECT 'star_products', product_id, 'null_key' FROM star_products WHERE product_id IS NULL
+UNION ALL SELECT 'star_customers', customer_id, 'duplicate_key'
+FROM star_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+UNION ALL SELECT 'star_customers', customer_id, 'null_key' FROM star_customers WHERE customer_id IS NULL
+UNION ALL SELECT 'star_sales', sale_id, 'duplicate_key'
+FROM star_sales WHERE sale_id IS NOT NULL GROUP BY sale_id HAVING count(*) > 1
+UNION ALL SELECT 'star_sales', sale_id, 'null_key' FROM star_sales WHERE sale_id IS NULL
+UNION ALL SELECT 'star_sales', sale_id, 'orphan_product' FROM star_sales s
+WHERE product_id IS NOT NULL AND NOT EXISTS (FROM star_products p WHERE p.product_id = s.product_id)
+UNION ALL SELECT 'star_sales', sale_id, 'orphan_customer' FROM star_sales s
+WHERE customer_id IS NOT NULL AND NOT EXISTS (FROM star_customers c WHERE c.customer_id = s.customer_id)
 """
 
 

@@ -15,7 +15,7 @@ from quarry import schemas
 from quarry.operators.layout import write_covering_copy
 from quarry.operators.numbering import number_scanned_rows
 from quarry.operators.versions import merge_versions
-from quarry.plans import login_loading, warehouse
+from quarry.plans import login_loading, star, warehouse
 from quarry.session import RunSpace, path_exists
 from quarry.sources import catalog
 from quarry.sources.staging import ScratchTable, StagingTable
@@ -271,3 +271,38 @@ def test_ordinary_users_lie_in_few_files_of_the_narrow_copy(spark, space):
     files = {r[0]: r[1] for r in copy.select("employee_id", "_metadata.file_path").groupBy("employee_id").agg(
         F.count_distinct("file_path")).collect()}
     assert files.pop(50) > 2 and max(files.values()) <= 2
+
+
+def _star_tables(spark, product_ids, customer_ids, sales):
+    """Made-up star tables with the given keys; sales are (sale, product, customer) ids."""
+    products = spark.createDataFrame([(i, None, None, None) for i in product_ids], schemas.STAR_PRODUCTS)
+    customers = spark.createDataFrame([(i, None, None, None) for i in customer_ids],
+                                      schemas.STAR_CUSTOMERS)
+    return products, customers, spark.createDataFrame([(*s, None, None, None) for s in sales],
+                                                      schemas.STAR_SALES)
+
+
+def _stored_rows(spark, space):
+    return [spark.table(space.table(t)).count() for t in ["star_products", "star_customers", "star_sales"]]
+
+
+def test_sound_star_tables_are_all_written(spark, space):
+    tables = _star_tables(spark, [1, 2], [1], [(1, 1, 1), (2, None, 1), (3, 2, None)])
+    assert star.load_star_schema(*tables, space).isEmpty()
+    assert _stored_rows(spark, space) == [2, 1, 3]
+
+
+def test_fact_waits_for_both_dimensions_and_rejected_tables_stay(spark, space):
+    star.load_star_schema(*_star_tables(spark, [1], [1], [(1, 1, 1)]), space)
+    tables = _star_tables(spark, [2, 2, None, None], [2], [(2, 2, 2)])
+    found = sorted(tuple(r) for r in star.load_star_schema(*tables, space).select("rule", "table_name").collect())
+    assert found == [("duplicate_key", "star_products")] + 2 * [("null_key", "star_products")]
+    assert _stored_rows(spark, space) == [1, 2, 1]
+
+
+def test_orphan_sales_reject_only_the_fact(spark, space):
+    tables = _star_tables(spark, [1], [1], [(1, 9, 9), (2, 1, 1), (2, 1, 9)])
+    found = sorted(tuple(r)[1:] for r in star.load_star_schema(*tables, space).collect())
+    assert found == [(1, "orphan_customer"), (1, "orphan_product"), (2, "duplicate_key"),
+                     (2, "orphan_customer")]
+    assert _stored_rows(spark, space) == [1, 1, 0]

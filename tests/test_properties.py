@@ -90,9 +90,11 @@ def test_user_functions_are_reproducible(spark, root):
 def test_seeded_rand_job_distribution(spark, root):
     r = users.seeded_rand_job(spark, root)
     n = r.count()
-    assert abs(r.agg(F.avg("r")).first()[0] - 0.5) <= 0.02
+    # Five standard deviations of a tenth's share.
+    error = 1.5 / n ** 0.5
+    assert abs(r.agg(F.avg("r")).first()[0] - 0.5) <= error
     tenths = dict(r.groupBy(F.floor(F.col("r") * 10)).count().collect())
-    assert all(0.07 * n <= tenths.get(b, 0) <= 0.13 * n for b in range(10))
+    assert all(abs(tenths.get(b, 0) / n - 0.1) <= error for b in range(10))
 
 
 def test_unseeded_new_ids_differ_between_runs(spark, root):
