@@ -29,8 +29,9 @@ def seeded_draw(key, seed, salt: str, hex_digits: int = 8) -> Column:
 
 def seeded_rand(key, seed, salt: str) -> Column:
     """Uniform double in [0, 1), a function of (key, seed, salt) only. Different
-    keys, seeds and salts give independent values."""
-    return seeded_draw(key, seed, salt, hex_digits=13) / F.lit(float(2 ** 52))
+    keys, seeds and salts give independent values, a NULL key gives NULL."""
+    draw = seeded_draw(key, seed, salt, hex_digits=13) / F.lit(float(2 ** 52))
+    return F.when(_col(key).isNotNull(), draw)
 
 
 def row_checksum(*cols) -> Column:
