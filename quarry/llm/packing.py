@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -34,6 +35,12 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # How words are cut out of a text before byte pairs are merged, for this vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern looks back over white space one character at a time, which fails for runs of
+# about a million. Long runs are cut out here, as the pattern would: all but the last
+# character is one word, unless the text ends there.
+SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(f"(?<!{SPACE}){SPACE}{{1000,}}")
+
 # Rounds of price changes in the linear program, and how sharply prices change.
 ROUNDS = 100
 PRICE_SLOPE = 5
@@ -46,6 +53,24 @@ def read_vocabulary(folder: str, name: str = VOCABULARY) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Tokenizer:
+    """Token ids of whole texts, however long and whatever they hold."""
+
+    def __init__(self, vocabulary: dict[bytes, int]):
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=vocabulary, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """Marks of special tokens are ordinary text."""
+        ids, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.words.encode_ordinary(text[done:run.start()])
+            ids += self.spaces.encode_ordinary(text[run.start():end])
+            done = end
+        return ids + self.words.encode_ordinary(text[done:])
+
+
 def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], key: str = "doc_id",
                  text: str = "text", tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """key, piece, start, length, ids_crc32 for every piece of every document.
@@ -58,12 +83,11 @@ def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], key: str = "doc_
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        encoder = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=shared.value,
-                                    special_tokens={})
+        tokenizer = Tokenizer(shared.value)
         for batch in batches:
             rows, found = [], []
             for row, value in enumerate(batch.column(1).to_pylist()):
-                ids = np.array([*encoder.encode_ordinary(value or ""), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*tokenizer.encode(value or ""), END_OF_DOCUMENT], "<u4")
                 cuts = [0, *range(len(ids) % tokens or tokens, len(ids) + 1, tokens)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(row)

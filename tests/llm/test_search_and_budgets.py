@@ -86,6 +86,17 @@ def test_packed_documents_round_trip(spark):
     assert packing.pack(docs.limit(0), folder).count() == 0
 
 
+def test_long_white_space_is_tokenized_like_any_other():
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    plain.encode_special_tokens = True
+    own = packing.Tokenizer(packing.read_vocabulary(folder))
+    for text in ("a" + " " * 1000 + "b", " " * 2000, "x" + "\n\u3000" * 900 + " y " + "\t" * 1500 + "é", " \n" * 999 + "<|endoftext|>"):
+        assert own.encode(text) == plain.encode(text, add_special_tokens=False).ids
+    # Far beyond the run that the word pattern alone can take.
+    assert len(own.encode(" " * 3_000_000 + "b")) == len(own.encode(" " * 2_999_999)) + 1
+
+
 def test_shortages_go_to_siblings_first():
     capacity = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 100}
     assert mixing.split_budget(capacity, {}, 100) == {("a", "x"): 10, ("a", "y"): 40, ("b", "z"): 50}
