@@ -30,11 +30,16 @@ PAD = " " * TERM_BYTES
 # Labelled rows that become examples, chosen by a seeded hash of the id.
 MAX_EXAMPLES = 12_000
 
-# Terms kept: strings held by more toxic than other examples, strongest link first,
-# if its log-likelihood ratio is beyond chance for the many strings tried.
-MAX_TERMS = 4096
+# Strings that may become terms: held by more toxic than other examples, strongest link
+# first, if its log-likelihood ratio is beyond chance for the many strings tried.
+MAX_TERMS = 16_384
 LEAST_RATIO = 20.0
 
+# A term must find so many toxic examples that no stronger one finds, beyond the others
+# it hits. Strings that share this part of their examples with a term are terms too.
+LEAST_GAIN = 2
+SAME_EXAMPLES = 0.9
+
 NEIGHBOURS = 15
 TOXIC_FROM = 0.3
 
@@ -108,6 +113,50 @@ def linked_terms(examples: DataFrame, text: str, label: str, max_terms: int,
     return np.sort(np.array([r[0] for r in top.collect()], np.uint64))
 
 
+def telling_terms(examples: DataFrame, text: str, label: str, terms: np.ndarray) -> np.ndarray:
+    """The terms that explain the toxic examples, without those that only come along.
+
+    Toxic texts, and copies of them above all, share many strings that have nothing to
+    do with being toxic. So terms are taken by the number of toxic examples they find,
+    and only if some of these hold none of the terms taken before.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast(GramTable(terms))
+
+    def run(batches):
+        for batch in batches:
+            rows, found, _ = _rows_and_terms(batch.column(0), shared.value)
+            cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1), pa.ListArray.from_arrays(pa.array(cuts), pa.array(found.astype(np.int32)))],
+                ["toxic", "terms"])
+
+    held = examples.select(text, F.col(label).cast("int")).mapInArrow(run, "toxic int, terms array<int>").toArrow()
+    toxic = held.column("toxic").to_numpy() == 1
+    row = np.repeat(np.arange(len(toxic)), pc.list_value_length(held.column("terms")).to_numpy())
+    term = pc.list_flatten(held.column("terms")).to_numpy()
+    return terms[_explaining(row, term, toxic, len(terms))]
+
+
+def _explaining(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
+    """Positions of the telling terms; ``row`` and ``term`` pair examples with terms they hold."""
+    size = np.bincount(term, minlength=n_terms)
+    vote = np.where(toxic, 1, -1)[row]
+    strength = np.bincount(term, vote, n_terms)
+    chosen, open_ = np.zeros(n_terms, bool), np.ones(len(toxic), bool)
+    while True:
+        left = open_[row]
+        useful = np.flatnonzero(np.bincount(term[left], vote[left], n_terms) >= LEAST_GAIN)
+        if not len(useful):
+            break
+        best = useful[strength[useful].argmax()]
+        own = np.zeros(len(toxic), bool)
+        own[row[term == best]] = True
+        both = np.bincount(term[own[row]], minlength=n_terms)
+        chosen |= both >= SAME_EXAMPLES * np.maximum(size, size[best])
+        open_ &= ~own
+    return np.flatnonzero(chosen)
+
+
 def document_frequencies(docs: DataFrame, text: str, terms: np.ndarray) -> tuple[int, np.ndarray]:
     """The number of documents, and of those that hold each term, over all documents."""
     shared = docs.sparkSession.sparkContext.broadcast(GramTable(terms))
@@ -217,7 +266,8 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
               .orderBy(seeded_order(F.col(key), seed), key).limit(max_examples))
     examples = (docs.select(key, text).join(F.broadcast(chosen), key)
                 .select(key, text, label).checkpoint())
-    terms = linked_terms(examples, text, label, max_terms, least_ratio)
+    terms = telling_terms(examples, text, label,
+                          linked_terms(examples, text, label, max_terms, least_ratio))
     total, frequency = document_frequencies(docs, text, terms)
     index = ExampleIndex(terms, np.log((1 + total) / (1 + frequency)) + 1)
     blank = docs.sparkSession.sparkContext.broadcast(index)

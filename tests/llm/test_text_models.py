@@ -77,6 +77,28 @@ def test_toxic_texts_are_found_and_others_left_alone(spark):
         assert bool(r["toxicity"]["evidence"]) == bool(expected[r["doc_id"]])
 
 
+def test_strings_that_only_come_along_are_no_terms():
+    # Examples 0 to 5 are toxic. Term 0 finds four of them, term 1 the other two; term 2
+    # marks copies that term 0 explains; term 3 equals term 0 but for its place.
+    pairs = [(0, r) for r in range(4)] + [(1, r) for r in (4, 5)] + [(2, r) for r in range(3)]
+    pairs += [(3, r) for r in range(4)] + [(4, r) for r in range(6, 12)] + [(4, 0)]
+    term, row = np.array(pairs).T
+    toxic = np.arange(12) < 6
+    assert toxicity._explaining(row, term, toxic, 5).tolist() == [0, 1, 3]
+    assert toxicity._explaining(row[:0], term[:0], toxic, 0).tolist() == []
+
+
+def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    # Made-up texts: half of the toxic ones are copies that also say "quiet harbour".
+    copy = "a quiet harbour under the moon and vexbrute again"
+    train = [r for r in labelled(3, 400)] + [(1000 + i, copy, 1) for i in range(100)]
+    docs = spark.createDataFrame([r[:2] for r in train], "doc_id long, text string")
+    index = toxicity.train(docs, spark.createDataFrame([(r[0], r[2]) for r in train], "doc_id long, toxic int"))
+    new = spark.createDataFrame([(1, "we saw a quiet harbour under the moon"), (2, copy)], "doc_id long, text string")
+    found = {r["doc_id"]: r["toxicity"]["predicted"] for r in toxicity.score_toxicity(new, index).collect()}
+    assert found == {1: 0, 2: 1}
+
+
 def test_nearest_examples_equal_brute_force():
     rng = np.random.default_rng(5)
     index = toxicity.ExampleIndex(np.arange(40, dtype=np.uint64), np.ones(40))
