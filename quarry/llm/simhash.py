@@ -34,6 +34,10 @@ HASH_SEED = 42
 # About so many fingerprints make a tile; more with equal bit counts make several.
 TILE_ROWS = 4096
 
+# Tiles with equal bit counts are dealt into lanes of so many, each compared on its own,
+# so that the most common bit counts don't end up in one task.
+LANE_TILES = 16
+
 # The bit counts of both halves make the tile number; this many bits part them.
 DIGIT = 8
 
@@ -118,15 +122,17 @@ def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE,
     parts = placed.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
     tiles = (placed.join(F.broadcast(parts), "tile")
              .groupBy("tile", F.pmod(F.xxhash64("value"), "parts").alias("part"))
-             .agg(F.collect_list("value").alias("values")))
+             .agg(F.collect_list("value").alias("values"))
+             .withColumn("lane", F.floor(F.col("part") / LANE_TILES)))
+    lanes = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("parts") - 1) / LANE_TILES)))
     steps = [low + (high << DIGIT) for low, high in product(range(-distance, distance + 1), repeat=2)
              if abs(low) + abs(high) <= distance]
     near = F.explode(F.array(*(F.lit(s).cast("long") for s in sorted(steps) if s >= 0)))
     left = (tiles.select("*", near.alias("step"))
             .select((F.col("tile") + F.col("step")).alias("tile"), "step",
                     F.col("part").alias("left_part"), F.col("values").alias("left_values"))
-            .join(F.broadcast(parts.select("tile")), "tile", "left_semi"))
-    pairs = left.join(tiles, "tile").where("step > 0 or left_part <= part")
+            .join(F.broadcast(parts), "tile").withColumn("lane", lanes))
+    pairs = left.join(tiles, ["tile", "lane"]).where("step > 0 or left_part <= part")
 
     def run(batches):
         for batch in batches:

@@ -71,7 +71,8 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert {r[0]: r[2] for r in found} == group
 
 
-def test_links_of_close_fingerprints_in_full_tiles(spark):
+def test_links_of_close_fingerprints_in_full_tiles(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "LANE_TILES", 2)
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2 ** 63, 40)
     near = {int(b) ^ (1 << int(i)) ^ (1 << int(j)) for b in base for i, j in rng.integers(0, 63, (12, 2))}
