@@ -36,6 +36,16 @@ def text_bytes(text: str) -> F.Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
+def shard_and_slot(position: F.Column, rows: int, shards: int) -> tuple[F.Column, F.Column]:
+    """Where the row at a position (a long from 0 to rows - 1) goes, in whole numbers throughout."""
+    def div(a: F.Column, b: int) -> F.Column:
+        return F.call_function("div", a, F.lit(b).cast("long"))
+
+    # Shard s holds the positions from ceil(s * rows / shards) on.
+    shard = div(position * shards, max(1, rows))
+    return shard.cast("int"), position - div(shard * rows + (shards - 1), shards)
+
+
 def shuffle_into_shards(df: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
                         seed: int = 4, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``df`` with ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... in each shard).
@@ -66,11 +76,9 @@ def shuffle_into_shards(df: DataFrame, shards: int, key: str = "doc_id", text: s
     starts = scattered.groupBy(bucket).count().select(
         bucket, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(first))
     position = F.col(place) + F.col(first)
-    # Shard s holds the positions from ceil(s * rows / shards) on.
-    shard = F.floor(position.cast("decimal(38,0)") * shards / F.lit(max(1, rows)))
-    start = F.ceil(F.col("shard").cast("decimal(38,0)") * max(1, rows) / F.lit(shards))
-    return (shuffled.join(starts, bucket).withColumn("shard", shard.cast("int"))
-            .withColumn("slot", (position - start).cast("long")).drop(bucket, place, first))
+    shard, slot = shard_and_slot(position, rows, shards)
+    return (shuffled.join(starts, bucket).withColumns({"shard": shard, "slot": slot})
+            .drop(bucket, place, first))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

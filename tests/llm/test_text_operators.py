@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from quarry.llm import html_text, quality, sharding, simhash
 from quarry.llm.components import connected_components
@@ -109,6 +110,16 @@ def test_shards_hold_every_row_once_in_random_order(spark):
     assert sharding.shuffle_into_shards(docs.limit(0), 8).count() == 0
 
 
+@pytest.mark.parametrize("rows, shards", [(6_000_001, 8), (50_000_003, 8), (3_000_000_019, 7), (5, 8)])
+def test_shard_borders_of_large_tables(spark, rows, shards):
+    starts = [-(-s * rows // shards) for s in range(shards + 1)]
+    near = sorted({p for s in starts for p in (s - 1, s, s + 1) if 0 <= p < rows})
+    shard, slot = sharding.shard_and_slot(F.col("p"), rows, shards)
+    found = spark.createDataFrame([(p,) for p in near], "p long").select("p", shard, slot).collect()
+    for p, s, i in found:
+        assert s == p * shards // rows and i == p - starts[s]
+
+
 def test_fisher_yates_gives_every_order_alike():
     orders = Counter(tuple(sharding.fisher_yates(3, seed)) for seed in range(6000))
     assert len(orders) == 6 and all(abs(n - 1000) < 200 for n in orders.values())
