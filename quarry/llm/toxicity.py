@@ -1,17 +1,14 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the cosine of TF-IDF vectors over short byte strings
-("terms") that labelled examples show to mark toxic texts. An inverted
-index with the largest weight of every term in every block of examples finds the
-nearest examples exactly while most blocks are never opened. Near examples vote
-with more weight, and the fewer and farther they are, the closer the score stays
-to the share of toxic examples among those that hold no such term.
+Texts are compared by the cosine of TF-IDF vectors over all their words and over short
+byte strings ("marks") that toxic examples hold more often than others. One insult is
+little beside the many other words of a text, so marks weigh more the stronger their
+link is. Near examples vote with more weight, toxic and clean ones alike; the fewer and
+farther they are, the closer the score stays to that of a text without marks.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,10 +32,14 @@ MAX_EXAMPLES = 12_000
 MAX_TERMS = 16_384
 LEAST_RATIO = 20.0
 
-# A term must find so many toxic examples that no stronger one finds, beyond the others
-# it hits. Strings that share this part of their examples with a term are terms too.
-LEAST_GAIN = 2
-SAME_EXAMPLES = 0.9
+# How much more than a word a string weighs whose link is just beyond chance.
+MARK_WEIGHT = 3.0
+
+# Words that a larger share of examples holds are compared as a dense matrix.
+COMMON_SHARE = 0.02
+
+# Texts compared with all examples at once.
+ROWS_AT_ONCE = 100
 
 NEIGHBOURS = 15
 TOXIC_FROM = 0.3
@@ -76,8 +77,8 @@ def _rows_and_terms(texts: pa.Array, terms: GramTable | None):
 
 
 def linked_terms(examples: DataFrame, text: str, label: str, max_terms: int,
-                 least_ratio: float) -> np.ndarray:
-    """The strings that mark toxic examples most strongly, sorted.
+                 least_ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """The strings that mark toxic examples most strongly, sorted, and their strengths.
 
     Strength is the log-likelihood ratio of the counts of examples of either label
     with and without the string.
@@ -85,7 +86,7 @@ def linked_terms(examples: DataFrame, text: str, label: str, max_terms: int,
     totals = {r[0]: r[1] for r in examples.groupBy(label).count().collect()}
     good, bad = totals.get(0, 0), totals.get(1, 0)
     if not good or not bad:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0)
 
     def run(batches):
         for batch in batches:
@@ -110,183 +111,183 @@ def linked_terms(examples: DataFrame, text: str, label: str, max_terms: int,
            .where(b > a).select("term", ratio.alias("ratio"))
            .where(F.col("ratio") >= least_ratio)
            .orderBy(F.desc("ratio"), "term").limit(max_terms))
-    return np.sort(np.array([r[0] for r in top.collect()], np.uint64))
+    found = sorted(tuple(r) for r in top.collect())
+    return np.array([r[0] for r in found], np.uint64), np.array([r[1] for r in found], float)
 
 
-def telling_terms(examples: DataFrame, text: str, label: str, terms: np.ndarray) -> np.ndarray:
-    """The terms that explain the toxic examples, without those that only come along.
+def _rows_and_words(texts: pa.Array):
+    """Distinct (row, word) pairs of a batch and how often each occurs: rows, places in
+    the array of distinct words, counts, and that array."""
+    split = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pM\pN]+")
+    words = pc.list_flatten(split)
+    real = pc.not_equal(words, "")
+    rows = pc.list_parent_indices(split).filter(real).to_numpy().astype(np.int64)
+    words = words.filter(real).dictionary_encode()
+    size = max(1, len(words.dictionary))
+    pairs, n = np.unique(rows * size + words.indices.to_numpy(), return_counts=True)
+    return pairs // size, pairs % size, n, words.dictionary
 
-    Toxic texts, and copies of them above all, share many strings that have nothing to
-    do with being toxic. So terms are taken by the number of toxic examples they find,
-    and only if some of these hold none of the terms taken before.
-    """
-    shared = examples.sparkSession.sparkContext.broadcast(GramTable(terms))
-
-    def run(batches):
-        for batch in batches:
-            rows, found, _ = _rows_and_terms(batch.column(0), shared.value)
-            cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.ListArray.from_arrays(pa.array(cuts), pa.array(found.astype(np.int32)))],
-                ["toxic", "terms"])
-
-    held = examples.select(text, F.col(label).cast("int")).mapInArrow(run, "toxic int, terms array<int>").toArrow()
-    toxic = held.column("toxic").to_numpy() == 1
-    row = np.repeat(np.arange(len(toxic)), pc.list_value_length(held.column("terms")).to_numpy())
-    term = pc.list_flatten(held.column("terms")).to_numpy()
-    return terms[_explaining(row, term, toxic, len(terms))]
-
-
-def _explaining(row: np.ndarray, term: np.ndarray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
-    """Positions of the telling terms; ``row`` and ``term`` pair examples with terms they hold."""
-    size = np.bincount(term, minlength=n_terms)
-    vote = np.where(toxic, 1, -1)[row]
-    strength = np.bincount(term, vote, n_terms)
-    chosen, open_ = np.zeros(n_terms, bool), np.ones(len(toxic), bool)
-    while True:
-        left = open_[row]
-        useful = np.flatnonzero(np.bincount(term[left], vote[left], n_terms) >= LEAST_GAIN)
-        if not len(useful):
-            break
-        best = useful[strength[useful].argmax()]
-        own = np.zeros(len(toxic), bool)
-        own[row[term == best]] = True
-        both = np.bincount(term[own[row]], minlength=n_terms)
-        chosen |= both >= SAME_EXAMPLES * np.maximum(size, size[best])
-        open_ &= ~own
-    return np.flatnonzero(chosen)
-
-
-def document_frequencies(docs: DataFrame, text: str, terms: np.ndarray) -> tuple[int, np.ndarray]:
-    """The number of documents, and of those that hold each term, over all documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(GramTable(terms))
 
+def vocabulary(examples: DataFrame, text: str) -> pa.Array:
+    """All words of the examples, sorted."""
     def run(batches):
-        seen, rows = np.zeros(len(shared.value.keys) + 1, np.int64), 0
         for batch in batches:
-            _, found, _ = _rows_and_terms(batch.column(0), shared.value)
-            seen += np.bincount(found.astype(np.int64), minlength=len(seen))
-            rows += batch.num_rows
-        seen[-1] = rows
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["at", "n"])
+            yield pa.RecordBatch.from_arrays([_rows_and_words(batch.column(0))[3]], ["word"])
 
-    prepare_workers(docs.sparkSession)
-    frequency = np.zeros(len(terms) + 1, np.int64)
-    for at, n in (docs.select(text).mapInArrow(run, "at long, n long")
-                  .groupBy("at").agg(F.sum("n")).collect()):
-        frequency[at] = n
-    return int(frequency[-1]), frequency[:-1]
+    words = examples.select(text).mapInArrow(run, "word string").distinct().toArrow().column(0)
+    return words.combine_chunks().sort() if len(words) else pa.array([], pa.string())
 
 
 class ExampleIndex:
-    """Inverted index of the examples' unit vectors, with the largest weight of every
-    term in every block of ``BLOCK`` examples."""
-
-    BLOCK = 64
-
-    def __init__(self, terms: np.ndarray, idf: np.ndarray):
-        self.terms, self.idf = GramTable(terms), idf
-        self.ids = np.zeros(0, np.int64)
-        self.toxic = np.zeros(0)
-        self.rate = 0.0
+    """The unit vectors of all examples. Features are the words, then the marks."""
+
+    def __init__(self, words: pa.Array, marks: np.ndarray, strength: np.ndarray):
+        self.words, self.marks = words, GramTable(marks)
+        # The last entry stands for words that no example holds.
+        self.weight_of = np.concatenate([np.ones(len(words)), strength, [1.0]])
+        self.fill(*(np.zeros(0, np.int64),) * 4, np.zeros(0), 0.0)
+
+    def features(self, texts: pa.Array):
+        """Rows, features and counts of a batch."""
+        rows, at, n, words = _rows_and_words(texts)
+        known = pc.fill_null(pc.index_in(words, self.words), len(self.weight_of) - 1).to_numpy()
+        marked, marks, times = _rows_and_terms(texts, self.marks)
+        return (np.concatenate([rows, marked]),
+                np.concatenate([known[at], marks.astype(np.int64) + len(self.words)]).astype(np.int64),
+                np.concatenate([n, times]))
+
+    def weigh(self, total: int, frequency: np.ndarray) -> None:
+        """Rare features weigh more: ``frequency`` of ``total`` documents hold each."""
+        self.weight_of = self.weight_of * (np.log((1 + total) / (1 + frequency)) + 1)
 
     def vectors(self, texts: pa.Array):
-        """For each row with a known term: row, its terms' positions, their weights."""
-        rows, found, n = _rows_and_terms(texts, self.terms)
-        found = found.astype(np.int64)
-        weights = (1 + np.log(n)) * self.idf[found]
-        cuts = np.flatnonzero(np.diff(rows, prepend=-1))
-        for start, end in zip(cuts, [*cuts[1:], len(rows)]):
-            own = weights[start:end]
-            yield int(rows[start]), found[start:end], own / math.sqrt(own @ own)
-
-    def fill(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]], rate: float) -> None:
-        """``examples``: id, label, terms, weights. Those with like terms share a block."""
-        examples = sorted(examples, key=lambda e: (e[1], int(e[2][e[3].argmax()]), e[0]))
-        self.rate = rate
-        self.ids = np.array([e[0] for e in examples], np.int64)
-        self.toxic = np.array([e[1] for e in examples], float)
-        self.blocks = -(-len(examples) // self.BLOCK)
-        size = [len(e[2]) for e in examples]
-        row = np.repeat(np.arange(len(examples)), size)
-        term = np.concatenate([e[2] for e in examples]) if examples else np.zeros(0, np.int64)
-        weight = np.concatenate([e[3] for e in examples]) if examples else np.zeros(0)
-        place = term * self.blocks + row // self.BLOCK
-        order = np.argsort(place, kind="stable")
-        self.row, self.weight = row[order], weight[order]
-        self.first = np.searchsorted(place[order], np.arange(len(self.idf) * self.blocks + 1))
-        self.largest = np.zeros(len(self.idf) * self.blocks)
-        np.maximum.at(self.largest, place, weight)
-        self.largest = self.largest.reshape(len(self.idf), self.blocks)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int):
-        """Positions and cosines of the k nearest examples that share a term, nearest first.
-
-        Blocks are opened in the order of the highest cosine they could hold, until the
-        k-th best found is above what any other block could hold.
-        """
-        bound = weights @ self.largest[terms]
-        best, similar = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == k and bound[block] < similar[-1] - 1e-12:
-                break
-            cosine = np.zeros(self.BLOCK)
-            for term, weight in zip(terms, weights):
-                place = term * self.blocks + block
-                own = slice(self.first[place], self.first[place + 1])
-                cosine[self.row[own] - block * self.BLOCK] += weight * self.weight[own]
-            hit = np.flatnonzero(cosine)
-            best = np.concatenate([best, hit + block * self.BLOCK])
-            similar = np.concatenate([similar, cosine[hit]])
-            order = np.lexsort((self.ids[best], -similar))[:k]
-            best, similar = best[order], similar[order]
-        return best, similar
+        """Rows, features and weights; those of a row have length 1 with its unknown words."""
+        rows, found, n = self.features(texts)
+        weights = (1 + np.log(n)) * self.weight_of[found]
+        length = np.sqrt(np.bincount(rows, weights ** 2, len(texts)))
+        known = found < len(self.weight_of) - 1
+        return rows[known], found[known], (weights / length[rows])[known]
+
+    def fill(self, ids: np.ndarray, toxic: np.ndarray, row: np.ndarray, feature: np.ndarray,
+             weight: np.ndarray, rate: float) -> None:
+        """``row``, ``feature`` and ``weight`` are the examples' vectors."""
+        order = np.argsort(feature, kind="stable")
+        self.ids, self.toxic, self.rate = ids, toxic.astype(float), rate
+        self.row, self.weight = row[order].astype(np.int32), weight[order].astype(np.float32)
+        self.first = np.searchsorted(feature[order], np.arange(len(self.weight_of) + 1))
+        held = np.diff(self.first)
+        self.common = np.full(len(held), -1)
+        often = np.flatnonzero(held > COMMON_SHARE * len(ids))
+        self.common[often] = np.arange(len(often))
+        self.dense = None
+
+    def _dense(self) -> np.ndarray:
+        """Weights of common features by example, made where they are needed."""
+        if self.dense is None:
+            at = np.repeat(self.common, np.diff(self.first))
+            self.dense = np.zeros((self.common.max() + 1, len(self.ids)), np.float32)
+            self.dense[at[at >= 0], self.row[at >= 0]] = self.weight[at >= 0]
+        return self.dense
+
+    def cosines(self, rows: np.ndarray, features: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+        """The cosine of each of ``n`` texts with each example."""
+        dense, at = self._dense(), self.common[features]
+        often = at >= 0
+        own = np.zeros((n, len(dense)), np.float32)
+        own[rows[often], at[often]] = weights[often]
+        rows, features, weights = rows[~often], features[~often], weights[~often]
+        size = self.first[features + 1] - self.first[features]
+        place = np.arange(size.sum()) + np.repeat(self.first[features] - np.cumsum(size) + size, size)
+        rare = np.bincount(np.repeat(rows, size) * len(self.ids) + self.row[place],
+                           np.repeat(weights, size) * self.weight[place], n * len(self.ids))
+        return own @ dense + rare.reshape(n, -1)
+
+    def nearest(self, texts: pa.Array, k: int):
+        """For each row with a known word: row, positions and cosines of the k nearest
+        examples that share a feature, nearest first."""
+        rows, features, weights = self.vectors(texts)
+        for start in range(0, len(texts), ROWS_AT_ONCE):
+            n = min(ROWS_AT_ONCE, len(texts) - start)
+            own = (rows >= start) & (rows < start + n)
+            for i, cosine in enumerate(self.cosines(rows[own] - start, features[own], weights[own], n)):
+                least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
+                near = np.flatnonzero(cosine >= max(least - 1e-6, 1e-9))
+                similar = np.round(cosine[near], 6)  # so that copies are equally near
+                order = np.lexsort((self.ids[near], -similar))[:k]
+                if len(order):
+                    yield start + i, near[order], similar[order]
 
     def score(self, near: np.ndarray, similar: np.ndarray) -> float:
         """Weighted share of toxic examples among the near ones, with the share among
-        examples without terms as one more vote of weight 1/2. An equal example weighs 10, one at cosine 1/2
+        examples without marks as one more vote of weight 1/2. An equal example weighs 10, one at cosine 1/2
         less than 1."""
         votes = similar / (1.1 - np.minimum(similar, 1))
         return float((votes @ self.toxic[near] + 0.5 * self.rate) / (votes.sum() + 0.5))
 
 
+def document_frequencies(docs: DataFrame, text: str, index: ExampleIndex) -> tuple[int, np.ndarray]:
+    """The number of documents, and of those that hold each feature, over all documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def run(batches):
+        seen, rows = np.zeros(len(shared.value.weight_of), np.int64), 0
+        for batch in batches:
+            seen += np.bincount(shared.value.features(batch.column(0))[1], minlength=len(seen))
+            rows += batch.num_rows
+        seen[-1] = rows
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["at", "n"])
+
+    prepare_workers(docs.sparkSession)
+    found = (docs.select(text).mapInArrow(run, "at long, n long")
+             .groupBy("at").agg(F.sum("n").alias("n")).toArrow())
+    frequency = np.zeros(len(index.weight_of), np.int64)
+    frequency[found.column("at").to_numpy()] = found.column("n").to_numpy()
+    total, frequency[-1] = int(frequency[-1]), 1
+    return total, frequency
+
+
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
           label: str = "toxic", max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS,
           least_ratio: float = LEAST_RATIO, seed: int = 3) -> ExampleIndex:
     """Build the index from labelled documents.
 
     At most ``max_examples`` labelled rows become examples, so the index has a fixed
-    bound; the terms' document frequencies are counted over all documents. Labels
-    other than 0 and 1 and null ids are left out.
+    bound; the features' document frequencies are counted over all documents. Labels
+    other than 0 and 1 and null ids are left out. Copies of one text are one example, or
+    all their words would seem linked to their label; it has the smallest of their ids.
     """
     checkpoint_dir(docs.sparkSession)
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
               .groupBy(key).agg(F.max(label).alias(label))
               .orderBy(seeded_order(F.col(key), seed), key).limit(max_examples))
     examples = (docs.select(key, text).join(F.broadcast(chosen), key)
+                .groupBy(text).agg(F.min(key).alias(key), F.max(label).alias(label))
                 .select(key, text, label).checkpoint())
-    terms = telling_terms(examples, text, label,
-                          linked_terms(examples, text, label, max_terms, least_ratio))
-    total, frequency = document_frequencies(docs, text, terms)
-    index = ExampleIndex(terms, np.log((1 + total) / (1 + frequency)) + 1)
+    marks, ratio = linked_terms(examples, text, label, max_terms, least_ratio)
+    index = ExampleIndex(vocabulary(examples, text), marks, MARK_WEIGHT * np.sqrt(ratio / least_ratio))
+    index.weigh(*document_frequencies(docs, text, index))
     blank = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches):
         for batch in batches:
-            ids, marks = (batch.column(i).to_pylist() for i in (0, 2))
-            for row, found, weights in blank.value.vectors(batch.column(1)):
-                yield pa.RecordBatch.from_pylist([{
-                    "id": ids[row], "toxic": marks[row], "terms": found, "weights": weights}],
-                    pa.schema([("id", pa.int64()), ("toxic", pa.int32()),
-                               ("terms", pa.list_(pa.int64())), ("weights", pa.list_(pa.float64()))]))
+            rows, found, weights = blank.value.vectors(batch.column(1))
+            order = np.argsort(rows, kind="stable")
+            cuts = pa.array(np.searchsorted(rows[order], np.arange(batch.num_rows + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).cast(pa.int64()), batch.column(2).cast(pa.int32()),
+                 pa.ListArray.from_arrays(cuts, pa.array(found[order].astype(np.int32))),
+                 pa.ListArray.from_arrays(cuts, pa.array(weights[order].astype(np.float32)))],
+                ["id", "toxic", "features", "weights"])
 
     vectors = examples.mapInArrow(
-        run, "id long, toxic int, terms array<long>, weights array<double>").toArrow()
-    columns = [vectors.column(i).to_pylist() for i in range(4)]
-    every, toxic = examples.agg(F.count(label), F.sum(label)).first()
-    rate = ((toxic or 0) - sum(columns[1])) / max(1, every - len(columns[1]))
-    index.fill([(i, y, np.array(t), np.array(w)) for i, y, t, w in zip(*columns)], rate)
+        run, "id long, toxic int, features array<int>, weights array<float>").toArrow().combine_chunks()
+    ids, toxic = (vectors.column(i).to_numpy() for i in (0, 1))
+    row = np.repeat(np.arange(len(ids)), pc.list_value_length(vectors.column(2)).to_numpy())
+    feature, weight = (pc.list_flatten(vectors.column(i)).to_numpy() for i in (2, 3))
+    unmarked = np.ones(len(ids), bool)
+    unmarked[row[feature >= len(index.words)]] = False
+    index.fill(ids, toxic, row, feature, weight, float(toxic[unmarked].sum() / max(1, unmarked.sum())))
     return index
 
 
@@ -296,8 +297,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text",
     """``docs`` with the struct ``into``: score (0 to 1), predicted (0 or 1), evidence.
 
     ``evidence`` lists the ids of the examples that voted, nearest first. A text that
-    is null, empty or shares no term with any example scores the share of toxic
-    examples among those without terms. Ties between examples go to the smaller id.
+    is null, empty or shares no word with any example scores the share of toxic
+    examples among those without marks. Ties between examples go to the smaller id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -307,8 +308,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text",
         def compute(batch: pa.RecordBatch) -> pa.Array:
             scores = np.full(batch.num_rows, index.rate)
             evidence: list[list[int]] = [[] for _ in range(batch.num_rows)]
-            for row, terms, weights in index.vectors(batch.column(text)) if len(index.ids) else ():
-                near, similar = index.nearest(terms, weights, neighbours)
+            for row, near, similar in index.nearest(batch.column(text), neighbours) if len(index.ids) else ():
                 scores[row] = index.score(near, similar)
                 evidence[row] = index.ids[near].tolist()
             return pa.StructArray.from_arrays(
