@@ -3,7 +3,8 @@
 Parser events cut a page into lines, one for each block of text. Article text has many
 characters and few tags. The ratio of both is smoothed over neighbouring lines, and lines
 above the threshold between the two clusters of ratios mark the page elements that hold
-the article. All text directly in these elements is kept, short lines too.
+the article. All text directly in these elements is kept, short lines too. Where the page
+itself names its article, all of that is kept and no ratio decides.
 """
 
 from __future__ import annotations
@@ -137,7 +138,10 @@ def main_text(html: str | None) -> str:
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
-    lines = [x for x in parser.lines if x[3]] or parser.lines
+    article = [text for text, _, _, inside in parser.lines if inside]
+    if article:
+        return "\n".join(article)
+    lines = parser.lines
     if not lines:
         return ""
     ratio = _smooth(np.array([len(text) / max(1, tags) for text, tags, _, _ in lines]), SMOOTHING)

@@ -136,6 +136,10 @@ PAGES = [
     (f"<body><div><a href=1>One</a> <a href=2>Two</a></div><div><p>{ARTICLE}<p>{ARTICLE}<p>End.</div>"
      "<div><a href=3>x</a><a href=4>y</a></div>",
      "\n".join([ARTICLE.replace("&amp;", "&").strip()] * 2 + ["End."])),
+    # All parts of an article stay, whatever their ratio.
+    (f"<article><div><p>Lead.</div><section><p>{'a' * 300}<p>{'b' * 300}</section><section>"
+     f"{('<p>' + 'c' * 600) * 6}</section><div>End.</div></article>",
+     "\n".join(["Lead.", "a" * 300, "b" * 300, *["c" * 600] * 6, "End."])),
     ("", ""), (None, ""), ("<p", ""), ("just text", "just text"), ("<![weird[ x ]]><p>ok</p>", "ok"),
 ]
 
