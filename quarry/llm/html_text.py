@@ -25,11 +25,14 @@ from quarry.llm.textbatch import append_result
 LEFT_OUT = frozenset("head title script style noscript template nav header footer aside form button "
                      "select textarea iframe object svg math menu dialog canvas audio video".split())
 
-# Words in a class, id or role that mark such elements.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|"
+# Whole class names, ids and roles that mark such elements.
+MARKS = re.compile(r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|"
                    r"cookies?|disqus|footer|gdpr|hidden|masthead|menu|modal|nav|navbar|navigation|"
                    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|"
-                   r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+                   r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|\s)", re.I)
+
+# Why an element's text is left out: by a name, which an article inside overrules, or for good.
+BY_NAME, FOR_GOOD = 1, 2
 
 # Elements that don't interrupt a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark "
@@ -49,7 +52,7 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+        self.open: list[tuple[str, int, int, str]] = [("", 0, 0, "")]
         self.elements = 0
         self.parts: list[str] = []
         self.tags = 0
@@ -58,7 +61,7 @@ class PageLines(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             _, _, element, article = self.open[-1]
-            self.lines.append((text, self.tags, element, article))
+            self.lines.append((text, self.tags, element, bool(article)))
             self.tags = 0
         self.parts = []
 
@@ -74,13 +77,21 @@ class PageLines(HTMLParser):
         if self.open[-1][0] == "p" or tag == self.open[-1][0] in ("li", "dt", "dd", "td", "th", "tr"):
             self.open.pop()  # these end where the next block begins
         _, left_out, element, article = self.open[-1]
-        left_out = left_out or tag in LEFT_OUT and not (tag == "header" and article) or tag != "body" and any(
-            name in ("class", "id", "role") and value and MARKS.search(value)
-            or name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+        if tag in LEFT_OUT and not (tag == "header" and article) or any(
+                name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs):
+            left_out = FOR_GOOD
+        elif tag in ("article", "main") and article != "article":
+            # Names never hide the article. Those inside another one are comments or teasers.
+            left_out = left_out if article or left_out == FOR_GOOD else 0
+        elif not left_out and tag != "body" and any(
+                name in ("class", "id", "role") and value and MARKS.search(value) for name, value in attrs):
+            left_out = BY_NAME
         if tag not in TEXT_BLOCKS:
             self.elements += 1
             element = self.elements
-        self.open.append((tag, left_out, element, article or tag in ("article", "main")))
+        if tag == "article" or tag == "main" and not article:
+            article = tag
+        self.open.append((tag, left_out, element, article))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)

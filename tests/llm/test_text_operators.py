@@ -140,6 +140,12 @@ PAGES = [
     (f"<article><div><p>Lead.</div><section><p>{'a' * 300}<p>{'b' * 300}</section><section>"
      f"{('<p>' + 'c' * 600) * 6}</section><div>End.</div></article>",
      "\n".join(["Lead.", "a" * 300, "b" * 300, *["c" * 600] * 6, "End."])),
+    # Class names never hide an article, nor does what holds it; parts of names mean nothing.
+    ("<div class='sidebar'><p>Aside.<article class='post comments-open widget'><p>Text.</article></div>", "Text."),
+    ("<main class='content no-sidebar'><p>Text.<div class='comments'><article><p>Reply.</article></div></main>", "Text."),
+    ("<main><article class='social'><p class='no-ads'>Text.<article class='comment'>Reply.</article></article></main>",
+     "Text."),
+    ("<aside><article><p>Teaser.</article></aside><p>Text.", "Text."),
     ("", ""), (None, ""), ("<p", ""), ("just text", "just text"), ("<![weird[ x ]]><p>ok</p>", "ok"),
 ]
 
