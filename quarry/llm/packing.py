@@ -12,6 +12,7 @@ tells each piece its place from its rank among the pieces of its length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -31,6 +32,7 @@ from quarry.session import checkpoint_dir
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+ADDED_TOKENS = "byte_bpe_50k.json"
 
 # How words are cut out of a text before byte pairs are merged, for this vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,15 +55,29 @@ def read_vocabulary(folder: str, name: str = VOCABULARY) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_added_tokens(folder: str, name: str = ADDED_TOKENS) -> dict[str, int]:
+    """Marks that are one token wherever a text holds them, such as <|endoftext|>."""
+    with open(os.path.join(folder, name), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class Tokenizer:
     """Token ids of whole texts, however long and whatever they hold."""
 
-    def __init__(self, vocabulary: dict[bytes, int]):
+    def __init__(self, vocabulary: dict[bytes, int], added: dict[str, int]):
+        self.added = added
+        self.marks = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
         self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=vocabulary, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        """Marks of special tokens are ordinary text."""
+        """Texts are cut at added tokens first; what lies between is tokenized on its own."""
+        ids = []
+        for i, part in enumerate(self.marks.split(text)):
+            ids += [self.added[part]] if i % 2 else self._encode_plain(part)
+        return ids
+
+    def _encode_plain(self, text: str) -> list[int]:
         ids, done = [], 0
         for run in LONG_SPACE.finditer(text):
             end = run.end() - (run.end() < len(text))
@@ -71,19 +87,19 @@ class Tokenizer:
         return ids + self.words.encode_ordinary(text[done:])
 
 
-def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], key: str = "doc_id",
+def token_pieces(docs: DataFrame, tokenizers: str, key: str = "doc_id",
                  text: str = "text", tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """key, piece, start, length, ids_crc32 for every piece of every document.
 
     A document is its text's token ids and an end mark. One longer than ``tokens`` is
     cut into pieces of that length, of which the first may be shorter. Null counts as
-    empty. Marks of special tokens in a text are ordinary text.
+    empty. ``tokenizers`` is the folder that holds the vocabulary and its added tokens.
     """
     prepare_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast((read_vocabulary(tokenizers), read_added_tokens(tokenizers)))
 
     def run(batches):
-        tokenizer = Tokenizer(shared.value)
+        tokenizer = Tokenizer(*shared.value)
         for batch in batches:
             rows, found = [], []
             for row, value in enumerate(batch.column(1).to_pylist()):
@@ -247,7 +263,7 @@ def _locate(ranked: DataFrame, columns: list[str]) -> DataFrame:
 def pack(docs: DataFrame, tokenizers: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Where each piece of each document lies: key, piece, start, length, ids_crc32,
     sequence_id, offset. ``tokenizers`` is the folder that holds the vocabulary."""
-    return pack_pieces(token_pieces(docs, read_vocabulary(tokenizers), key, text),
+    return pack_pieces(token_pieces(docs, tokenizers, key, text),
                        [key, "piece", "ids_crc32"])
 
 

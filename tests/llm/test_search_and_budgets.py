@@ -68,7 +68,6 @@ def test_packed_documents_round_trip(spark):
     docs = spark.createDataFrame([*enumerate(texts), (None, "no id")], "doc_id long, text string")
     packed = packing.pack(docs, folder).collect()
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     total = Counter()
     for r in packed:
         total[r["doc_id"]] += r["length"]
@@ -89,9 +88,9 @@ def test_packed_documents_round_trip(spark):
 def test_long_white_space_is_tokenized_like_any_other():
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    plain.encode_special_tokens = True
-    own = packing.Tokenizer(packing.read_vocabulary(folder))
-    for text in ("a" + " " * 1000 + "b", " " * 2000, "x" + "\n\u3000" * 900 + " y " + "\t" * 1500 + "é", " \n" * 999 + "<|endoftext|>"):
+    own = packing.Tokenizer(packing.read_vocabulary(folder), packing.read_added_tokens(folder))
+    for text in ("a" + " " * 1000 + "b", " " * 2000, "x" + "\n\u3000" * 900 + " y " + "\t" * 1500 + "é", " \n" * 999 + "<|endoftext|>",
+                 "a<|endoftext|>b", "a  <|endoftext|><|endoftext|>  b", "<|endoftext|", " " * 1200 + "<|endoftext|> "):
         assert own.encode(text) == plain.encode(text, add_special_tokens=False).ids
     # Far beyond the run that the word pattern alone can take.
     assert len(own.encode(" " * 3_000_000 + "b")) == len(own.encode(" " * 2_999_999)) + 1
