@@ -41,7 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep nine tenths of all tokens, chosen so that forms, languages and sources come
     as near to their target weights as the documents allow. None comes twice."""
-    return mixing.mix_forms(docs, budget_share=0.9, max_epochs=1).select(docs.columns)
+    measured = mixing.measure(docs, os.environ["TOKENIZER_DIR"])
+    return mixing.mix_forms(measured, budget_share=0.9, max_epochs=1).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ one order after the other if it may repeat them.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from functools import reduce
 
@@ -16,13 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.inputs import read_text_table, seeded_order
+from quarry.llm.packing import count_tokens
 from quarry.llm.textbatch import free_name
+from quarry.session import checkpoint_dir
 
 # Random order is cut into so many stretches for counting, so that no leaf is sorted whole.
 STRETCHES = 4096
 
-BYTES_PER_TOKEN = 4
-
 # A plan of up to so many leaves, some MB, goes to every executor, which saves moving the
 # texts; the planner decides about larger ones.
 BROADCAST_LEAVES = 50_000
@@ -65,11 +66,6 @@ def split_budget(capacity: Mapping[tuple, float], weights: Mapping[tuple, float]
     return share((), dict(capacity), budget) if capacity else {}
 
 
-def estimated_tokens(text: str) -> Column:
-    """About one token for every BYTES_PER_TOKEN bytes; at least one."""
-    return (F.coalesce(F.octet_length(text), F.lit(0)) / BYTES_PER_TOKEN + 1).cast("long")
-
-
 def mix(docs: DataFrame, levels: list[str], weights: Mapping[tuple, float], tokens: Column,
         budget_share: float, max_epochs: int = 1, key: str = "doc_id", seed: int = 5,
         epoch: str = "epoch") -> DataFrame:
@@ -126,15 +122,21 @@ def mix(docs: DataFrame, levels: list[str], weights: Mapping[tuple, float], toke
         .select(*docs.columns, epoch))
 
 
-def mix_forms(docs: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
-    """Mix documents by form, language and source. Texts from 4,000 bytes on are long."""
-    form = free_name(docs, "form")
-    docs = docs.withColumn(form, F.when(F.octet_length("text") >= 4000, "long").otherwise("short"))
-    return mix(docs, [form, "lang", "source"], WEIGHTS, estimated_tokens("text"),
-               budget_share, max_epochs).withColumnRenamed(form, "form")
+def measure(docs: DataFrame, tokenizers: str) -> DataFrame:
+    """``docs`` with their form and tokens. Texts from 4,000 bytes on are long."""
+    return count_tokens(docs, tokenizers).withColumn(
+        "form", F.when(F.octet_length("text") >= 4000, "long").otherwise("short"))
+
+
+def mix_forms(measured: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
+    """Mix measured documents by form, language and source."""
+    checkpoint_dir(measured.sparkSession)
+    # Mixing reads its input several times; tokens are counted once.
+    return mix(measured.checkpoint(), ["form", "lang", "source"], WEIGHTS, F.col("tokens"), budget_share, max_epochs)
 
 
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
-    """A mixture as large as the corpus, in which a document may come twice."""
-    mixed = mix_forms(read_text_table(spark, root, "documents"), budget_share=1.0, max_epochs=2)
-    return mixed.select("doc_id", "form", "lang", "source", estimated_tokens("text").alias("tokens"), "epoch")
+    """A mixture as large as the corpus, in which a document may come twice. TOKENIZER_DIR
+    holds the vocabulary that counts tokens."""
+    docs = measure(read_text_table(spark, root, "documents"), os.environ["TOKENIZER_DIR"])
+    return mix_forms(docs.select("doc_id", "form", "lang", "source", "tokens"), budget_share=1.0, max_epochs=2)

@@ -24,9 +24,10 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.inputs import read_text_table
-from quarry.llm.textbatch import prepare_workers
+from quarry.llm.textbatch import append_result, prepare_workers
 from quarry.session import checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
@@ -117,6 +118,18 @@ def token_pieces(docs: DataFrame, tokenizers: str, key: str = "doc_id",
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, {PIECE}")
 
 
+def count_tokens(docs: DataFrame, tokenizers: str, text: str = "text", into: str = "tokens") -> DataFrame:
+    """``docs`` with the number of token ids of each text, its end mark included."""
+    shared = docs.sparkSession.sparkContext.broadcast((read_vocabulary(tokenizers), read_added_tokens(tokenizers)))
+
+    def prepare():
+        tokenizer = Tokenizer(*shared.value)
+        return lambda batch: pa.array(
+            [len(tokenizer.encode(t.as_py() or "")) + 1 for t in batch.column(text)], pa.int64())
+
+    return append_result(docs, into, T.LongType(), prepare)
+
+
 def _fill(lengths: np.ndarray, price: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray]:
     """Knapsack: for every room up to ``tokens``, the length to place first for the
     highest total price (-1: leave one token free), and what room is left then."""

@@ -118,6 +118,18 @@ def test_mixture_meets_its_budgets(spark):
     assert mixing.mix(docs.limit(0), ["lang"], {}, F.lit(1).cast("long"), 1.0).count() == 0
 
 
+def test_mixture_counts_real_tokens(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = [None, "", "Straßenbahnhaltestelle, größer", "пример текста", "a<|endoftext|>b", "word " * 900]
+    docs = spark.createDataFrame([(i, t, "de", "s") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    found = mixing.mix_forms(mixing.measure(docs, folder), 1.0, 1).collect()
+    assert {r["doc_id"]: (r["tokens"], r["form"]) for r in found} == {
+        i: (len(plain.encode(t or "", add_special_tokens=False).ids) + 1, "long" if i == 5 else "short")
+        for i, t in enumerate(texts)}
+
+
 def test_captures_meet_the_lists_of_their_time(spark):
     day = lambda n: datetime(2026, 1, n)
     changes = spark.createDataFrame([
