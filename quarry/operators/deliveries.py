@@ -2,17 +2,17 @@
 
 A delivery is all rows with one ``delivered_at``. Whether it may load depends on
 the deliveries accepted before it, but only through log ids that several of them
-hold. So all waiting deliveries are checked together, in one pass, and only which
-of them share ids is decided in order. That list has at most one row per pair of
-deliveries, however many rows they hold.
+hold. So all waiting deliveries are checked together, in one pass, and only those that
+share ids are decided in rounds: a delivery loads once it is the earliest undecided one
+for all its ids, and rejects all later ones that hold any of them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from quarry.session import checkpoint_dir
 from quarry.sources import catalog
 
 _FAULTS = ["null_log_ids", "null_employee_ids", "orphan_employee_ids", "repeated_log_ids"]
@@ -38,25 +38,26 @@ def _checked_ids(deliveries: DataFrame, users: DataFrame, stored: DataFrame) ->
                     F.coalesce("stored", F.lit(False)).alias("stored")))
 
 
-def _accepted(checked: DataFrame) -> list:
-    """The deliveries to load: no row breaks a rule, and no accepted delivery before
-    them holds one of their ids."""
+def _accepted(checked: DataFrame) -> DataFrame:
+    """The ``delivered_at`` of deliveries to load: no row breaks a rule, and no accepted
+    delivery before them holds one of their ids."""
     faults = sum((F.col(c) for c in _FAULTS), F.col("stored").cast("long"))
-    sound = checked.groupBy("delivered_at").agg(F.sum(faults).alias("faults")).where("faults = 0")
-    sharing = (checked.join(sound, "delivered_at", "left_semi")
-               .groupBy("log_id").agg(F.collect_set("delivered_at").alias("holders"))
-               .where(F.size("holders") > 1)
-               .select("holders", F.explode("holders").alias("later"))
-               .select("later", F.explode("holders").alias("earlier"))
-               .where("earlier < later").distinct())
-    earlier: dict = {}
-    for row in sharing.collect():
-        earlier.setdefault(row["later"], set()).add(row["earlier"])
-    accepted: list = []
-    for row in sound.orderBy("delivered_at").collect():
-        if earlier.get(row["delivered_at"], set()).isdisjoint(accepted):
-            accepted.append(row["delivered_at"])
-    return accepted
+    sound = checked.groupBy("delivered_at").agg(F.sum(faults).alias("faults")).where("faults = 0").select("delivered_at")
+    sound = sound.checkpoint()
+    ids = checked.join(sound, "delivered_at", "left_semi").select("log_id", "delivered_at")
+    several = ids.groupBy("log_id").count().where("count > 1")
+    open_ = ids.join(several, "log_id", "left_semi").checkpoint()
+    accepted = sound.join(open_, "delivered_at", "left_anti")
+    while not open_.isEmpty():
+        first = open_.groupBy("log_id").agg(F.min("delivered_at").alias("first"))
+        held = open_.join(first, "log_id")
+        loads = (held.groupBy("delivered_at").agg(F.every(F.col("delivered_at") == F.col("first")).alias("loads"))
+                 .where("loads").select("delivered_at").checkpoint())
+        taken = open_.join(loads, "delivered_at", "left_semi").select("log_id")
+        decided = open_.join(taken, "log_id", "left_semi").select("delivered_at").distinct()
+        accepted = accepted.unionByName(loads)
+        open_ = open_.join(decided, "delivered_at", "left_anti").checkpoint()
+    return accepted.checkpoint()
 
 
 def load_deliveries(deliveries: DataFrame, users: DataFrame, table: str, folder: str) -> DataFrame:
@@ -74,9 +75,8 @@ def load_deliveries(deliveries: DataFrame, users: DataFrame, table: str, folder:
     spark = deliveries.sparkSession
     _checked_ids(deliveries, users, spark.table(table)).write.parquet(folder)
     checked = spark.read.parquet(folder)
-    accepted = spark.createDataFrame(
-        [(at,) for at in _accepted(checked)],
-        T.StructType([T.StructField("delivered_at", T.TimestampNTZType())]))
+    checkpoint_dir(spark)
+    accepted = _accepted(checked)
     catalog.insert_partial(deliveries.join(accepted, "delivered_at", "left_semi").drop("delivered_at"),
                            table, [c for c in deliveries.columns if c != "delivered_at"])
 

@@ -73,6 +73,6 @@ def number_scanned_rows(scan: DataFrame, name: str = "rn") -> DataFrame:
     before = Window.orderBy("arrival_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (scan.groupBy("arrival_file").agg(F.count(F.lit(1)).alias("_n"))
                .select("arrival_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
-    return (scan.join(offsets, "arrival_file")
+    return (scan.join(F.broadcast(offsets), "arrival_file")
             .withColumn(name, F.col("_before") + F.col("arrival_row") + 1)
             .drop("arrival_file", "arrival_row", "_before"))

@@ -3,11 +3,16 @@ the per-database report with advice groups, and statement renaming."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry import schemas
 from quarry.functions import str_replace
 from quarry.operators import relational as rel
+from quarry.operators.index_choice import advised_indexes, choose_indexes, column_bytes
+from quarry.operators.versions import latest_versions
 from quarry.sources.tables import read_table
 
 # The login database's id in the advice export.
@@ -68,7 +73,7 @@ STR_REPLACE_SQL = "SELECT index_handle, replace(statement, '].[', '.') AS name F
 def _bare_table(name) -> Column:
     """A table name without schema, brackets, semicolon and blanks, in lower case."""
     last = F.element_at(F.split(name, r"\."), -1)
-    return F.lower(F.regexp_replace(last, r"[\[\];]|^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(F.regexp_replace(last, r"[\[\];]", ""), r"^\s+|\s+$", ""))
 
 
 def index_advice_priority(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +85,8 @@ def index_advice_priority(spark: SparkSession, root: str) -> DataFrame:
     source = _bare_table(F.regexp_extract("statement", r"(?i)(?:^|\s)from\s+(\S+)", 1)).alias("table_name")
     # The table is cut out at the scan, so long statements are never shuffled.
     reads = (read_table(spark, root, "rpc_events")
-             .select("event_id", "database_id", source, "query_hash", "duration_ms").distinct()
+             .select("event_id", "database_id", source, "query_hash", "duration_ms")
+             .join(advice, table, "left_semi").distinct()
              .groupBy(*table, "query_hash").agg(F.count(F.lit(1)).alias("n"), F.sum("duration_ms").alias("ms"))
              .groupBy(*table).agg(F.count(F.lit(1)).alias("queries"), F.sum("n").alias("executions"),
                                   F.sum("ms").alias("total_ms")))
@@ -94,15 +100,30 @@ def index_advice_priority(spark: SparkSession, root: str) -> DataFrame:
 INDEX_ADVICE_PRIORITY_SQL = r"""
 WITH a AS (
   SELECT database_id, count(*) AS advice,
-         lower(regexp_replace(split_part(statement, '.', -1), '[\[\];]|^\s+|\s+$', '', 'g')) AS table_name
+         lower(trim(regexp_replace(split_part(statement, '.', -1), '[\[\];]', '', 'g'), E' \t\n\r')) AS table_name
   FROM index_advice GROUP BY ALL),
 e AS (
   SELECT database_id, query_hash, duration_ms,
          lower(regexp_replace(split_part(regexp_extract(statement, '(?i)(?:^|\s)from\s+(\S+)', 1), '.', -1),
-                              '[\[\];]|^\s+|\s+$', '', 'g')) AS table_name
+                              '[\[\];]', '', 'g')) AS table_name
   FROM (SELECT DISTINCT * FROM rpc_events))
 SELECT a.database_id, a.table_name, advice, count(DISTINCT query_hash) AS queries,
        count(query_hash) AS executions, CAST(coalesce(sum(duration_ms), 0) AS DECIMAL(28, 2)) AS total_ms
 FROM a LEFT JOIN e ON a.database_id = e.database_id AND a.table_name = e.table_name
 GROUP BY a.database_id, a.table_name, advice ORDER BY total_ms DESC, a.database_id, a.table_name
 """
+
+
+def index_selection(spark: SparkSession, root: str, database_id: int = LOGIN_DATABASE_ID) -> DataFrame:
+    """The advised indexes of the login tables in the order to build them, with the advice
+    each one serves and the bytes needed up to there."""
+    tables = {"employee": read_table(spark, root, "employee"),
+              "employee_log": latest_versions(read_table(spark, root, "employee_log"))}
+    names = F.create_map(*(F.lit(x) for t in tables for x in (f"[LoginApp].[dbo].[{t}]", t)))
+    columns = F.create_map(*(x for t in tables for x in (
+        F.lit(t), F.array(*(F.lit(c) for c in schemas.TABLES[t].names)))))
+    advice = (read_table(spark, root, "index_advice").where(F.col("database_id") == database_id)
+              .select(F.element_at(names, F.col("statement")).alias("table_name"), "columns")
+              .where("table_name is not null"))
+    sizes = reduce(DataFrame.unionByName, (column_bytes(df, name) for name, df in tables.items()))
+    return choose_indexes(advised_indexes(advice, F.element_at(columns, F.col("table_name"))), sizes)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.operators import constraints as cons
+from quarry.operators.copy_upkeep import NarrowCopy, daily_changes, is_changed, is_new
 from quarry.operators.deliveries import load_deliveries
-from quarry.operators.layout import bucket_count, lookup, same_multiset, write_covering_copy
+from quarry.operators.layout import bucket_count, bucket_id, lookup, same_multiset, write_covering_copy
 from quarry.operators.versions import latest_versions, merge_versions, version_history
 from quarry.plans.login import CURRENT_LOG_SQL, current_log
-from quarry.session import RunSpace, input_bytes, new_run_folder
+from quarry.session import RunSpace, input_bytes
 from quarry.sources import catalog
 from quarry.sources.tables import read_table, table_path
 
@@ -164,25 +165,38 @@ def login_delivery_load(spark: SparkSession, root: str) -> DataFrame:
                            read_table(spark, root, "employee"), table, space.path("checked"))
 
 
-def upsert_current_log(batch: DataFrame, table: str) -> DataFrame:
+# Table property with the number of buckets that the current log is stored in.
+BUCKETS_PROPERTY = "quarry.buckets"
+
+
+def upsert_current_log(batch: DataFrame, table: str, buckets: int = 16) -> DataFrame:
     """Merge a batch of log versions into the current log table ``table``.
 
-    Every merge writes a new folder, and the table points to it only once the
-    write has committed. A merge that stops on the way leaves the table as it
-    was; merging is idempotent, so a rerun gives the same table.
+    The table is stored in buckets of log_id, ``buckets`` of them if this call makes it,
+    and only those that the batch touches are written anew. Each bucket points to its new
+    files once all of them are written. A merge that stops on the way leaves whole
+    buckets, old or new; merging is idempotent, so a rerun gives the same table. Outdated
+    files stay in the table's database until that is dropped, for readers that started
+    before.
     """
     spark = batch.sparkSession
-    shaped = batch.select(*schemas.EMPLOYEE_LOG.names)
-    exists = catalog.table_exists(spark, table)
-    merged = merge_versions(spark.table(table), shaped) if exists else latest_versions(shaped)
-    folder = new_run_folder(spark, "employee_log_current")
-    merged.write.parquet(folder)
-    if exists:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(table)
+    database, name = table.replace("`", "").split(".")
+    if catalog.table_exists(spark, table):
+        buckets = int(catalog.table_properties(spark, table)[BUCKETS_PROPERTY])
     else:
-        spark.catalog.createTable(table, path=folder, source="parquet", schema=merged.schema)
-    return spark.table(table)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.EMPLOYEE_LOG)
+        spark.sql(f"CREATE TABLE {table} ({columns}, bucket INT) USING parquet PARTITIONED BY (bucket) "
+                  f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
+    shaped = batch.select(*schemas.EMPLOYEE_LOG.names, bucket_id("log_id", buckets).alias("bucket"))
+    touched = [r[0] for r in shaped.select("bucket").distinct().collect()]
+    stored = spark.table(table).where(F.col("bucket").isin(touched))
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/{name}_{uuid.uuid4().hex[:12]}"
+    merge_versions(stored, shaped).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+    for bucket in touched:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (bucket = {bucket})")
+        spark.sql(f"ALTER TABLE {table} PARTITION (bucket = {bucket}) SET LOCATION '{folder}/bucket={bucket}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table).drop("bucket")
 
 
 def login_log_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -377,3 +391,58 @@ SELECT log_id, row_number() OVER w AS version, employee_id, last_login, notes,
 FROM (SELECT DISTINCT * FROM employee_log)
 WINDOW w AS (PARTITION BY log_id ORDER BY modified_date NULLS FIRST)
 """
+
+
+# Days after which buckets of the narrow copy with outdated rows are rewritten.
+TIDY_DAYS = 10
+
+
+class CopyMismatch(RuntimeError):
+    """The kept copy differs from one made anew."""
+
+
+def narrow_copy_upkeep(spark: SparkSession, root: str, tidy_days: int = TIDY_DAYS) -> DataFrame:
+    """Keep the narrow copy of the login log up to date, day by day, and report for each day
+    the rows that were new, changed and unchanged, and how many the copy's files took.
+
+    Fails if the kept copy differs from one made anew.
+    """
+    space = RunSpace(spark, "narrow_copy_upkeep")
+    log = read_table(spark, root, "employee_log")
+    changes_path = space.path("changes")
+    (daily_changes(log, COPY_COLUMNS).hint("rebalance", "day").write.partitionBy("day").parquet(changes_path))
+    changes = spark.read.parquet(changes_path)
+    days = (changes.groupBy("day").agg(F.count_if(is_new()).alias("inserted"), F.count_if(is_changed()).alias("changed"),
+                                       F.count("*").alias("versions")).orderBy("day").collect())
+    copy = NarrowCopy(space, log.select(*COPY_COLUMNS).schema, "employee_id", buckets=_copy_buckets(spark, root))
+    report, copy_rows = [], 0
+    for number, day in enumerate(days, 1):
+        written = copy.apply(changes.where(F.col("day") == day["day"]))
+        if number % tidy_days == 0:
+            written += copy.tidy()
+        copy_rows += day["inserted"]
+        report.append((day["day"], day["inserted"], day["changed"], day["versions"] - day["inserted"] - day["changed"],
+                       copy_rows, written))
+    if not same_multiset(copy.read(), current_log(spark, root).select(*COPY_COLUMNS)):
+        raise CopyMismatch("the kept copy of the login log differs from a new one")
+    return spark.createDataFrame(report, "day date, inserted long, changed long, unchanged long, copy_rows long, "
+                                         "rows_written long")
+
+
+NARROW_COPY_UPKEEP_SQL = """
+WITH v AS (SELECT DISTINCT *, CAST(coalesce(modified_date, created_date) AS DATE) AS day FROM employee_log),
+days AS (SELECT DISTINCT log_id, day FROM v),
+current_rows AS (
+  SELECT d.log_id, d.day, v.employee_id, v.last_login, v.notes
+  FROM days d JOIN v ON v.log_id = d.log_id AND v.day <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.log_id, d.day ORDER BY v.modified_date DESC NULLS LAST) = 1),
+steps AS (
+  SELECT day, row_number() OVER w = 1 AS is_new,
+         employee_id IS DISTINCT FROM lag(employee_id) OVER w OR last_login IS DISTINCT FROM lag(last_login) OVER w
+         OR notes IS DISTINCT FROM lag(notes) OVER w AS differs
+  FROM current_rows WINDOW w AS (PARTITION BY log_id ORDER BY day))
+SELECT day, count(*) FILTER (is_new) AS inserted, count(*) FILTER (NOT is_new AND differs) AS changed,
+       count(*) FILTER (NOT is_new AND NOT differs) AS unchanged,
+       CAST(sum(count(*) FILTER (is_new)) OVER (ORDER BY day) AS BIGINT) AS copy_rows
+FROM steps GROUP BY day
+"""

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import cast_decimal
-from quarry.operators import workload
+from quarry.operators import change_points as changes
+from quarry.operators import overlaps, workload
 from quarry.operators.relational import exists, text_equals
+from quarry.operators.replay import proportional_draws
 from quarry.sources.tables import read_table, with_arrival_order
 
 # When the lookup's index was added in the recorded workload.
@@ -290,3 +292,44 @@ levels AS (
 SELECT database_id, CAST(moment AS DATE) AS day, max(n) AS peak_calls, arg_min(moment, (-n, moment)) AS peak_at
 FROM levels GROUP BY database_id, CAST(moment AS DATE)
 """
+
+
+def change_points(spark: SparkSession, root: str) -> DataFrame:
+    """When each traced query became slower or faster, with its calls on both sides."""
+    return changes.change_points(_events(spark, root))
+
+
+def overlapping_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of queries that ran at the same time, and for how long."""
+    return overlaps.overlapping_queries(_events(spark, root))
+
+
+OVERLAPPING_QUERIES_SQL = """
+WITH calls AS (
+  SELECT query_hash AS q, epoch_us(ts) - CAST(duration_ms * 1000 AS BIGINT) AS s, epoch_us(ts) AS e
+  FROM (SELECT DISTINCT event_id, query_hash, ts, duration_ms FROM rpc_events) WHERE duration_ms > 0),
+steps AS (
+  SELECT q, moment, sum(step) AS step FROM (
+    SELECT q, s AS moment, 1 AS step FROM calls UNION ALL SELECT q, e, -1 FROM calls) GROUP BY q, moment),
+levels AS (
+  SELECT q, moment AS s, lead(moment) OVER w AS e, sum(step) OVER w AS n FROM steps
+  WINDOW w AS (PARTITION BY q ORDER BY moment)),
+running AS (SELECT q, sum(e - s) AS total FROM levels WHERE n > 0 GROUP BY q),
+times AS (
+  SELECT a.q AS query_a, b.q AS query_b, sum(least(a.e, b.e) - greatest(a.s, b.s)) AS us
+  FROM levels a JOIN levels b ON a.q < b.q AND a.s < b.e AND b.s < a.e WHERE a.n > 0 AND b.n > 0 GROUP BY ALL
+  UNION ALL
+  SELECT q, q, sum(e - s) FROM levels WHERE n > 1 GROUP BY q)
+SELECT query_a, query_b, CAST(us / 1000 AS DECIMAL(28, 3)) AS together_ms,
+       us / a.total AS share_a, us / b.total AS share_b
+FROM times JOIN running a ON a.q = query_a JOIN running b ON b.q = query_b
+"""
+
+
+def replay_sample(spark: SparkSession, root: str, n: int = 2500, seed: int = 7) -> DataFrame:
+    """``n`` user ids for a stress test of the login lookup, in the proportions of real calls."""
+    calls = workload.distinct_events(workload.of_query(_events(spark, root), None), "parameter")
+    digits = F.regexp_extract(F.trim("parameter"), r"^(?:@EmployeeId=)?([0-9]{1,18})\z", 1)
+    counts = (calls.select(F.nullif(digits, F.lit("")).cast("long").alias("employee_id"))
+              .where("employee_id is not null").groupBy("employee_id").agg(F.count("*").alias("calls")))
+    return proportional_draws(counts, "employee_id", n, seed)

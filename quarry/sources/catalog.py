@@ -50,10 +50,13 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType,
     return spark.table(name)
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
 def required_columns(spark: SparkSession, name: str) -> list[str]:
     """Columns declared NOT NULL on a table made by ``create_table``."""
-    props = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    value = props.get(NOT_NULL_PROPERTY, "")
+    value = table_properties(spark, name).get(NOT_NULL_PROPERTY, "")
     return [c for c in value.split(",") if c]
 
 

@@ -81,6 +81,29 @@ def test_rejected_delivery_leaves_its_ids_free(spark, space):
     assert not any(r[1] for r in again.values())
 
 
+def test_many_deliveries_of_one_id(spark, space):
+    # Made-up deliveries: all share id 1; every second one also has an id of its own.
+    at = lambda n: dt.datetime(2027, 2, 1) + dt.timedelta(minutes=n)
+    rows = [(at(n), i, 7, None, None, at(0)) for n in range(2000) for i in ([1, 10 + n] if n % 2 else [1])]
+    table = space.table("log")
+    catalog.create_table(spark, table, schemas.EMPLOYEE_LOG)
+    report = load_deliveries(spark.createDataFrame(rows, schemas.LOG_DELIVERIES),
+                             spark.createDataFrame([(7,)], "id long"), table, space.path("checked"))
+    assert [r["delivered_at"] for r in report.where("accepted").collect()] == [at(0)]
+    assert report.where("stored_log_ids = 1").count() == 1999 and spark.table(table).count() == 1
+
+
+def test_chain_of_shared_ids(spark, space):
+    # Made-up deliveries: each shares one id with the next, so every second one loads.
+    at = lambda n: dt.datetime(2027, 2, 1) + dt.timedelta(minutes=n)
+    deliveries = spark.createDataFrame([(at(n), i, 7, None, None, at(0)) for n in range(7) for i in (n, n + 1)],
+                                       schemas.LOG_DELIVERIES)
+    table = space.table("log")
+    catalog.create_table(spark, table, schemas.EMPLOYEE_LOG)
+    got = check_load(deliveries, spark.createDataFrame([(7,)], "id long"), table, space.path("checked"))
+    assert [r[1] for _, r in sorted(got.items())] == [n % 2 == 0 for n in range(7)]
+
+
 def test_no_deliveries_change_nothing(spark, space):
     table = space.table("log")
     catalog.create_table(spark, table, schemas.EMPLOYEE_LOG)

@@ -135,6 +135,21 @@ def test_upsert_that_stops_on_the_way_loses_nothing(spark, space):
         assert sorted(r.log_id for r in spark.table(table).collect()) == [1, 2, 3]
 
 
+def test_upsert_writes_only_the_buckets_it_touches(spark, tiny):
+    space = RunSpace(spark, "buckets")
+    table, log = space.table("current"), read_table(spark, tiny, "employee_log")
+    login_loading.upsert_current_log(log, table, buckets=8)
+    files = lambda: {tuple(r) for r in spark.table(table).select("bucket", F.input_file_name()).distinct().collect()}
+    before = files()
+    one = log.limit(1).withColumn("modified_date", F.lit("2030-01-01").cast("timestamp_ntz"))
+    merged = login_loading.upsert_current_log(one, table)
+    assert merged.where("year(modified_date) = 2030").count() == 1
+    changed = {b for b, _ in before ^ files()}
+    assert len({b for b, _ in before}) == 8 and len(changed) == 1
+    space.close()
+    assert not path_exists(spark, space.folder)
+
+
 def test_scanned_rows_are_numbered_alike_under_any_split(spark, tmp_path):
     path = str(tmp_path / "rows")
     spark.range(60_000).repartition(3).write.option("parquet.block.size", 50_000).parquet(path)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from quarry.plans import advice, login, login_loading, star, trace, users, warehouse
-from quarry.streaming import capture, stats, upsert
+from quarry.streaming import capture, sessions, stats, upsert
 from tests.oracle import check, duck
 
 # (job, reference SQL, rows must come in the SQL's order)
@@ -75,6 +75,8 @@ CASES = {
                                 warehouse.PRODUCT_DIMENSION_BUILD_SQL, False),
     "customer_retention": (star.customer_retention, star.CUSTOMER_RETENTION_SQL, False),
     "index_advice_priority": (advice.index_advice_priority, advice.INDEX_ADVICE_PRIORITY_SQL, True),
+    "call_sessions": (sessions.call_sessions, sessions.CALL_SESSIONS_SQL, False),
+    "overlapping_queries": (trace.overlapping_queries, trace.OVERLAPPING_QUERIES_SQL, False),
     "timeout_profile": (trace.timeout_profile, trace.TIMEOUT_PROFILE_SQL, False),
     "shared_user_names": (users.shared_user_names, users.SHARED_USER_NAMES_SQL, False),
     "version_histogram": (login_loading.version_histogram, login_loading.VERSION_HISTOGRAM_SQL, False),

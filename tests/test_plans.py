@@ -78,3 +78,16 @@ def test_top_customers_limit_before_the_shuffle(spark, tiny):
 def test_current_log_drops_superseded_versions_before_the_shuffle(spark, tiny):
     plan = formatted(login.current_log(spark, tiny))
     assert "WindowGroupLimit" in plan
+
+
+def test_numbering_never_shuffles_the_table(spark, tiny):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    try:
+        plan = formatted(warehouse.row_number_unordered(spark, tiny))
+    finally:
+        for key in limits:
+            spark.conf.unset(key)
+    shuffled = [b for b in plan.split("\n\n") if re.search(r"\) (Shuffle)?Exchange", b)]
+    assert shuffled and not any("product_name" in b for b in shuffled)
