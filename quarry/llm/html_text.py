@@ -3,8 +3,8 @@
 Parser events cut a page into lines, one for each block of text. Article text has many
 characters and few tags. The ratio of both is smoothed over neighbouring lines, and lines
 above the threshold between the two clusters of ratios mark the page elements that hold
-the article. All text directly in these elements is kept, short lines too. Where the page
-itself names its article, all of that is kept and no ratio decides.
+the article. All text directly in these elements is kept, short lines too. An element that
+the page itself names its article counts as one: it is kept whole or not at all.
 """
 
 from __future__ import annotations
@@ -25,11 +25,16 @@ from quarry.llm.textbatch import append_result
 LEFT_OUT = frozenset("head title script style noscript template nav header footer aside form button "
                      "select textarea iframe object svg math menu dialog canvas audio video".split())
 
-# Whole class names, ids and roles that mark such elements.
-MARKS = re.compile(r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|"
-                   r"cookies?|disqus|footer|gdpr|hidden|masthead|menu|modal|nav|navbar|navigation|"
-                   r"newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|"
-                   r"sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|\s)", re.I)
+# Class names, ids and roles that mark such elements.
+MARKS = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|"
+                   r"hidden|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|"
+                   r"related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget", re.I)
+
+# Those that also count as a part of a class name, as in comment-list, and parts that only
+# say how a page is laid out, as in no-sidebar or comments-open.
+PART_MARKS = re.compile(r"ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|gdpr|newsletter|notices?|"
+                        r"pagination|promo\w*|related|replies|share|sharing|sidebar|sponsor\w*|subscribe", re.I)
+STATES = frozenset("no not has with without is open closed enabled disabled".split())
 
 # Why an element's text is left out: by a name, which an article inside overrules, or for good.
 BY_NAME, FOR_GOOD = 1, 2
@@ -46,8 +51,23 @@ TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption
 SMOOTHING = 1.0
 
 
+def _is_marked(attribute: str, value: str | None) -> bool:
+    """Whether an attribute names the element as one that holds no article text."""
+    if attribute not in ("class", "id", "role") or not value:
+        return False
+    for name in value.split():
+        parts = re.split("[-_]+", name)
+        if MARKS.fullmatch(name) or attribute == "class" and STATES.isdisjoint(p.lower() for p in parts) and any(
+                map(PART_MARKS.fullmatch, parts)):
+            return True
+    return False
+
+
 class PageLines(HTMLParser):
-    """Collects lines: text, number of tags, the element that holds it, in an article or not."""
+    """Collects lines: text, number of tags, the element that holds it, in an article or not.
+
+    All lines of an article are held by the article itself.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -83,10 +103,9 @@ class PageLines(HTMLParser):
         elif tag in ("article", "main") and article != "article":
             # Names never hide the article. Those inside another one are comments or teasers.
             left_out = left_out if article or left_out == FOR_GOOD else 0
-        elif not left_out and tag != "body" and any(
-                name in ("class", "id", "role") and value and MARKS.search(value) for name, value in attrs):
+        elif not left_out and tag != "body" and any(_is_marked(name, value) for name, value in attrs):
             left_out = BY_NAME
-        if tag not in TEXT_BLOCKS:
+        if tag not in TEXT_BLOCKS and not article:
             self.elements += 1
             element = self.elements
         if tag == "article" or tag == "main" and not article:
@@ -149,20 +168,23 @@ def main_text(html: str | None) -> str:
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
-    article = [text for text, _, _, inside in parser.lines if inside]
-    if article:
-        return "\n".join(article)
     lines = parser.lines
     if not lines:
         return ""
     ratio = _smooth(np.array([len(text) / max(1, tags) for text, tags, _, _ in lines]), SMOOTHING)
     cut = _threshold(ratio)
-    chosen = {element for (_, _, element, _), r in zip(lines, ratio) if r >= cut}
-    return "\n".join(text for text, _, element, _ in lines if element in chosen)
+    # Where the threshold lets a named article through, text outside of it isn't the article.
+    chosen = [(element, article) for (_, _, element, article), r in zip(lines, ratio) if r >= cut]
+    articles = {element for element, article in chosen if article}
+    kept = articles or {element for element, _ in chosen}
+    return "\n".join(text for text, _, element, _ in lines if element in kept)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", into: str = "main_text") -> DataFrame:
-    """``pages`` with the main text of each page; empty for null, empty and textless pages."""
+    """``pages`` with the main text of each page; empty for null, empty and textless pages.
+
+    Pages are parsed one by one and whole, however long; repeated rows each get their text.
+    """
 
     def prepare():
         return lambda batch: pa.array([main_text(h.as_py()) for h in batch.column(html)], pa.string())

@@ -4,7 +4,8 @@ Documents hang in a tree, such as domain, language and source. The budget is han
 by the weights of each node's children. A child that hasn't enough text leaves its
 shortage to its siblings; only what a whole family can't take goes to the families
 above. Each leaf then gives a prefix, in tokens, of its documents in seeded random order,
-one order after the other if it may repeat them.
+one order after the other if it may repeat them. Documents are taken whole, so a prefix is a
+little too short or too long; the next leaves, siblings first, make up for it.
 """
 
 from __future__ import annotations
@@ -24,10 +25,6 @@ from quarry.session import checkpoint_dir
 # Random order is cut into so many stretches for counting, so that no leaf is sorted whole.
 STRETCHES = 4096
 
-# A plan of up to so many leaves, some MB, goes to every executor, which saves moving the
-# texts; the planner decides about larger ones.
-BROADCAST_LEAVES = 50_000
-
 # Target shares of the children of each node; those not named weigh 1.
 WEIGHTS = {("long",): 0.5, ("short",): 0.5,
            **{(form, lang): weight for form in ("long", "short")
@@ -72,8 +69,9 @@ def mix(docs: DataFrame, levels: list[str], weights: Mapping[tuple, float], toke
     """The documents of the mixture, each with the ``epoch`` (from 0) it is read in.
 
     The budget is ``budget_share`` of all tokens; ``tokens`` counts those of a document.
-    A document may come up to ``max_epochs`` times. A leaf's prefix ends before the
-    document that would exceed its budget. Null is a value of its own in every level.
+    A document may come up to ``max_epochs`` times. A leaf's prefix ends before or after
+    the document that would exceed its budget, whichever brings all leaves up to this one
+    nearer to their budgets. Null is a value of its own in every level.
     Rows with equal keys are taken or left together. A column named like ``epoch`` is
     replaced.
     """
@@ -84,22 +82,21 @@ def mix(docs: DataFrame, levels: list[str], weights: Mapping[tuple, float], toke
     budgets = split_budget({p: n * max_epochs for p, n in sizes.items()}, weights,
                            budget_share * sum(sizes.values()))
     names = [free_name(docs, f"leaf_{i}") for i in range(len(levels))]
-    whole, rest, last = (free_name(docs, n) for n in ("whole_epochs", "rest_tokens", "last_place"))
+    whole, rest, last, n = (free_name(docs, c) for c in ("whole_epochs", "rest_tokens", "last_place", "n"))
     types = ", ".join(f"`{n}` {docs.schema[c].dataType.simpleString()}" for n, c in zip(names, levels))
-    plan = spark.createDataFrame(
-        [(*path, int(budget / sizes[path] + 1e-9), budget - int(budget / sizes[path] + 1e-9) * sizes[path])
-         for path, budget in budgets.items()], f"{types}, `{whole}` int, `{rest}` double")
+    shares = [(path, int(budget / sizes[path] + 1e-9), budget) for path, budget in budgets.items()]
+    shares = [(*path, epochs, budget - epochs * sizes[path]) for path, epochs, budget in shares]
+    plan = spark.createDataFrame(shares, f"{types}, `{whole}` int, `{rest}` double")
 
     def with_leaf(df: DataFrame, table: DataFrame) -> DataFrame:
         same = [df[c].eqNullSafe(table[n]) for c, n in zip(levels, names)]
-        return df.join(F.broadcast(table) if len(sizes) <= BROADCAST_LEAVES else table,
-                       reduce(Column.__and__, same))
+        return df.join(table, reduce(Column.__and__, same))
 
     # The place of a document in the epoch that its leaf reads in part.
     place = F.coalesce(seeded_order(F.struct(F.col(key), F.col(whole)), seed), F.lit(0))
     stretch = F.shiftright(place, 64 - STRETCHES.bit_length() + 1)
-    placed = with_leaf(docs.select(key, *levels, tokens.alias("n")), plan).select(
-        *names, rest, "n", place.alias("place"), stretch.alias("stretch"))
+    placed = with_leaf(docs.select(key, *levels, tokens.alias(n)), plan).select(
+        *names, rest, F.col(n).alias("n"), place.alias("place"), stretch.alias("stretch"))
     leaves = Window.partitionBy(*names)
     full = (placed.groupBy(*names, rest, "stretch").agg(F.sum("n").alias("n"))
             .withColumn("upto", F.sum("n").over(leaves.orderBy("stretch")))
@@ -111,10 +108,10 @@ def mix(docs: DataFrame, levels: list[str], weights: Mapping[tuple, float], toke
                                    & (F.col("p.stretch") == F.col("f.cut.stretch")))
             .select("p.*", "f.cut.before")
             .withColumn("upto", F.col("before") + F.sum("n").over(leaves.orderBy("place")))
-            .where(F.col("upto") > F.col(rest)).groupBy(*names).agg(F.min("place").alias(last)))
-    ends = {tuple(r[:-1]): r[-1] for r in ends.collect()}
-    plan = spark.createDataFrame([(*r[:-1], ends.get(tuple(r[:-2]))) for r in plan.collect()],
-                                 f"{types}, `{whole}` int, `{last}` long")
+            .where(F.col("upto") > F.col(rest)).groupBy(*names)
+            .agg(F.min(F.struct("place", (F.col("upto") - F.col("n")).alias("before"), "n")).alias("end")))
+    ends = _whole_documents(shares, {tuple(r[:-1]): r[-1] for r in ends.collect()}, max_epochs)
+    plan = spark.createDataFrame([(*r[:-1], ends.get(r[:-2])) for r in shares], f"{types}, `{whole}` int, `{last}` long")
     # No end: the last epoch is read whole, which happens when nothing of it is left over.
     times = F.col(whole) + F.when(place < F.col(last), 1).otherwise(0)
     return (with_leaf(docs, plan).withColumn(epoch, F.explode(
@@ -122,6 +119,24 @@ def mix(docs: DataFrame, levels: list[str], weights: Mapping[tuple, float], toke
         .select(*docs.columns, epoch))
 
 
+def _whole_documents(shares: list[tuple], ends: Mapping[tuple, tuple], max_epochs: int) -> dict[tuple, int]:
+    """The place before which each leaf's prefix ends.
+
+    ``shares`` has a leaf's path, whole epochs and the tokens of its last one; ``ends`` the
+    place and size of the document that exceeds them and the tokens before it. Leaves come
+    family by family, so what one lacks goes to its siblings first, then to other families.
+    """
+    found, owed = {}, 0.0
+    for *path, epochs, tokens in shares:
+        if end := ends.get(tuple(path)):
+            place, before, size = end
+            owed += tokens - before
+            taken = epochs < max_epochs and abs(owed - size) < abs(owed)
+            owed -= size * taken
+            found[tuple(path)] = place + taken
+    return found
+
+
 def measure(docs: DataFrame, tokenizers: str) -> DataFrame:
     """``docs`` with their form and tokens. Texts from 4,000 bytes on are long."""
     return count_tokens(docs, tokenizers).withColumn(

@@ -4,9 +4,9 @@ How many pieces of each length there are decides the packing, so it is planned o
 the histogram of lengths, which has no more entries than a sequence has tokens. The
 linear program over configurations (sets of lengths that fit one sequence) is solved
 by multiplicative weights: lengths that lag behind gain price, those ahead lose some,
-and a knapsack finds the dearest configurations. What is left after rounding goes
-best-fit into the sequences with room. The plan then
-tells each piece its place from its rank among the pieces of its length.
+and a knapsack finds the dearest configurations. Rounding keeps those that fill a sequence
+to the last token; what is left goes best-fit into further ones. The plan then tells each
+piece its place from its rank among the pieces of its length.
 """
 
 from __future__ import annotations
@@ -197,26 +197,19 @@ def plan_sequences(histogram: dict[int, int], tokens: int = SEQUENCE_TOKENS,
                    rounds: int = ROUNDS) -> list[tuple[dict[int, int], int]]:
     """Configurations (length: times) and how many sequences use each.
 
-    All pieces of the histogram get a place, each once. Where rounding costs more than
-    the linear program gains, as with few pieces, best-fit alone makes the plan.
+    All pieces of the histogram get a place, each once.
     """
     lengths = np.array(sorted(n for n in histogram if histogram[n] > 0), np.int64)
-    total = np.array([histogram[int(n)] for n in lengths], np.int64)
-    plans = []
-    for own_rounds in (rounds, 0) if len(lengths) else ():
-        left = total.copy()
-        groups: dict[int, list] = defaultdict(list)  # room left: (configuration, sequences)
-        for own, n in _configurations(lengths, total, tokens, own_rounds) if own_rounds else ():
-            while n and (own := {i: min(times, int(left[i])) for i, times in own.items() if left[i]}):
-                use = min(n, *(int(left[i]) // times for i, times in own.items()))
-                for i, times in own.items():
-                    left[i] -= use * times
-                groups[tokens - sum(int(lengths[i]) * times for i, times in own.items())].append(
-                    ({int(lengths[i]): times for i, times in own.items()}, use))
-                n -= use
-        _best_fit(lengths, left, groups, tokens)
-        plans.append([(own, n) for same in groups.values() for own, n in same])
-    return min(plans, key=lambda plan: sum(n for _, n in plan), default=[])
+    left = np.array([histogram[int(n)] for n in lengths], np.int64)
+    groups: dict[int, list] = defaultdict(list)  # room left: (configuration, sequences)
+    for own, n in _configurations(lengths, left.copy(), tokens, rounds) if len(lengths) else ():
+        use = min(n, *(int(left[i]) // times for i, times in own.items()))
+        if use and sum(int(lengths[i]) * times for i, times in own.items()) == tokens:
+            for i, times in own.items():
+                left[i] -= use * times
+            groups[0].append(({int(lengths[i]): times for i, times in own.items()}, use))
+    _best_fit(lengths, left, groups, tokens)
+    return [(own, n) for same in groups.values() for own, n in same]
 
 
 def _places(plan: list[tuple[dict[int, int], int]]) -> pd.DataFrame:

@@ -228,17 +228,16 @@ def _kept_rows(texts: Texts, data: np.ndarray, offsets: np.ndarray, rows: np.nda
 RESULT = T.StructType([
     *(T.StructField(n, T.LongType()) for n in
       ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-    T.StructField("base_failed", T.BooleanType()), T.StructField("kept", T.BooleanType()),
-    T.StructField("failed_rule", T.StringType())])
+    T.StructField("base_failed", T.BooleanType()), T.StructField("kept", T.BooleanType())])
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...], text: str = "text",
                 into: str = "quality", least_words: int = 10,
                 most_repeated: float = 0.2) -> DataFrame:
-    """``docs`` with the struct ``into``: counts, base_failed, kept, failed_rule.
+    """``docs`` with the struct ``into``: counts, base_failed and kept.
 
     A text with fewer than ``least_words`` words, or more than ``most_repeated`` of its
-    words in repeated runs, fails before the cascade (``failed_rule`` is ``base``);
+    words in repeated runs, fails before the cascade (``base_failed``);
     null and empty texts do too. The others pass the rules in the order given and stop
     at the first that rejects them. Repeated rows get equal results.
     """
@@ -246,29 +245,25 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...], text: str = "text",
 
     def prepare():
         def compute(batch: pa.RecordBatch) -> pa.Array:
-            counts, failed = [], np.full(batch.num_rows, None, object)
+            counts, base_failed, kept = [], np.zeros(batch.num_rows, bool), np.zeros(batch.num_rows, bool)
             for start, end, texts in _texts(batch.column(text)):
                 repeated = n_repeat_words(texts)
                 counts.append(np.stack([texts.n_words, word_chars(texts), n_symbols(texts),
                                         n_dup_lines(texts), repeated]))
-                own = failed[start:end]
-                own[(texts.n_words < least_words)
-                    | (1000 * repeated > per_mille * texts.n_words)] = "base"
-                alive = np.flatnonzero([f is None for f in own])
+                base_failed[start:end] = ((texts.n_words < least_words)
+                                          | (1000 * repeated > per_mille * texts.n_words))
+                alive = np.flatnonzero(~base_failed[start:end])
                 left = texts
                 for rule in rules:
                     if len(alive) < left.n:
                         left = _kept_rows(texts, texts.data, texts.offsets, alive)
                     if not len(alive):
                         break
-                    rejected = rule.rejects(left)
-                    own[alive[rejected]] = rule.name
-                    alive = alive[~rejected]
+                    alive = alive[~rule.rejects(left)]
+                kept[start + alive] = True
             counts = np.concatenate(counts, axis=1) if counts else np.zeros((5, 0), np.int64)
             return pa.StructArray.from_arrays(
-                [*(pa.array(c.astype(np.int64)) for c in counts), pa.array(failed == "base"),
-                 pa.array([f is None for f in failed], pa.bool_()), pa.array(failed, pa.string())],
-                RESULT.names)
+                [*(pa.array(c.astype(np.int64)) for c in counts), pa.array(base_failed), pa.array(kept)], RESULT.names)
 
         return compute
 

@@ -82,8 +82,10 @@ def shuffle_into_shards(df: DataFrame, shards: int, key: str = "doc_id", text: s
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder for each shard; rows inside a file are in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write one folder for each shard. Its files, taken by name, hold the rows in slot order;
+    several tasks write a shard."""
+    (sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+     .write.partitionBy("shard").parquet(path))
 
 
 def shard_documents(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:

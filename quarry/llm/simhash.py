@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from quarry.llm.components import connected_components
 from quarry.llm.inputs import read_text_table
-from quarry.llm.textbatch import append_result, prepare_workers
+from quarry.llm.textbatch import append_result, free_name, prepare_workers
 from quarry.session import checkpoint_dir
 
 SHINGLE_WORDS = 3
@@ -160,20 +160,21 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                           words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """key, fingerprint, component_id: the smallest key that a chain of links reaches.
 
-    One row for each row of ``docs``. Texts without words have fingerprint 0 and are
+    If ``key`` has one of these names itself, the other column gets an underscore. One row for each row of ``docs``. Texts without words have fingerprint 0 and are
     linked like any other. Null keys belong to a group but never name it, unless all
     its keys are null.
     """
     checkpoint_dir(docs.sparkSession)
-    prints = with_fingerprint(docs.select(key, text), text, "fingerprint", words)
-    prints = prints.select(key, "fingerprint").checkpoint()
-    firsts = prints.groupBy("fingerprint").agg(F.min(key).alias("first")).checkpoint()
+    names = [key, *(free_name(docs.select(key), name) for name in ("fingerprint", "component_id"))]
+    prints = with_fingerprint(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", "fingerprint", words)
+    prints = prints.select("key", "fingerprint").checkpoint()
+    firsts = prints.groupBy("fingerprint").agg(F.min("key").alias("first")).checkpoint()
     groups = connected_components(link_fingerprints(firsts.select("fingerprint"), distance))
     firsts = (firsts.join(groups, F.col("fingerprint") == F.col("node"), "left")
               .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     named = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
     return (prints.join(firsts.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select(key, "fingerprint", "component_id"))
+            .select("key", "fingerprint", "component_id").toDF(*names))
 
 
 def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -181,8 +182,8 @@ def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     Of rows with equal keys one stays. Rows without a key can't be told apart and stay.
     """
-    groups = near_duplicate_groups(docs, key, text)
-    first = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    groups = near_duplicate_groups(docs, key, text).toDF(key, "fingerprint_", "component_")
+    first = groups.where(F.col(key) == F.col("component_")).select(key).distinct()
     return (docs.join(first, key, "left_semi").dropDuplicates([key])
             .unionByName(docs.where(F.col(key).isNull())))
 

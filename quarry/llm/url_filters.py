@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.textbatch import free_name
+
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """list_name, pattern, blocks, valid_from, valid_to (null: still valid) of list entries.
@@ -53,6 +55,7 @@ def filter_captures(captures: DataFrame, changes: DataFrame, url: str = "url",
     and the other fields are null. Every row stays, repeated ones too; a column named
     ``into`` is replaced.
     """
+    captures = captures.drop(into)
     when, what = F.col(fetched_at).alias("at"), F.col(url).alias("of")
     # Each URL and time is judged once, however often it was captured.
     asked = captures.select(what, when).where("of is not null and at is not null").distinct()
@@ -62,8 +65,8 @@ def filter_captures(captures: DataFrame, changes: DataFrame, url: str = "url",
     judged = (asked.select("of", "at", F.explode(url_patterns(F.col("of"))).alias("pattern"))
               .join(validity_intervals(changes), "pattern").where(active)
               .groupBy("of", "at").agg(verdict.alias("hit")))
-    captures = captures.drop(into)
-    return (captures.join(judged, (F.col(url) == F.col("of")) & (F.col(fetched_at) == F.col("at")), "left")
-            .select(*(captures[c] for c in captures.columns), F.struct(
-                (~F.coalesce("hit.blocks", F.lit(False))).alias("allowed"), F.col("hit.list_name"),
-                F.col("hit.pattern"), F.col("hit.valid_from")).alias(into)))
+    of, at, hit = (free_name(captures, name) for name in ("of", "at", "hit"))
+    return (captures.join(judged.toDF(of, at, hit), (F.col(url) == F.col(of)) & (F.col(fetched_at) == F.col(at)), "left")
+            .select(*captures.columns, F.struct(
+                (~F.coalesce(f"{hit}.blocks", F.lit(False))).alias("allowed"), F.col(f"{hit}.list_name"),
+                F.col(f"{hit}.pattern"), F.col(f"{hit}.valid_from")).alias(into)))

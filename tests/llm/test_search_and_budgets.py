@@ -36,6 +36,19 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
         assert got == [(i, scores[i]) for i in best]
 
 
+def test_top_k_of_large_numbers(spark):
+    rng = np.random.default_rng(3)
+    vectors = [[int(x) for x in rng.integers(-40, 40, 4)] for _ in range(400)]
+    vectors[7] = [10 ** 8 * 64, 3, 0, 1]
+    vectors[20:24] = [[2 ** 30 + i, 2 ** 30 - i, 5, i] for i in range(4)]  # scores beyond 2^53, a few apart
+    rows = list(enumerate(vectors))
+    table = spark.createDataFrame(rows, "vec_id long, v array<long>")
+    found = topk_search.exact_top_k(table, table.where("vec_id in (7, 20, 21, 40)"), 9).orderBy("query_id", "rank").collect()
+    for q in (7, 20, 21, 40):
+        scores = sorted((-sum(a * b for a, b in zip(v, vectors[q])), i) for i, v in rows if i != q)[:9]
+        assert [(r["vec_id"], r["score"]) for r in found if r["query_id"] == q] == [(i, -s) for s, i in scores]
+
+
 def test_top_k_of_few_and_no_vectors(spark):
     few = spark.createDataFrame([(1, [1, 2]), (2, [3, 4])], VECTORS)
     assert [tuple(r) for r in topk_search.exact_top_k(few, few.where("vec_id = 1"), 20).collect()] == [(1, 1, 2, 11)]
@@ -55,11 +68,29 @@ def test_packing_plan_places_every_piece_once(histogram):
     assert sum(n for _, n in plan) <= 2 * sum(k * n for k, n in histogram.items()) / 200 + 1
 
 
-def test_linear_program_beats_best_fit_where_it_can():
+def test_linear_program_fills_most_sequences(monkeypatch):
+    # Lengths as of real documents: most are short, long ones come as full pieces and a rest.
+    rng = np.random.default_rng(2)
+    lengths = (np.exp(rng.normal(6.5, 1.2, 30_000)).astype(int) + 2)
+    histogram = Counter({2048: int((lengths // 2048).sum())})
+    histogram.update(int(n) % 2048 for n in lengths if n % 2048)
+    planned, rest = [], packing._best_fit
+
+    def best_fit(lengths, left, groups, tokens):
+        planned.append(sum(n for _, n in groups[0]))
+        rest(lengths, left, groups, tokens)
+
+    monkeypatch.setattr(packing, "_best_fit", best_fit)
+    sequences = sum(n for _, n in packing.plan_sequences(histogram))
+    least = -(-sum(k * n for k, n in histogram.items()) // 2048)
+    assert sequences <= 1.01 * least and planned[0] > sequences / 2
+
+
+def test_linear_program_finds_what_best_fit_misses():
     # 3 x 60 + 20 fills a sequence; best-fit starts with 90 + 90 and strands the 20s.
     histogram = {90: 1000, 60: 3000, 50: 1000, 20: 1000}
     both, alone = (sum(n for _, n in packing.plan_sequences(histogram, 200, rounds)) for rounds in (50, 0))
-    assert both <= alone
+    assert both < alone
 
 
 def test_packed_documents_round_trip(spark):
@@ -113,11 +144,24 @@ def test_mixture_meets_its_budgets(spark):
     for r in found:
         tokens[r["lang"]] += 10
     assert tokens[None] == 20 and tokens["b"] == 6000
-    assert 15010 - 6020 - 20 <= tokens["a"] <= 15010 - 6020
+    assert 15010 - 6020 - 20 <= tokens["a"] <= 15010 - 6020 + 20
     assert max(Counter((r["doc_id"], r["epoch"]) for r in found).values()) <= 2
     assert mixing.mix(docs.limit(0), ["lang"], {}, F.lit(1).cast("long"), 1.0).count() == 0
 
 
+def test_what_one_source_lacks_goes_to_the_next(spark):
+    # Every source has a few long documents; together they still come near to the budget.
+    rng = np.random.default_rng(4)
+    rows = [(i, f"s{i % 12}", int(rng.choice([10, 30, 4000], p=[0.5, 0.45, 0.05]))) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, n string, size long")
+    total = sum(r[2] for r in rows)
+    found = mixing.mix(docs, ["n"], {}, F.col("size"), 0.5)
+    assert abs(found.agg(F.sum("size")).first()[0] - total / 2) <= 2000
+    # One long document exceeds the first source's share: the second makes up for it.
+    assert mixing._whole_documents([("a", 0, 50.0), ("b", 0, 50.0)], {("a",): (7, 20, 90), ("b",): (9, 45, 30)}, 1) == {
+        ("a",): 7, ("b",): 10}
+
+
 def test_mixture_counts_real_tokens(spark):
     folder = os.environ["TOKENIZER_DIR"]
     texts = [None, "", "Straßenbahnhaltestelle, größer", "пример текста", "a<|endoftext|>b", "word " * 900]
@@ -146,6 +190,10 @@ def test_captures_meet_the_lists_of_their_time(spark):
     table = spark.createDataFrame([*rows, ("http://example.com", None, 99)], "url string, fetched_at timestamp, pattern int")
     found = {r["pattern"]: r["url_verdict"]["allowed"] for r in url_filters.filter_captures(table, changes).collect()}
     assert found == {**{i: allowed for i, (_, _, allowed) in enumerate(captures)}, 99: True}
+    clashing = table.withColumns({"of": F.lit(1), "at": F.lit(2), "hit": F.lit(3)})
+    again = url_filters.filter_captures(clashing, changes)
+    assert again.columns == [*clashing.columns, "url_verdict"]
+    assert {r["pattern"]: r["url_verdict"]["allowed"] for r in again.where("of = 1 and at = 2 and hit = 3").collect()} == found
 
 
 @pytest.mark.parametrize("url, patterns", [

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -70,6 +71,10 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
             break
         group = new
     assert {r[0]: r[2] for r in found} == group
+    renamed = spark.createDataFrame([*enumerate(texts)], "component_id long, fingerprint string")
+    again = simhash.near_duplicate_groups(renamed, "component_id", "fingerprint")
+    assert again.columns == ["component_id", "fingerprint", "component_id_"]
+    assert {r[0]: r[2] for r in again.collect()} == group
 
 
 def test_links_of_close_fingerprints_in_full_tiles(spark, monkeypatch):
@@ -96,7 +101,7 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
 
 
-def test_shards_hold_every_row_once_in_random_order(spark):
+def test_shards_hold_every_row_once_in_random_order(spark, tmp_path):
     rows = [*enumerate(sample_texts(4, 500)), (None, None), (None, None), (1, "")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], DOCS + ", bucket int")
     found = sharding.shuffle_into_shards(docs, 8, bucket_bytes=5000).collect()
@@ -107,6 +112,12 @@ def test_shards_hold_every_row_once_in_random_order(spark):
     again = sharding.shuffle_into_shards(docs.repartition(5), 8, bucket_bytes=5000).collect()
     place = lambda rows: sorted((r["shard"], r["slot"], r["doc_id"] or -1) for r in rows)
     assert place(again) == place(found)
+    sharding.write_shards(sharding.shuffle_into_shards(docs, 8, bucket_bytes=5000), str(tmp_path / "shards"))
+    for shard in range(8):
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        stored = [r for f in files for r in pq.read_table(f, columns=["slot", "doc_id"]).to_pylist()]
+        assert [(r["slot"], r["doc_id"]) for r in stored] == sorted(
+            ((r["slot"], r["doc_id"]) for r in found if r["shard"] == shard), key=lambda r: r[0])
     assert sharding.shuffle_into_shards(docs.limit(0), 8).count() == 0
 
 
@@ -155,6 +166,14 @@ def test_main_text(html, expected):
     assert html_text.main_text(html) == expected
 
 
+@pytest.mark.parametrize("name", [
+    "comment-list", "comments-area", "cookie-notice", "ad-slot", "share-buttons", "post related-posts", "x" * 99 + " ads"])
+def test_parts_of_class_names_mark_what_is_no_article(name):
+    page = f"<body><article><h2 id='related-work'>Head</h2><p>{ARTICLE}<div class='{name}'><p>{ARTICLE}</div><p>End.</article>"
+    expected = "Head\n" + ARTICLE.replace("&amp;", "&").strip() + "\nEnd."
+    assert html_text.main_text(page) == html_text.main_text(re.sub("<(/?)article", r"<\1div", page)) == expected
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(i, h) for i, (h, _) in enumerate(PAGES)], "page_id long, html string")
     found = html_text.extract_main_text(pages).collect()
