@@ -3,7 +3,9 @@
 Texts are compared by the cosine of TF-IDF vectors over all their words and over short
 byte strings ("marks") that toxic examples hold more often than others. One insult is
 little beside the many other words of a text, so marks weigh more the stronger their
-link is. Near examples vote with more weight, toxic and clean ones alike; the fewer and
+link is. The examples lie in an inverted index, similar ones side by side in blocks. A
+block's largest weight for each common word bounds the cosine of all its examples, so most
+blocks are passed over; the nearest examples are still exact. Near examples vote with more weight, toxic and clean ones alike; the fewer and
 farther they are, the closer the score stays to that of a text without marks.
 """
 
@@ -27,9 +29,8 @@ PAD = " " * TERM_BYTES
 # Labelled rows that become examples, chosen by a seeded hash of the id.
 MAX_EXAMPLES = 12_000
 
-# Strings that may become terms: held by more toxic than other examples, strongest link
-# first, if its log-likelihood ratio is beyond chance for the many strings tried.
-MAX_TERMS = 16_384
+# Strings become terms if more toxic than other examples hold them and the log-likelihood
+# ratio of this link is beyond chance for the many strings tried.
 LEAST_RATIO = 20.0
 
 # How much more than a word a string weighs whose link is just beyond chance.
@@ -38,8 +39,11 @@ MARK_WEIGHT = 3.0
 # Words that a larger share of examples holds are compared as a dense matrix.
 COMMON_SHARE = 0.02
 
-# Texts compared with all examples at once.
+# Texts compared with the examples at once, examples in a block, and examples whose
+# likeness decides which others share blocks.
 ROWS_AT_ONCE = 100
+BLOCK_ROWS = 64
+SEEDS = 16
 
 NEIGHBOURS = 15
 TOXIC_FROM = 0.3
@@ -76,9 +80,8 @@ def _rows_and_terms(texts: pa.Array, terms: GramTable | None):
     return (pairs >> np.uint64(8 * TERM_BYTES)).astype(np.int64), pairs & mask, n
 
 
-def linked_terms(examples: DataFrame, text: str, label: str, max_terms: int,
-                 least_ratio: float) -> tuple[np.ndarray, np.ndarray]:
-    """The strings that mark toxic examples most strongly, sorted, and their strengths.
+def linked_terms(examples: DataFrame, text: str, label: str, least_ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """The strings that mark toxic examples, sorted, and their strengths.
 
     Strength is the log-likelihood ratio of the counts of examples of either label
     with and without the string.
@@ -109,8 +112,7 @@ def linked_terms(examples: DataFrame, text: str, label: str, max_terms: int,
     top = (examples.select(text, label).mapInArrow(run, "term long, good long, bad long")
            .groupBy("term").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
            .where(b > a).select("term", ratio.alias("ratio"))
-           .where(F.col("ratio") >= least_ratio)
-           .orderBy(F.desc("ratio"), "term").limit(max_terms))
+           .where(F.col("ratio") >= least_ratio))
     found = sorted(tuple(r) for r in top.collect())
     return np.array([r[0] for r in found], np.uint64), np.array([r[1] for r in found], float)
 
@@ -171,6 +173,8 @@ class ExampleIndex:
     def fill(self, ids: np.ndarray, toxic: np.ndarray, row: np.ndarray, feature: np.ndarray,
              weight: np.ndarray, rate: float) -> None:
         """``row``, ``feature`` and ``weight`` are the examples' vectors."""
+        near = self._similar_first(len(ids), row, feature, weight)
+        ids, toxic, row = ids[near], toxic[near], np.argsort(near)[row] if len(near) else row
         order = np.argsort(feature, kind="stable")
         self.ids, self.toxic, self.rate = ids, toxic.astype(float), rate
         self.row, self.weight = row[order].astype(np.int32), weight[order].astype(np.float32)
@@ -181,26 +185,53 @@ class ExampleIndex:
         self.common[often] = np.arange(len(often))
         self.dense = None
 
-    def _dense(self) -> np.ndarray:
-        """Weights of common features by example, made where they are needed."""
+    def _similar_first(self, n: int, row: np.ndarray, feature: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """An order of the examples in which those most like the same seed lie together."""
+        likeness = np.zeros((min(n, SEEDS), n))
+        for i, seed in enumerate(np.linspace(0, n - 1, len(likeness)).astype(int)):
+            own = np.zeros(len(self.weight_of))
+            own[feature[row == seed]] = weight[row == seed]
+            likeness[i] = np.bincount(row, weight * own[feature], n)
+        return np.argsort(likeness.argmax(axis=0), kind="stable") if n else np.zeros(0, np.int64)
+
+    def _dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of common features, by example and the largest of each block, made where
+        they are needed."""
         if self.dense is None:
             at = np.repeat(self.common, np.diff(self.first))
-            self.dense = np.zeros((self.common.max() + 1, len(self.ids)), np.float32)
-            self.dense[at[at >= 0], self.row[at >= 0]] = self.weight[at >= 0]
+            weights = np.zeros((len(self.ids), self.common.max() + 1), np.float32)
+            weights[self.row[at >= 0], at[at >= 0]] = self.weight[at >= 0]
+            self.dense = weights, np.maximum.reduceat(weights, np.arange(0, len(weights), BLOCK_ROWS))
         return self.dense
 
-    def cosines(self, rows: np.ndarray, features: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
-        """The cosine of each of ``n`` texts with each example."""
-        dense, at = self._dense(), self.common[features]
+    def cosines(self, rows: np.ndarray, features: np.ndarray, weights: np.ndarray, n: int, k: int) -> np.ndarray:
+        """The cosine of each of ``n`` texts with all examples that can be among its ``k``
+        nearest, and -1 for the others."""
+        (dense, most), at = self._dense(), self.common[features]
         often = at >= 0
-        own = np.zeros((n, len(dense)), np.float32)
+        own = np.zeros((n, dense.shape[1]), np.float32)
         own[rows[often], at[often]] = weights[often]
         rows, features, weights = rows[~often], features[~often], weights[~often]
         size = self.first[features + 1] - self.first[features]
         place = np.arange(size.sum()) + np.repeat(self.first[features] - np.cumsum(size) + size, size)
         rare = np.bincount(np.repeat(rows, size) * len(self.ids) + self.row[place],
                            np.repeat(weights, size) * self.weight[place], n * len(self.ids))
-        return own @ dense + rare.reshape(n, -1)
+        rare = rare.reshape(n, -1).astype(np.float32)
+        bound = own @ most.T + np.maximum.reduceat(rare, np.arange(0, len(dense), BLOCK_ROWS), axis=1)
+        found = np.full(rare.shape, -1, np.float32)
+
+        def compare(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                texts = np.flatnonzero(wanted[:, block])
+                part = slice(block * BLOCK_ROWS, (block + 1) * BLOCK_ROWS)
+                found[texts, part] = own[texts] @ dense[part].T + rare[texts, part]
+
+        # The k-th cosine in a text's most promising block rules out others.
+        first = bound >= bound.max(axis=1, keepdims=True)
+        compare(first)
+        least = np.partition(found, -k, axis=1)[:, -k] if found.shape[1] > k else np.full(n, -1)
+        compare(~first & (bound >= least[:, None] - 1e-5))
+        return found
 
     def nearest(self, texts: pa.Array, k: int):
         """For each row with a known word: row, positions and cosines of the k nearest
@@ -209,7 +240,7 @@ class ExampleIndex:
         for start in range(0, len(texts), ROWS_AT_ONCE):
             n = min(ROWS_AT_ONCE, len(texts) - start)
             own = (rows >= start) & (rows < start + n)
-            for i, cosine in enumerate(self.cosines(rows[own] - start, features[own], weights[own], n)):
+            for i, cosine in enumerate(self.cosines(rows[own] - start, features[own], weights[own], n, k)):
                 least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
                 near = np.flatnonzero(cosine >= max(least - 1e-6, 1e-9))
                 similar = np.round(cosine[near], 6)  # so that copies are equally near
@@ -248,8 +279,8 @@ def document_frequencies(docs: DataFrame, text: str, index: ExampleIndex) -> tup
 
 
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
-          label: str = "toxic", max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS,
-          least_ratio: float = LEAST_RATIO, seed: int = 3) -> ExampleIndex:
+          label: str = "toxic", max_examples: int = MAX_EXAMPLES, least_ratio: float = LEAST_RATIO,
+          mark_weight: float = MARK_WEIGHT, seed: int = 3) -> ExampleIndex:
     """Build the index from labelled documents.
 
     At most ``max_examples`` labelled rows become examples, so the index has a fixed
@@ -264,8 +295,8 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     examples = (docs.select(key, text).join(F.broadcast(chosen), key)
                 .groupBy(text).agg(F.min(key).alias(key), F.max(label).alias(label))
                 .select(key, text, label).checkpoint())
-    marks, ratio = linked_terms(examples, text, label, max_terms, least_ratio)
-    index = ExampleIndex(vocabulary(examples, text), marks, MARK_WEIGHT * np.sqrt(ratio / least_ratio))
+    marks, ratio = linked_terms(examples, text, label, least_ratio)
+    index = ExampleIndex(vocabulary(examples, text), marks, mark_weight * np.sqrt(ratio / least_ratio))
     index.weigh(*document_frequencies(docs, text, index))
     blank = docs.sparkSession.sparkContext.broadcast(index)
 
