@@ -4,9 +4,10 @@ Texts are compared by the cosine of TF-IDF vectors over all their words and over
 byte strings ("marks") that toxic examples hold more often than others. One insult is
 little beside the many other words of a text, so marks weigh more the stronger their
 link is. The examples lie in an inverted index, similar ones side by side in blocks. A
-block's largest weight for each common word bounds the cosine of all its examples, so most
-blocks are passed over; the nearest examples are still exact. Near examples vote with more weight, toxic and clean ones alike; the fewer and
-farther they are, the closer the score stays to that of a text without marks.
+block's largest weight for each common word bounds the cosine of all its examples, so
+blocks are passed over where the bound is too low; the nearest examples are still exact.
+Near examples vote with more weight, toxic and clean ones alike; the fewer and farther
+they are, the closer the score stays to that of a text without marks.
 """
 
 from __future__ import annotations
@@ -250,8 +251,8 @@ class ExampleIndex:
 
     def score(self, near: np.ndarray, similar: np.ndarray) -> float:
         """Weighted share of toxic examples among the near ones, with the share among
-        examples without marks as one more vote of weight 1/2. An equal example weighs 10, one at cosine 1/2
-        less than 1."""
+        examples without marks as one more vote of weight 1/2. An equal example weighs 10,
+        one at cosine 1/2 less than 1."""
         votes = similar / (1.1 - np.minimum(similar, 1))
         return float((votes @ self.toxic[near] + 0.5 * self.rate) / (votes.sum() + 0.5))
 

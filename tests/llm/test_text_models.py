@@ -118,7 +118,7 @@ def test_nearest_examples_equal_brute_force():
     index.weigh(100, np.arange(62))
     row, feature, weight = index.vectors(texts)
     index.fill(np.arange(500), np.arange(500) % 2, row, feature, weight, 0.5)
-    assert 0 < len(index._dense()) < 61
+    assert 0 < index._dense()[0].shape[1] < 61
     vectors = np.zeros((500, 61))
     vectors[row, feature] = weight
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
@@ -127,7 +127,24 @@ def test_nearest_examples_equal_brute_force():
     for r, near, similar in found:
         cosine = vectors @ vectors[r]
         assert np.allclose(similar, np.sort(cosine)[::-1][:10], atol=1e-5)
-        assert np.allclose(cosine[near], similar, atol=1e-5)
+        assert np.allclose(cosine[index.ids[near]], similar, atol=1e-5)
+
+
+def test_blocks_of_unlike_examples_are_passed_over():
+    rng = np.random.default_rng(6)
+    # Eight topics with words of their own, in mixed order.
+    texts = pa.array([" ".join(f"t{i % 8}w{w}" for w in rng.permutation(30)[:15]) for i in range(1600)])
+    words = pa.array(sorted(f"t{t}w{w}" for t in range(8) for w in range(30)))
+    index = toxicity.ExampleIndex(words, np.zeros(0, np.uint64), np.zeros(0))
+    row, feature, weight = index.vectors(texts)
+    index.fill(np.arange(1600), np.zeros(1600, int), row, feature, weight, 0.0)
+    vectors = np.zeros((1600, len(words)))
+    vectors[row, feature] = weight
+    own = row < 50
+    cosine = index.cosines(row[own], feature[own], weight[own], 50, 10)
+    assert (cosine == -1).mean() > 0.5
+    brute = np.sort(vectors[:50] @ vectors.T, axis=1)[:, -10:]
+    assert np.allclose(np.sort(cosine, axis=1)[:, -10:], brute, atol=1e-5)
 
 
 def test_without_labels_nothing_is_toxic(spark):
