@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry import schemas
 from quarry import functions as qf
 from quarry.operators import relational as rel
+from quarry.operators.affinity import item_affinity
 from quarry.session import RunSpace
 from quarry.sources import catalog
 from quarry.sources.tables import read_table
@@ -385,3 +386,25 @@ SELECT CAST(cohort_month AS DATE) AS cohort_month,
        CAST(sum(amount) AS DECIMAL(28, 2)) AS amount
 FROM s JOIN c USING (customer_id) JOIN n USING (cohort_month) GROUP BY cohort_month, month, cohort_size
 """
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that the same customers buy, and how much more often than chance
+    would have it: the base of offers and bundles."""
+    sales = (read_table(spark, root, "star_sales")
+             .join(read_table(spark, root, "star_products"), "product_id", "left_semi")
+             .join(read_table(spark, root, "star_customers"), "customer_id", "left_semi"))
+    return item_affinity(sales, "customer_id", "product_id").toDF(
+        "product_a", "product_b", "customers_a", "customers_b", "customers_both", "lift")
+
+
+PRODUCT_AFFINITY_SQL = """
+WITH s AS (SELECT DISTINCT customer_id AS c, product_id AS p FROM star_sales
+           WHERE product_id IN (SELECT product_id FROM star_products)
+           AND customer_id IN (SELECT customer_id FROM star_customers)),
+n AS (SELECT p, count(*) AS n FROM s GROUP BY p),
+pairs AS (SELECT a.p AS a, b.p AS b, count(*) AS n FROM s a JOIN s b ON a.c = b.c AND a.p < b.p GROUP BY ALL)
+SELECT a AS product_a, b AS product_b, x.n AS customers_a, y.n AS customers_b, pairs.n AS customers_both,
+       pairs.n * (SELECT count(DISTINCT c) FROM s) / CAST(x.n * y.n AS DOUBLE) AS lift
+FROM pairs JOIN n x ON x.p = a JOIN n y ON y.p = b
+"""

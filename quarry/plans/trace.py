@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import cast_decimal
 from quarry.operators import change_points as changes
-from quarry.operators import overlaps, workload
+from quarry.operators import overlaps, sensitivity, workload
 from quarry.operators.relational import exists, text_equals
 from quarry.operators.replay import proportional_draws
 from quarry.sources.tables import read_table, with_arrival_order
@@ -333,3 +333,27 @@ def replay_sample(spark: SparkSession, root: str, n: int = 2500, seed: int = 7)
     counts = (calls.select(F.nullif(digits, F.lit("")).cast("long").alias("employee_id"))
               .where("employee_id is not null").groupBy("employee_id").agg(F.count("*").alias("calls")))
     return proportional_draws(counts, "employee_id", n, seed)
+
+
+def parameter_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """How far each query's duration depends on the parameter value sent, and so which
+    queries a benchmark with one fixed value misjudges."""
+    return sensitivity.parameter_sensitivity(_events(spark, root))
+
+
+PARAMETER_SENSITIVITY_SQL = """
+WITH e AS (SELECT DISTINCT event_id, query_hash, trim(parameter, ' ') AS p, duration_ms AS d
+           FROM rpc_events WHERE parameter IS NOT NULL),
+ranks AS (
+  SELECT query_hash, p, rank() OVER (PARTITION BY query_hash ORDER BY d)
+                        + (count(*) OVER (PARTITION BY query_hash, d) - 1) / 2 AS r FROM e),
+means AS (
+  SELECT *, avg(r) OVER (PARTITION BY query_hash) AS of_all, avg(r) OVER (PARTITION BY query_hash, p) AS of_value
+  FROM ranks),
+sums AS (
+  SELECT query_hash, count(*) AS n, count(DISTINCT p) AS k, sum((r - of_all) ** 2) AS t, sum((r - of_value) ** 2) AS w
+  FROM means GROUP BY query_hash)
+SELECT query_hash, n AS executions, k AS distinct_parameters,
+       CASE WHEN n > k AND t > 0 THEN 1 - (w / (n - k)) / (t / (n - 1)) END AS explained
+FROM sums
+"""

@@ -77,6 +77,8 @@ CASES = {
     "index_advice_priority": (advice.index_advice_priority, advice.INDEX_ADVICE_PRIORITY_SQL, True),
     "call_sessions": (sessions.call_sessions, sessions.CALL_SESSIONS_SQL, False),
     "overlapping_queries": (trace.overlapping_queries, trace.OVERLAPPING_QUERIES_SQL, False),
+    "parameter_sensitivity": (trace.parameter_sensitivity, trace.PARAMETER_SENSITIVITY_SQL, False),
+    "product_affinity": (star.product_affinity, star.PRODUCT_AFFINITY_SQL, False),
     "timeout_profile": (trace.timeout_profile, trace.TIMEOUT_PROFILE_SQL, False),
     "shared_user_names": (users.shared_user_names, users.SHARED_USER_NAMES_SQL, False),
     "version_histogram": (login_loading.version_histogram, login_loading.VERSION_HISTOGRAM_SQL, False),

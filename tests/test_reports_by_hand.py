@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from quarry import schemas
+from quarry.operators.sensitivity import parameter_sensitivity
 from quarry.plans import advice, login_loading, star, trace, users
 
 NOV = lambda day, hour=0: dt.datetime(2026, 11, day, hour)
@@ -93,3 +94,23 @@ def test_sales_reports(spark, root):
     monthly = [tuple(r) for r in star.monthly_sales(spark, root).collect()]
     assert len(monthly) == 2 and any(Decimal("37.00") in r for r in monthly)
     assert star.customer_retention(spark, root).count() > 0
+
+
+def test_products_bought_together(spark, root):
+    # Customers 1 and 2 count; both buy product 1, one of them also product 2.
+    assert rows(star.product_affinity(spark, root), "*") == [(1, 2, 2, 1, 1, 1.0)]
+
+
+def test_parameters_that_decide_the_duration(spark):
+    def calls(query, values):
+        return [(f"{query}{i}", query, p, Decimal(ms)) for i, (p, ms) in enumerate(values)]
+
+    log = spark.createDataFrame(
+        calls("decides", [("a", 5), (" a ", 5), ("b", 9), ("b", 9), ("c", "9.5"), (None, 1)])
+        + calls("mixed", [("a", 1), ("a", 4), ("b", 2), ("b", 3)])
+        + calls("alone", [("a", 1), ("b", 2)]) + calls("even", [("a", 3), ("a", 3)]) + calls("none", [(None, 3)]),
+        "event_id string, query_hash string, parameter string, duration_ms decimal(18,2)")
+    got = {r["query_hash"]: tuple(r)[1:] for r in parameter_sensitivity(log.union(log)).collect()}
+    # mixed: ranks 1, 4, 2, 3 leave 4.5 + 0.5 inside the values, of 5 in all.
+    assert got == {"decides": (5, 3, 1.0), "mixed": (4, 2, pytest.approx(1 - (5 / 2) / (5 / 3))),
+                   "alone": (2, 2, None), "even": (2, 1, None)}
