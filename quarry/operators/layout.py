@@ -70,3 +70,17 @@ def same_multiset(a: DataFrame, b: DataFrame) -> bool:
               .unionByName(b.select(*cols, F.lit(-1).alias("_side"))))
     net = signed.groupBy(*cols).agg(F.sum("_side").alias("_net"))
     return net.where(F.col("_net") != 0).isEmpty()
+
+
+def write_with_filter(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Write ``df`` in its own order, with a Bloom filter on ``key`` in each row group.
+
+    A lookup of one key value skips the row groups whose filter rules it out, also where
+    every group holds a wide range of values and too many for a dictionary. This suits
+    values that few groups hold and needs no second copy in another order. Returns the
+    written rows read back.
+    """
+    values = df.select(F.approx_count_distinct(key)).first()[0]
+    (df.write.option(f"parquet.bloom.filter.enabled#{key}", "true")
+       .option(f"parquet.bloom.filter.expected.ndv#{key}", str(max(1, values))).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path)

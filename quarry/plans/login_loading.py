@@ -14,7 +14,8 @@ from quarry import schemas
 from quarry.operators import constraints as cons
 from quarry.operators.copy_upkeep import NarrowCopy, daily_changes, is_changed, is_new
 from quarry.operators.deliveries import load_deliveries
-from quarry.operators.layout import bucket_count, bucket_id, lookup, same_multiset, write_covering_copy
+from quarry.operators.layout import (bucket_count, bucket_id, lookup, same_multiset, write_covering_copy,
+                                     write_with_filter)
 from quarry.operators.versions import latest_versions, merge_versions, version_history
 from quarry.plans.login import CURRENT_LOG_SQL, current_log
 from quarry.session import RunSpace, input_bytes
@@ -352,6 +353,17 @@ SELECT log_id, last_login, notes FROM ({CURRENT_LOG_SQL}) WHERE employee_id = 50
 """
 
 
+def filtered_lookup(spark: SparkSession, root: str, employee_id: int | None = 1) -> DataFrame:
+    """Every delivered log row of a rare user, from a log in arrival order whose row groups
+    tell by a Bloom filter whether they can hold the user."""
+    path = RunSpace(spark, "filtered_lookup").path("employee_log")
+    log = write_with_filter(read_table(spark, root, "employee_log"), path, "employee_id")
+    return log.where(F.col("employee_id") == F.lit(employee_id))
+
+
+FILTERED_LOOKUP_SQL = "SELECT * FROM employee_log WHERE employee_id = 1"
+
+
 def version_histogram(spark: SparkSession, root: str) -> DataFrame:
     """How the delivered log spreads over versions: for each number of
     distinct versions a log_id has, how many log_ids have it and how many

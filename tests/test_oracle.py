@@ -39,6 +39,7 @@ CASES = {
     "covering_copy": (login_loading.covering_copy, login_loading.COVERING_COPY_SQL, False),
     "lookup_index_compare": (login_loading.lookup_index_compare,
                              login_loading.LOOKUP_INDEX_COMPARE_SQL, False),
+    "filtered_lookup": (login_loading.filtered_lookup, login_loading.FILTERED_LOOKUP_SQL, False),
     "reprice_products": (warehouse.reprice_products, warehouse.REPRICE_PRODUCTS_SQL, False),
     "text_equals": (warehouse.text_equals, warehouse.TEXT_EQUALS_SQL, False),
     "case_when": (warehouse.case_when, warehouse.CASE_WHEN_SQL, False),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry import schemas
 from quarry.operators import change_points, index_choice, overlaps, replay, workload
 from quarry.operators.copy_upkeep import NarrowCopy, daily_changes
-from quarry.operators.layout import same_multiset
+from quarry.operators.layout import same_multiset, write_with_filter
 from quarry.operators.versions import latest_versions
 from quarry.plans import advice, login_loading
 from quarry.session import RunSpace
@@ -272,3 +272,27 @@ def test_spells_leave_the_state_where_lateness_is_bounded(spark, tmp_path):
 def test_lookup_is_the_busiest_query(spark):
     events = calls(spark, [("a", 1, 1, "5"), ("b", 2, 1, "6"), ("b", 3, 1, "7")])
     assert {r["parameter"] for r in workload.of_query(events, None).collect()} == {"6", "7"}
+
+
+def test_row_groups_without_the_value_are_skipped(spark, tmp_path):
+    def rows_read(path, value):
+        found = spark.read.parquet(path).where(F.col("user") == value)
+        n = len(found.collect())
+        leaf = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return n, leaf.metrics().apply("numOutputRows").value()
+
+    log = spark.range(200_000).select(F.pmod(F.xxhash64("id"), F.lit(100_000)).alias("user"), "id").coalesce(1)
+    value = log.groupBy("user").count().where("count = 1 and user > 50000").agg(F.min("user")).first()[0]
+    # Many small row groups, with more users than a dictionary holds.
+    small = {"parquet.block.size": "262144", "parquet.dictionary.page.size": "1024"}
+    for name, size in small.items():
+        spark.conf.set(name, size)
+    try:
+        log.write.parquet(f"{tmp_path}/plain")
+        write_with_filter(log, f"{tmp_path}/filtered", "user")
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    assert rows_read(f"{tmp_path}/plain", value) == (1, 200_000)
+    n, read = rows_read(f"{tmp_path}/filtered", value)
+    assert n == 1 and read < 50_000
