@@ -205,9 +205,9 @@ class ExampleIndex:
             self.dense = weights, np.maximum.reduceat(weights, np.arange(0, len(weights), BLOCK_ROWS))
         return self.dense
 
-    def cosines(self, rows: np.ndarray, features: np.ndarray, weights: np.ndarray, n: int, k: int) -> np.ndarray:
+    def cosines(self, rows: np.ndarray, features: np.ndarray, weights: np.ndarray, n: int, k: int):
         """The cosine of each of ``n`` texts with all examples that can be among its ``k``
-        nearest, and -1 for the others."""
+        nearest, and -1 for the others; and for each text a cosine that ``k`` examples reach."""
         (dense, most), at = self._dense(), self.common[features]
         often = at >= 0
         own = np.zeros((n, dense.shape[1]), np.float32)
@@ -232,7 +232,7 @@ class ExampleIndex:
         compare(first)
         least = np.partition(found, -k, axis=1)[:, -k] if found.shape[1] > k else np.full(n, -1)
         compare(~first & (bound >= least[:, None] - 1e-5))
-        return found
+        return found, least
 
     def nearest(self, texts: pa.Array, k: int):
         """For each row with a known word: row, positions and cosines of the k nearest
@@ -241,9 +241,11 @@ class ExampleIndex:
         for start in range(0, len(texts), ROWS_AT_ONCE):
             n = min(ROWS_AT_ONCE, len(texts) - start)
             own = (rows >= start) & (rows < start + n)
-            for i, cosine in enumerate(self.cosines(rows[own] - start, features[own], weights[own], n, k)):
-                least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
-                near = np.flatnonzero(cosine >= max(least - 1e-6, 1e-9))
+            found = self.cosines(rows[own] - start, features[own], weights[own], n, k)
+            for i, (cosine, reached) in enumerate(zip(*found)):
+                near = np.flatnonzero(cosine >= max(reached - 1e-6, 1e-9))
+                if len(near) > k:
+                    near = near[cosine[near] >= np.partition(cosine[near], -k)[-k] - 1e-6]
                 similar = np.round(cosine[near], 6)  # so that copies are equally near
                 order = np.lexsort((self.ids[near], -similar))[:k]
                 if len(order):

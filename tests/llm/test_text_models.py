@@ -141,10 +141,11 @@ def test_blocks_of_unlike_examples_are_passed_over():
     vectors = np.zeros((1600, len(words)))
     vectors[row, feature] = weight
     own = row < 50
-    cosine = index.cosines(row[own], feature[own], weight[own], 50, 10)
+    cosine, reached = index.cosines(row[own], feature[own], weight[own], 50, 10)
     assert (cosine == -1).mean() > 0.5
     brute = np.sort(vectors[:50] @ vectors.T, axis=1)[:, -10:]
     assert np.allclose(np.sort(cosine, axis=1)[:, -10:], brute, atol=1e-5)
+    assert (reached <= brute[:, 0] + 1e-5).all()
 
 
 def test_without_labels_nothing_is_toxic(spark):
