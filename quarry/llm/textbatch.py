@@ -145,6 +145,13 @@ class GramTable:
             found[other] = np.where(self.keys[at] == wanted[other], at, -1)
         return found
 
+    def matches(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the integers are in ``keys``, and their positions there. Faster than
+        ``find`` where few are."""
+        at = np.flatnonzero(self.filled[self._slot(wanted)])
+        found = self.find(wanted[at])
+        return at[found >= 0], found[found >= 0]
+
 
 def sum_by_row(values: np.ndarray, start: int, offsets: np.ndarray, totals: np.ndarray) -> None:
     """Add the values of the bytes from ``start`` on to the totals of the rows they lie in."""

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from quarry.llm.inputs import held_out, read_text_table, seeded_order
 from quarry.llm.textbatch import (GramTable, append_result, packed_grams, prepare_workers,
-                                  text_buffer, windows)
+                                  row_groups, text_buffer, windows)
 from quarry.session import checkpoint_dir
 
 TERM_BYTES = 5
@@ -38,14 +38,19 @@ LEAST_RATIO = 20.0
 MARK_WEIGHT = 3.0
 
 # Words that a larger share of examples holds are compared as a dense matrix.
-COMMON_SHARE = 0.02
+COMMON_SHARE = 0.04
 
-# Texts compared with the examples at once, examples in a block, and examples whose
-# likeness decides which others share blocks.
-ROWS_AT_ONCE = 100
+# Texts compared with the examples at once, examples in a block, most promising blocks
+# that a text is compared with first, and examples whose likeness decides which others
+# share blocks.
+ROWS_AT_ONCE = 250
 BLOCK_ROWS = 64
+FIRST_BLOCKS = 8
 SEEDS = 16
 
+# Bytes of a word that its hash depends on.
+HASHED_BYTES = 64
+
 NEIGHBOURS = 15
 TOXIC_FROM = 0.3
 
@@ -68,9 +73,8 @@ def _rows_and_terms(texts: pa.Array, terms: GramTable | None):
         grams = packed_grams(data, start, end, TERM_BYTES)
         at = np.arange(start, end)
         if terms is not None:
-            position = terms.find(grams)
-            hit = np.flatnonzero(position >= 0)
-            grams, at = position[hit].astype(np.uint64), at[hit]
+            hit, position = terms.matches(grams)
+            grams, at = position.astype(np.uint64), at[hit]
         row = np.searchsorted(offsets, at, "right") - 1
         inside = at - offsets[row] >= TERM_BYTES
         rows.append(row[inside])
@@ -141,11 +145,49 @@ def vocabulary(examples: DataFrame, text: str) -> pa.Array:
     return words.combine_chunks().sort() if len(words) else pa.array([], pa.string())
 
 
+def word_keys(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word's length and first ``HASHED_BYTES`` bytes."""
+    data, offsets = text_buffer(words, " ")  # with the space, none is empty
+    keys = np.diff(offsets).astype(np.uint64)
+    powers = np.cumprod(np.full(HASHED_BYTES, 11400714819323198485, np.uint64))
+    for start, end in row_groups(offsets):
+        size = np.minimum(np.diff(offsets[start:end + 1]), HASHED_BYTES)
+        first = np.cumsum(size) - size
+        inside = np.arange(size.sum()) - np.repeat(first, size)
+        digits = data[np.repeat(offsets[start:end], size) + inside]
+        keys[start:end] += np.add.reduceat(digits * powers[inside], first)
+    return keys
+
+
+class WordTable:
+    """Finds the positions of words in a set of distinct words, by their hashes."""
+
+    def __init__(self, words: pa.Array):
+        keys = word_keys(words)
+        self.words, self.order = words, np.argsort(keys).astype(np.int32)
+        self.keys = keys[self.order]
+
+    def find(self, wanted: pa.Array) -> np.ndarray:
+        """The position of each word, -1 where it isn't there."""
+        found = np.full(len(wanted), -1)
+        if not len(self.keys) or not len(wanted):
+            return found
+        keys = word_keys(wanted)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        hit = np.flatnonzero(self.keys[at] == keys)
+        found[hit] = self.order[at[hit]]
+        same = pc.equal(self.words.take(pa.array(found[hit])), wanted.take(pa.array(hit)))
+        other = hit[~same.to_numpy(zero_copy_only=False)]
+        if len(other):  # different words with equal hashes
+            found[other] = pc.fill_null(pc.index_in(wanted.take(pa.array(other)), self.words), -1).to_numpy()
+        return found
+
+
 class ExampleIndex:
     """The unit vectors of all examples. Features are the words, then the marks."""
 
     def __init__(self, words: pa.Array, marks: np.ndarray, strength: np.ndarray):
-        self.words, self.marks = words, GramTable(marks)
+        self.words, self.marks = WordTable(words), GramTable(marks)
         # The last entry stands for words that no example holds.
         self.weight_of = np.concatenate([np.ones(len(words)), strength, [1.0]])
         self.fill(*(np.zeros(0, np.int64),) * 4, np.zeros(0), 0.0)
@@ -153,10 +195,11 @@ class ExampleIndex:
     def features(self, texts: pa.Array):
         """Rows, features and counts of a batch."""
         rows, at, n, words = _rows_and_words(texts)
-        known = pc.fill_null(pc.index_in(words, self.words), len(self.weight_of) - 1).to_numpy()
+        known = self.words.find(words)
+        known[known < 0] = len(self.weight_of) - 1
         marked, marks, times = _rows_and_terms(texts, self.marks)
         return (np.concatenate([rows, marked]),
-                np.concatenate([known[at], marks.astype(np.int64) + len(self.words)]).astype(np.int64),
+                np.concatenate([known[at], marks.astype(np.int64) + len(self.words.keys)]),
                 np.concatenate([n, times]))
 
     def weigh(self, total: int, frequency: np.ndarray) -> None:
@@ -205,6 +248,23 @@ class ExampleIndex:
             self.dense = weights, np.maximum.reduceat(weights, np.arange(0, len(weights), BLOCK_ROWS))
         return self.dense
 
+    def _rare_products(self, rows: np.ndarray, features: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+        """What features outside the dense matrix add to the cosines of ``n`` texts with all
+        examples. One text at a time, so that its intermediate arrays stay in the cache."""
+        order = np.argsort(rows, kind="stable")
+        features, weights = features[order], weights[order]
+        size = self.first[features + 1] - self.first[features]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        shift = self.first[features] - ends[:-1]
+        cuts = np.searchsorted(rows[order], np.arange(n + 1))
+        products = np.zeros((n, len(self.ids)), np.float32)
+        for text, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            times = size[start:end]
+            place = np.arange(ends[start], ends[end]) + np.repeat(shift[start:end], times)
+            products[text] = np.bincount(self.row[place], np.repeat(weights[start:end], times) * self.weight[place],
+                                         len(self.ids))
+        return products
+
     def cosines(self, rows: np.ndarray, features: np.ndarray, weights: np.ndarray, n: int, k: int):
         """The cosine of each of ``n`` texts with all examples that can be among its ``k``
         nearest, and -1 for the others; and for each text a cosine that ``k`` examples reach."""
@@ -212,27 +272,26 @@ class ExampleIndex:
         often = at >= 0
         own = np.zeros((n, dense.shape[1]), np.float32)
         own[rows[often], at[often]] = weights[often]
-        rows, features, weights = rows[~often], features[~often], weights[~often]
-        size = self.first[features + 1] - self.first[features]
-        place = np.arange(size.sum()) + np.repeat(self.first[features] - np.cumsum(size) + size, size)
-        rare = np.bincount(np.repeat(rows, size) * len(self.ids) + self.row[place],
-                           np.repeat(weights, size) * self.weight[place], n * len(self.ids))
-        rare = rare.reshape(n, -1).astype(np.float32)
+        rare = self._rare_products(rows[~often], features[~often], weights[~often], n)
         bound = own @ most.T + np.maximum.reduceat(rare, np.arange(0, len(dense), BLOCK_ROWS), axis=1)
-        found = np.full(rare.shape, -1, np.float32)
+        found = np.full((n, len(most), BLOCK_ROWS), -1, np.float32)
 
         def compare(wanted: np.ndarray) -> None:
             for block in np.flatnonzero(wanted.any(axis=0)):
                 texts = np.flatnonzero(wanted[:, block])
                 part = slice(block * BLOCK_ROWS, (block + 1) * BLOCK_ROWS)
-                found[texts, part] = own[texts] @ dense[part].T + rare[texts, part]
+                cosine = own[texts] @ dense[part].T + rare[texts, part]
+                found[texts, block, :cosine.shape[1]] = cosine
 
-        # The k-th cosine in a text's most promising block rules out others.
-        first = bound >= bound.max(axis=1, keepdims=True)
+        # The k-th cosine in a text's most promising blocks rules out others.
+        tried = np.argsort(-bound, axis=1)[:, :FIRST_BLOCKS]
+        first = np.zeros(bound.shape, bool)
+        np.put_along_axis(first, tried, True, axis=1)
         compare(first)
-        least = np.partition(found, -k, axis=1)[:, -k] if found.shape[1] > k else np.full(n, -1)
+        seen = np.take_along_axis(found, tried[:, :, None], axis=1).reshape(n, -1)
+        least = np.partition(seen, -k, axis=1)[:, -k] if seen.shape[1] > k else np.full(n, -1)
         compare(~first & (bound >= least[:, None] - 1e-5))
-        return found, least
+        return found.reshape(n, -1)[:, :len(self.ids)], least
 
     def nearest(self, texts: pa.Array, k: int):
         """For each row with a known word: row, positions and cosines of the k nearest
@@ -320,7 +379,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
     row = np.repeat(np.arange(len(ids)), pc.list_value_length(vectors.column(2)).to_numpy())
     feature, weight = (pc.list_flatten(vectors.column(i)).to_numpy() for i in (2, 3))
     unmarked = np.ones(len(ids), bool)
-    unmarked[row[feature >= len(index.words)]] = False
+    unmarked[row[feature >= len(index.words.keys)]] = False
     index.fill(ids, toxic, row, feature, weight, float(toxic[unmarked].sum() / max(1, unmarked.sum())))
     return index
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import language_id, toxicity
+from quarry.llm.textbatch import GramTable
 
 DOCS = "doc_id long, text string, lang string"
 WORDS = {"aa": "lorem dolor amet sit ipsum", "bb": "kvarn skog fjord blek torsk", "cc": "пример текста из слов"}
@@ -148,6 +149,44 @@ def test_blocks_of_unlike_examples_are_passed_over():
     assert (reached <= brute[:, 0] + 1e-5).all()
 
 
+def test_blocks_are_passed_over_when_neighbours_fill_more_than_one():
+    rng = np.random.default_rng(7)
+    # Eight topics with words of their own; 100 neighbours lie in several blocks.
+    texts = pa.array([" ".join(f"t{i % 8}w{w}" for w in rng.permutation(30)[:rng.integers(8, 20)]) for i in range(1600)])
+    words = pa.array(sorted(f"t{t}w{w}" for t in range(8) for w in range(30)))
+    index = toxicity.ExampleIndex(words, np.zeros(0, np.uint64), np.zeros(0))
+    row, feature, weight = index.vectors(texts)
+    index.fill(np.arange(1600), np.zeros(1600, int), row, feature, weight, 0.0)
+    vectors = np.zeros((1600, len(words)))
+    vectors[row, feature] = weight
+    own = row < 50
+    cosine, _ = index.cosines(row[own], feature[own], weight[own], 50, 100)
+    assert (cosine == -1).mean() > 0.5
+    brute = np.sort(vectors[:50] @ vectors.T, axis=1)[:, -100:]
+    assert np.allclose(np.sort(cosine, axis=1)[:, -100:], brute, atol=1e-5)
+
+
+@pytest.mark.parametrize("equal_hashes", [False, True])
+def test_words_are_found_even_if_their_hashes_are_equal(monkeypatch, equal_hashes):
+    if equal_hashes:
+        monkeypatch.setattr(toxicity, "word_keys", lambda words: np.full(len(words), 7, np.uint64))
+    known = ["", "a", "ab", "ba", "éa", "x" * 70 + "1", "x" * 70 + "2"]
+    wanted = ["x" * 70 + "2", "b", "ba", "", "éa", "x" * 70 + "3", "x" * 70 + "1", "aé", "a"]
+    found = toxicity.WordTable(pa.array(known)).find(pa.array(wanted))
+    assert found.tolist() == [known.index(w) if w in known else -1 for w in wanted]
+    assert toxicity.WordTable(pa.array([], pa.string())).find(pa.array(wanted)).tolist() == [-1] * len(wanted)
+
+
+def test_matches_are_the_integers_in_the_set():
+    rng = np.random.default_rng(8)
+    keys = np.unique(rng.integers(0, 5000, 400)).astype(np.uint64)
+    wanted = rng.integers(0, 5000, 3000).astype(np.uint64)
+    at, position = GramTable(keys).matches(wanted)
+    assert at.tolist() == np.flatnonzero(np.isin(wanted, keys)).tolist()
+    assert (keys[position] == wanted[at]).all()
+    assert not len(GramTable(keys[:0]).matches(wanted)[0])
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "a stone")], "doc_id long, text string")
     index = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
