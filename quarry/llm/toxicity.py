@@ -38,7 +38,7 @@ LEAST_RATIO = 20.0
 MARK_WEIGHT = 3.0
 
 # Words that a larger share of examples holds are compared as a dense matrix.
-COMMON_SHARE = 0.04
+COMMON_SHARE = 0.02
 
 # Texts compared with the examples at once, examples in a block, most promising blocks
 # that a text is compared with first, and examples whose likeness decides which others
